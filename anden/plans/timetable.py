@@ -86,12 +86,6 @@ def spread_tied_times(spark: SparkSession, tables_dir: str, mode: str = "progres
     return rows.select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s", "shifted")
 
 
-def roll_past_midnight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Midnight roll over clock-time stop times (expanded times folded to one day)."""
-    rows = tt.roll_past_midnight(tt.to_clock_time(expand_stop_times(spark, tables_dir)))
-    return rows.select("feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s", "rolled")
-
-
 def malformed_service_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     patterns, seeds = _inputs(spark, tables_dir, "patterns", "first_stop_times")
     return tt.malformed_service_times(patterns, seeds)
