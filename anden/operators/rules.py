@@ -58,12 +58,12 @@ def dropped_trip_keys(trip_keys: DataFrame, rules: DataFrame) -> DataFrame:
 
 def drop_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
     """Trips rows not named by a drop rule of their feed; repeats are kept."""
-    return trips.join(dropped_trip_keys(trips, rules), TRIP_KEY, "left_anti")
+    return trips.join(dropped_trip_keys(trips, rules), TRIP_KEY, "left_anti").select(*trips.columns)
 
 
 def drop_trip_stop_times(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Stop times of trips not named by a drop rule of their feed."""
-    return rows.join(dropped_trip_keys(rows, rules), TRIP_KEY, "left_anti")
+    return rows.join(dropped_trip_keys(rows, rules), TRIP_KEY, "left_anti").select(*rows.columns)
 
 
 def truncate_trips(rows: DataFrame, rules: DataFrame) -> DataFrame:

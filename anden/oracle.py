@@ -1,24 +1,22 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, for tests.
+"""Reference SQL (DuckDB dialect) stating what jobs return, for tests.
 
-Each ``<job>.sql`` file sits beside the job code in ``anden/plans/sql`` and
-reads the input tables as views named after them.
+Each job module keeps its SQL beside the job code as top-level constants
+named ``<JOB>_SQL``; this gathers them by job name. The SQL reads the input
+tables as views named after them.
 """
 
 from __future__ import annotations
 
-import os
+from importlib import import_module
 
-SQL_DIR = os.path.join(os.path.dirname(__file__), "plans", "sql")
+_MODULES = ("anden.plans.timetable", "anden.plans.shapes", "anden.plans.realtime", "anden.plans.static_feed")
 
 
-def _load() -> dict[str, str]:
+def reference_sql() -> dict[str, str]:
     out = {}
-    if os.path.isdir(SQL_DIR):
-        for name in sorted(os.listdir(SQL_DIR)):
-            if name.endswith(".sql"):
-                with open(os.path.join(SQL_DIR, name), encoding="utf-8") as f:
-                    out[name[:-4]] = f.read()
+    for name in _MODULES:
+        module = import_module(name)
+        for attr, value in vars(module).items():
+            if attr.endswith("_SQL") and not attr.startswith("_") and isinstance(value, str):
+                out[attr[: -len("_SQL")].lower()] = value
     return out
-
-
-ORACLE_SQL = _load()
