@@ -145,3 +145,183 @@ def publish_trip_updates(spark: SparkSession, tables_dir: str, out_dir: str | No
     payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
     write_by_snapshot(payloads, f"{out}/payloads")
     return spark.read.parquet(f"{out}/payloads").select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
+
+
+# Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.
+
+def _instant_sql(col: str) -> str:
+    base = f"try_strptime(substr({col}, 1, 10) || ' ' || substr({col}, 12, 8), '%Y-%m-%d %H:%M:%S')"
+    frac = f"CAST(rpad(substr(regexp_extract({col}, '\\.([0-9]+)', 1), 1, 6), 6, '0') AS BIGINT)"
+    iso = f"regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]+)?Z?')"
+    naive = f"regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+    offset = f"regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\\+[0-9]{{2}}:[0-9]{{2}}')"
+    return (
+        f"CASE WHEN {iso} THEN {base} + to_microseconds(CASE WHEN regexp_matches({col}, '\\.') THEN {frac} ELSE 0 END)"
+        f" WHEN {naive} THEN {base}"
+        f" WHEN {offset} THEN {base} - to_hours(CAST(substr({col}, 21, 2) AS BIGINT))"
+        f" - to_minutes(CAST(substr({col}, 24, 2) AS BIGINT)) END"
+    )
+
+
+def _sod_sql(ts: str) -> str:
+    return f"CAST(hour({ts}) * 3600 + minute({ts}) * 60 + second({ts}) AS INTEGER)"
+
+
+_DUTY_SQL = ("CASE WHEN regexp_full_match(trim(duty_id), '[+-]?[0-9]+') THEN TRY_CAST(trim(duty_id) AS BIGINT) END")
+
+_TYPED_POSITIONS = f"""
+pos_landed AS (SELECT DISTINCT * FROM vehicle_positions),
+pos_typed AS (
+  SELECT *, {_instant_sql('observed_at')} AS obs_ts, {_DUTY_SQL} AS duty,
+    CASE WHEN vehicle_id IS NULL THEN 'no_id' WHEN {_instant_sql('observed_at')} IS NULL THEN 'no_time'
+         WHEN lat IS NULL OR lon IS NULL THEN 'no_coordinate' END AS reason
+  FROM pos_landed),
+positions AS (
+  SELECT feed_id, snapshot_id, CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, vehicle_id, sample_index, line,
+    vehicle_label, duty AS duty_id, lat, lon, status, obs_ts AS observed_at, speed_kmh
+  FROM pos_typed WHERE reason IS NULL)"""
+
+_TYPED_ESTIMATES = f"""
+est_landed AS (SELECT DISTINCT * FROM arrival_estimates),
+est_typed AS (
+  SELECT *, {_instant_sql('estimated_at')} AS est_ts,
+    CASE WHEN estimate_id IS NULL OR line_label IS NULL THEN 'no_id'
+         WHEN {_instant_sql('estimated_at')} IS NULL THEN 'no_time' END AS reason
+  FROM est_landed),
+estimates AS (
+  SELECT feed_id, snapshot_id, CAST(snapshot_ts AS TIMESTAMP) AS snapshot_ts, estimate_id, line_label,
+    est_ts AS estimated_at, eta1_s, stop_code, destination1, eta2_s, destination2
+  FROM est_typed WHERE reason IS NULL)"""
+
+_SCHEDULE = f"""
+sched AS (
+  SELECT schedule_id, feed_id, duty_id, line, event_code, event_s,
+    CAST(CASE WHEN event_s >= 86400 THEN (dayofweek({_instant_sql('modified')}) + 6) % 7
+         ELSE dayofweek({_instant_sql('modified')}) END AS INTEGER) AS weekday
+  FROM (SELECT DISTINCT * FROM duty_schedule))"""
+
+_LATEST = """
+latest AS (
+  SELECT feed_id, snapshot_id, snapshot_ts, vehicle_id, sample_index, line, vehicle_label, duty_id, lat, lon,
+    observed_at, speed_kmh
+  FROM (SELECT *, row_number() OVER (PARTITION BY feed_id, snapshot_id, vehicle_id ORDER BY sample_index,
+      observed_at DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST, speed_kmh DESC NULLS LAST,
+      line DESC NULLS LAST, vehicle_label DESC NULLS LAST, duty_id DESC NULLS LAST) AS rk FROM positions)
+  WHERE rk = 1)"""
+
+
+def _candidates_sql(source: str) -> str:
+    """All trip-start candidates of the sample-0 rows of ``source``, same day and night."""
+    return f"""
+p0 AS (SELECT *, row_number() OVER () AS pid FROM (
+         SELECT DISTINCT *, CAST(dayofweek(observed_at) AS INTEGER) AS wd, {_sod_sql('observed_at')} AS p
+         FROM {source} WHERE sample_index = 0 AND duty_id IS NOT NULL)),
+starts AS (SELECT * FROM sched WHERE event_code IN (3, 11) AND weekday IS NOT NULL AND duty_id IS NOT NULL),
+cand AS (
+  SELECT p0.*, s.schedule_id, s.event_s, s.event_code, p0.p - s.event_s AS elapsed
+  FROM p0 JOIN starts s ON s.feed_id = p0.feed_id AND s.duty_id = p0.duty_id AND s.weekday = p0.wd AND p0.p >= s.event_s
+  UNION ALL
+  SELECT p0.*, s.schedule_id, s.event_s, s.event_code, p0.p + 86400 - s.event_s AS elapsed
+  FROM p0 JOIN starts s ON s.feed_id = p0.feed_id AND s.duty_id = p0.duty_id AND s.weekday = (p0.wd + 6) % 7
+  WHERE p0.p < 21600 AND s.event_s >= 86400 AND s.event_s <= p0.p + 86400)"""
+
+
+_BEST = """
+best AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY elapsed, schedule_id DESC) AS rk2
+                 FROM cand) WHERE rk2 = 1)"""
+
+INGEST_VEHICLE_POSITIONS_SQL = f"WITH {_TYPED_POSITIONS}\nSELECT * FROM positions"
+
+INGEST_ARRIVAL_ESTIMATES_SQL = f"WITH {_TYPED_ESTIMATES}\nSELECT * FROM estimates"
+
+QUARANTINE_FLEET_ROWS_SQL = f"""WITH {_TYPED_POSITIONS}, {_TYPED_ESTIMATES}
+SELECT 'positions' AS dataset, feed_id, snapshot_id, uri, observed_at AS raw_time, reason FROM pos_typed WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'estimates', feed_id, snapshot_id, uri, estimated_at, reason FROM est_typed WHERE reason IS NOT NULL"""
+
+LATEST_VEHICLE_SAMPLES_SQL = f"WITH {_TYPED_POSITIONS}, {_LATEST}\nSELECT * FROM latest"
+
+SCHEDULE_WEEKDAY_SQL = f"WITH {_SCHEDULE}\nSELECT * FROM sched"
+
+MATCH_POSITIONS_ALL_SQL = f"""WITH {_TYPED_POSITIONS}, {_SCHEDULE},
+p0 AS (SELECT DISTINCT *, CAST(dayofweek(observed_at) AS INTEGER) AS wd, {_sod_sql('observed_at')} AS p
+       FROM positions WHERE sample_index = 0 AND duty_id IS NOT NULL)
+SELECT p0.feed_id, p0.snapshot_id, p0.vehicle_id, p0.observed_at, p0.duty_id, s.schedule_id AS trip_id, s.event_s, s.event_code
+FROM p0 JOIN sched s ON s.feed_id = p0.feed_id AND s.duty_id = p0.duty_id AND s.weekday = p0.wd AND p0.p >= s.event_s
+WHERE s.event_code IN (3, 11)"""
+
+MATCH_POSITIONS_ASOF_SQL = f"""WITH {_TYPED_POSITIONS}, {_SCHEDULE}, {_candidates_sql('positions')}, {_BEST}
+SELECT feed_id, snapshot_id, vehicle_id, observed_at, duty_id, schedule_id AS trip_id, event_s,
+  CAST(elapsed AS INTEGER) AS elapsed_s FROM best"""
+
+MATCH_VEHICLE_TRIPS_SQL = f"""WITH {_TYPED_POSITIONS}, {_SCHEDULE}, {_LATEST}, {_candidates_sql('latest')}, {_BEST}
+SELECT l.feed_id, l.snapshot_id, l.vehicle_id, l.sample_index, l.vehicle_label, l.line, l.duty_id, l.lat, l.lon,
+  l.speed_kmh, l.observed_at, b.schedule_id AS trip_id, b.event_s
+FROM latest l LEFT JOIN best b ON b.feed_id = l.feed_id AND b.snapshot_id = l.snapshot_id AND b.vehicle_id = l.vehicle_id"""
+
+
+def _route_sql(prefix: str = "X-") -> str:
+    dest = "coalesce(contains(lower(destination1), '{needle}'), false)"
+    return (
+        f"'{prefix}' || line_label || CASE"
+        f" WHEN line_label = '17' THEN CASE WHEN {dest.format(needle='bº la torre')} THEN '-2' ELSE '-1' END"
+        f" WHEN line_label = '18' THEN CASE WHEN {dest.format(needle='por corbanera')} THEN '-1' ELSE '-2' END"
+        " ELSE '' END"
+    )
+
+
+_START_DATE_SQL = ("strftime(CAST(estimated_at AS DATE) - CAST(CASE WHEN "
+                   + _sod_sql("estimated_at") + " < 21600 THEN 1 ELSE 0 END AS INTEGER), '%Y%m%d')")
+
+RESOLVE_ROUTE_ID_SQL = f"""WITH {_TYPED_ESTIMATES}
+SELECT feed_id, snapshot_id, estimate_id, line_label, destination1, {_route_sql()} AS route_id FROM estimates"""
+
+ESTIMATE_SERVICE_DATE_SQL = f"""WITH {_TYPED_ESTIMATES}
+SELECT feed_id, snapshot_id, estimate_id, estimated_at, {_START_DATE_SQL} AS start_date FROM estimates"""
+
+_TRIP_UPDATES = f"""
+trip_updates AS (
+  SELECT feed_id, snapshot_id, 'trip_update_' || line_label || '_' || CAST(estimate_id AS VARCHAR) AS entity_id,
+    {_route_sql()} AS route_id, {_START_DATE_SQL} AS start_date, CAST(stop_code AS VARCHAR) AS stop_id,
+    CAST(floor(epoch(estimated_at)) AS BIGINT) + eta1_s AS arrival_time, line_label AS vehicle_label
+  FROM estimates)"""
+
+
+def _vehicle_entity_sql(source: str, trip: str, ts: str) -> str:
+    return f"""
+  SELECT feed_id, snapshot_id, 'vehicle_position_' || CAST(vehicle_id AS VARCHAR) AS entity_id, {trip} AS trip_id,
+    'X-' || CAST(line AS VARCHAR) AS route_id, 0 AS schedule_relationship,
+    CAST(floor(epoch({ts})) AS BIGINT) AS vehicle_timestamp, CAST(vehicle_id AS VARCHAR) AS vehicle_id,
+    CAST(vehicle_label AS VARCHAR) AS vehicle_label, CAST(lat AS FLOAT) AS latitude, CAST(lon AS FLOAT) AS longitude,
+    CAST(speed_kmh * 1000.0 / 3600.0 AS FLOAT) AS speed, 0 AS congestion_level, 2 AS current_status
+  FROM {source}"""
+
+
+TRIP_UPDATE_ENTITIES_SQL = f"WITH {_TYPED_ESTIMATES}, {_TRIP_UPDATES}\nSELECT * FROM trip_updates"
+
+_MATCHED = MATCH_VEHICLE_TRIPS_SQL.replace("WITH ", "WITH ", 1).split("\nSELECT l.feed_id", 1)[0]
+
+_VEHICLES = f"""{_MATCHED},
+matched AS (
+  SELECT l.*, b.schedule_id AS trip_id FROM latest l
+  LEFT JOIN best b ON b.feed_id = l.feed_id AND b.snapshot_id = l.snapshot_id AND b.vehicle_id = l.vehicle_id),
+vehicles AS ({_vehicle_entity_sql('matched', 'trip_id', 'observed_at')})"""
+
+VEHICLE_POSITION_ENTITIES_SQL = f"{_VEHICLES}\nSELECT * FROM vehicles"
+
+VEHICLE_POSITION_ENTITIES_DIRECT_SQL = f"""WITH direct AS (
+  SELECT *, {_instant_sql('observed_at')} AS obs_ts FROM vehicle_positions)
+{_vehicle_entity_sql("(SELECT * FROM direct WHERE obs_ts IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL)", 'duty_id', 'obs_ts')}"""
+
+ASSEMBLE_FEED_SQL = f"""{_VEHICLES}, {_TYPED_ESTIMATES}, {_TRIP_UPDATES},
+ids AS (
+  SELECT feed_id, snapshot_id, 'positions' AS dataset, entity_id FROM vehicles
+  UNION ALL SELECT feed_id, snapshot_id, 'estimates', entity_id FROM trip_updates),
+grouped AS (SELECT feed_id, snapshot_id, dataset, list(entity_id ORDER BY entity_id) AS entity_ids
+            FROM ids GROUP BY feed_id, snapshot_id, dataset)
+SELECT s.feed_id, s.snapshot_id, s.dataset, '1.0' AS gtfs_realtime_version, 0 AS incrementality,
+  CAST(floor(epoch(s.snapshot_ts)) AS BIGINT) AS header_timestamp,
+  coalesce(g.entity_ids, CAST([] AS VARCHAR[])) AS entity_ids
+FROM fleet_snapshots s LEFT JOIN grouped g
+  ON g.feed_id = s.feed_id AND g.snapshot_id = s.snapshot_id AND g.dataset = s.dataset"""
