@@ -141,3 +141,165 @@ def write_shapes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
         .write.mode("overwrite").partitionBy("feed_id").parquet(paths["shapes"])
     )
     return paths
+
+
+# Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.
+
+_CURRENT = """
+current AS (
+  SELECT element_id, element_type, version, lat, lon, node_refs, members, tags, extract_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY element_type, element_id ORDER BY version DESC NULLS LAST,
+      extract_name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST) AS rk
+    FROM osm_elements) WHERE rk = 1)"""
+
+_WAYS = """
+way_tags AS (
+  SELECT element_id AS way_id, node_refs,
+    CASE WHEN len(list_filter(tags, lambda t: t.key = 'highway')) > 0 THEN 'highway'
+         WHEN len(list_filter(tags, lambda t: t.key = 'railway')) > 0 THEN 'railway' END AS layer, tags
+  FROM current WHERE element_type = 'way'),
+way_refs AS (
+  SELECT way_id, layer, tags, unnest(node_refs) AS node_id, unnest(range(len(node_refs))) AS pos
+  FROM way_tags WHERE layer IS NOT NULL),
+ways AS (
+  SELECT r.way_id, any_value(r.layer) AS layer,
+    any_value(list_filter(r.tags, lambda t: t.key = r.layer)[1].value) AS sub_type,
+    any_value(list_filter(r.tags, lambda t: t.key = 'name')[1].value) AS name,
+    list({'lon': n.lon, 'lat': n.lat} ORDER BY r.pos) AS points
+  FROM way_refs r JOIN current n ON n.element_type = 'node' AND n.element_id = r.node_id
+  GROUP BY r.way_id HAVING count(*) >= 2)"""
+
+_MEMBERS = """
+rel_ways AS (
+  SELECT element_id AS relation_id, list_filter(members, lambda m: m.member_type = 'way') AS ws
+  FROM current WHERE element_type = 'relation'),
+members AS (
+  SELECT relation_id, CAST(unnest(range(1, len(ws) + 1)) AS INTEGER) AS way_order, unnest(ws) AS m FROM rel_ways),
+member_rows AS (SELECT relation_id, way_order, m.ref AS way_id, m.role AS role FROM members),
+relations AS (
+  SELECT DISTINCT relation_id FROM route_relations r
+  WHERE relation_id IS NOT NULL AND EXISTS (SELECT 1 FROM member_rows m WHERE m.relation_id = r.relation_id)),
+attached AS (
+  SELECT m.relation_id, m.way_order, m.way_id, w.layer, w.points, w.points[1] AS start_point,
+    w.points[-1] AS end_point
+  FROM member_rows m JOIN ways w ON w.way_id = m.way_id
+  WHERE m.relation_id IN (SELECT relation_id FROM relations))"""
+
+_ORIENTED = """
+numbered AS (SELECT *, row_number() OVER (PARTITION BY relation_id ORDER BY way_order) AS rn FROM attached),
+fold AS (
+  SELECT relation_id, rn, way_order, false AS reversed, false AS connected, end_point AS cur_end
+  FROM numbered WHERE rn = 1
+  UNION ALL
+  SELECT a.relation_id, a.rn, a.way_order,
+    (f.way_order = a.way_order - 1 AND a.start_point <> a.end_point AND a.end_point = f.cur_end) AS reversed,
+    (f.way_order = a.way_order - 1 AND
+      (CASE WHEN a.start_point <> a.end_point AND a.end_point = f.cur_end THEN a.end_point ELSE a.start_point END)
+        = f.cur_end) AS connected,
+    CASE WHEN f.way_order = a.way_order - 1 AND a.start_point <> a.end_point AND a.end_point = f.cur_end
+         THEN a.start_point ELSE a.end_point END AS cur_end
+  FROM fold f JOIN numbered a ON a.relation_id = f.relation_id AND a.rn = f.rn + 1),
+oriented AS (
+  SELECT n.relation_id, n.way_order, n.way_id, n.layer,
+    CASE WHEN f.reversed THEN list_reverse(n.points) ELSE n.points END AS points, f.reversed, f.connected
+  FROM numbered n JOIN fold f ON f.relation_id = n.relation_id AND f.rn = n.rn)"""
+
+
+def _points_sql(keep_last: bool) -> str:
+    drop = ("coalesce(lead(points[1]) OVER (PARTITION BY relation_id ORDER BY way_order) = points[-1], false)"
+            if keep_last else "true")
+    return f"""
+kept AS (
+  SELECT relation_id, way_order, way_id,
+    CASE WHEN {drop} THEN points[1:len(points) - 1] ELSE points END AS kp FROM oriented),
+pts AS (SELECT relation_id, way_order, way_id, unnest(range(1, len(kp) + 1)) AS i, unnest(kp) AS pt FROM kept),
+points AS (
+  SELECT relation_id, CAST(row_number() OVER (PARTITION BY relation_id ORDER BY way_order, i) AS INTEGER)
+      AS shape_pt_sequence, pt.lat AS shape_pt_lat, pt.lon AS shape_pt_lon, way_id
+  FROM pts)"""
+
+
+def _segments_sql(metric: str) -> str:
+    lat1, lon1 = "lag(shape_pt_lat) OVER w", "lag(shape_pt_lon) OVER w"
+    if metric == "haversine":
+        d = (f"2 * 6371008.8 * asin(sqrt(pow(sin(radians(shape_pt_lat - {lat1}) / 2), 2) + cos(radians({lat1}))"
+             f" * cos(radians(shape_pt_lat)) * pow(sin(radians(shape_pt_lon - {lon1}) / 2), 2)))")
+    else:
+        x = "6378137.0 * radians({lat})"
+        y = "6378137.0 * ln(tan(pi() / 4 + radians({lon}) / 2))"
+        d = (f"sqrt(pow({x.format(lat='shape_pt_lat')} - {x.format(lat=lat1)}, 2)"
+             f" + pow({y.format(lon='shape_pt_lon')} - {y.format(lon=lon1)}, 2))")
+    return f"""
+segments AS (
+  SELECT relation_id, shape_pt_sequence, shape_pt_lat, shape_pt_lon,
+    CASE WHEN shape_pt_sequence = 1 THEN 0.0 ELSE coalesce({d}, 0.0) END AS segment_m
+  FROM points WINDOW w AS (PARTITION BY relation_id ORDER BY shape_pt_sequence)),
+measured AS (
+  SELECT relation_id, shape_pt_sequence, shape_pt_lat, shape_pt_lon,
+    CAST(sum(floor(segment_m)) OVER (PARTITION BY relation_id ORDER BY shape_pt_sequence) AS INTEGER)
+      AS shape_dist_traveled
+  FROM segments)"""
+
+
+_ASSIGNED = """
+assigned AS (
+  SELECT r.feed_id, r.shape_id, m.shape_pt_lat, m.shape_pt_lon, m.shape_pt_sequence, m.shape_dist_traveled
+  FROM measured m JOIN (SELECT DISTINCT feed_id, shape_id, relation_id FROM route_relations
+                        WHERE relation_id IS NOT NULL) r ON r.relation_id = m.relation_id),
+listed AS (SELECT DISTINCT feed_id, shape_id FROM route_relations WHERE feed_id = 'ria_tram'),
+shapes AS (
+  SELECT * FROM assigned
+  UNION ALL
+  SELECT a.feed_id, a.shape_id || '-V', a.shape_pt_lat, a.shape_pt_lon,
+    CAST(max(a.shape_pt_sequence) OVER s + 1 - a.shape_pt_sequence AS INTEGER),
+    CAST(arg_max(a.shape_dist_traveled, a.shape_pt_sequence) OVER s - a.shape_dist_traveled AS INTEGER)
+  FROM assigned a JOIN listed l ON l.feed_id = a.feed_id AND l.shape_id = a.shape_id
+  WINDOW s AS (PARTITION BY a.feed_id, a.shape_id))"""
+
+_CHAIN = f"WITH RECURSIVE {_CURRENT}, {_WAYS}, {_MEMBERS}, {_ORIENTED}"
+
+DEDUPE_OSM_ELEMENTS_SQL = f"WITH {_CURRENT}\nSELECT * FROM current"
+
+BUILD_OSM_WAYS_SQL = f"WITH {_CURRENT}, {_WAYS}\nSELECT way_id, layer, sub_type, name, points FROM ways"
+
+READ_RELATION_MEMBERS_SQL = f"WITH {_CURRENT}, {_WAYS}, {_MEMBERS}\nSELECT * FROM member_rows"
+
+RELATION_REFS_SQL = f"""WITH {_CURRENT}
+SELECT DISTINCT relation_id, t.value AS ref FROM (
+  SELECT element_id AS relation_id, unnest(tags) AS t FROM current WHERE element_type = 'relation')
+WHERE t.key = 'ref'"""
+
+DISTINCT_RELATIONS_SQL = f"WITH {_CURRENT}, {_WAYS}, {_MEMBERS}\nSELECT relation_id FROM relations"
+
+ATTACH_WAY_GEOMETRY_SQL = f"WITH {_CURRENT}, {_WAYS}, {_MEMBERS}\nSELECT * FROM attached"
+
+ORIENT_WAYS_SQL = f"{_CHAIN}\nSELECT * FROM oriented"
+
+SHAPE_POINTS_SQL = f"{_CHAIN}, {_points_sql(True)}\nSELECT * FROM points"
+
+SEGMENT_DISTANCES_SQL = f"{_CHAIN}, {_points_sql(True)}, {_segments_sql('haversine')}\nSELECT * FROM segments"
+
+CUMULATIVE_DISTANCE_SQL = f"{_CHAIN}, {_points_sql(True)}, {_segments_sql('haversine')}\nSELECT * FROM measured"
+
+SHAPE_LENGTHS_SQL = f"""{_CHAIN}, {_points_sql(True)}, {_segments_sql('haversine')}
+SELECT relation_id, max(shape_dist_traveled) AS length_m, count(*) AS n_points FROM measured GROUP BY relation_id"""
+
+ASSIGN_SHAPE_IDS_SQL = f"{_CHAIN}, {_points_sql(True)}, {_segments_sql('haversine')}, {_ASSIGNED}\nSELECT * FROM assigned"
+
+REVERSE_SHAPES_SQL = f"{_CHAIN}, {_points_sql(True)}, {_segments_sql('haversine')}, {_ASSIGNED}\nSELECT * FROM shapes"
+
+BUILD_SHAPES_SQL = REVERSE_SHAPES_SQL
+
+BUILD_SHAPES_REFERENCE_SQL = (
+    f"{_CHAIN}, {_points_sql(False)}, {_segments_sql('mercator_swapped')}, {_ASSIGNED}\nSELECT * FROM shapes"
+)
+
+SHAPE_ORIENTATION_REPORT_SQL = f"""{_CHAIN}
+SELECT r.relation_id,
+  (SELECT count(*) FROM member_rows m WHERE m.relation_id = r.relation_id) AS n_members,
+  (SELECT count(*) FROM member_rows m WHERE m.relation_id = r.relation_id)
+    - (SELECT count(*) FROM attached a WHERE a.relation_id = r.relation_id) AS n_missing,
+  (SELECT count(*) FROM oriented o WHERE o.relation_id = r.relation_id) AS n_ways,
+  (SELECT count(*) FROM oriented o WHERE o.relation_id = r.relation_id AND o.reversed) AS n_reversed,
+  (SELECT count(*) FROM oriented o WHERE o.relation_id = r.relation_id AND NOT o.connected AND o.way_order <> 1) AS n_gaps
+FROM relations r"""
