@@ -23,7 +23,10 @@ DEFAULT_EXTRACT_PATTERN = r"([^/]+?)(\.osm|\.xml)?$"
 
 
 def _read(spark: SparkSession, paths, element_type: str) -> DataFrame:
-    return spark.read.format("xml").option("rowTag", element_type).schema(_SCHEMAS[element_type]).load(paths)
+    return (
+        spark.read.format("xml").option("rowTag", element_type).option("ignoreSurroundingSpaces", "false")
+        .schema(_SCHEMAS[element_type]).load(paths)
+    )
 
 
 def read_osm_xml(spark: SparkSession, paths, extract_pattern: str = DEFAULT_EXTRACT_PATTERN) -> DataFrame:
