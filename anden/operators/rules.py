@@ -61,9 +61,14 @@ def drop_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
     return trips.join(dropped_trip_keys(trips, rules), TRIP_KEY, "left_anti").select(*trips.columns)
 
 
-def drop_trip_stop_times(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Stop times of trips not named by a drop rule of their feed."""
-    return rows.join(dropped_trip_keys(rows, rules), TRIP_KEY, "left_anti").select(*rows.columns)
+def drop_trip_stop_times(rows: DataFrame, rules: DataFrame, trip_keys: DataFrame | None = None) -> DataFrame:
+    """Stop times of trips not named by a drop rule of their feed.
+
+    ``trip_keys`` (for example the seeds the rows were expanded from) lets the
+    LIKE rules be matched against far fewer rows than the stop times.
+    """
+    keys = dropped_trip_keys(trip_keys if trip_keys is not None else rows, rules)
+    return rows.join(keys, TRIP_KEY, "left_anti").select(*rows.columns)
 
 
 def truncate_trips(rows: DataFrame, rules: DataFrame) -> DataFrame:
