@@ -58,27 +58,36 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Makes this package importable by Python workers (pandas UDFs run there).
 
-    Zips the package once per application into the checkpoint folder and adds
-    it with ``addPyFile``; harmless where the package is already installed.
+    Zips the package once per application into the shared checkpoint folder
+    and adds it with ``addPyFile``; harmless where the package is already
+    installed on the executors.
     """
+    import io
     import os
+    import urllib.parse
     import zipfile
 
+    from pyarrow import fs
+
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = checkpoint_root(spark)
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root:
-        local_root = tempfile.mkdtemp(prefix="anden-pyfiles-")
-    archive = os.path.join(local_root, f"anden-{uuid.uuid4().hex[:8]}.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{work_dir(spark, 'pyfiles')}.zip"
+    if target.startswith("file:") or "://" not in target:
+        filesystem, path = fs.LocalFileSystem(), urllib.parse.urlparse(target).path if target.startswith("file:") else target
+    else:
+        filesystem, path = fs.FileSystem.from_uri(target)
+    filesystem.create_dir(os.path.dirname(path), recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buffer.getvalue())
+    sc.addPyFile(target if "://" in target or target.startswith("file:") else path)
     _SHIPPED.add(key)
