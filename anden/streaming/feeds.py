@@ -25,7 +25,14 @@ MANIFEST_SCHEMA = (
 
 
 def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame) -> DataFrame:
-    data = spark.read.parquet(data_dir)
+    """The landed rows of one batch's snapshots, reading only their partitions.
+
+    The batch's snapshot ids (at most ``maxFilesPerTrigger`` manifest files'
+    worth) become a partition filter, so each batch scans its own snapshots'
+    folders, not the whole landing table.
+    """
+    ids = [r.snapshot_id for r in snapshots.select("snapshot_id").distinct().collect()]
+    data = spark.read.parquet(data_dir).where(F.col("snapshot_id").isin(ids))
     keys = F.broadcast(snapshots.select("feed_id", "snapshot_id").distinct())
     return data.join(keys, ["feed_id", "snapshot_id"], "left_semi")
 
