@@ -73,3 +73,16 @@ def distance_m(lat1, lon1, lat2, lon2, metric: str = "haversine") -> Column:
     if metric == "mercator_swapped":
         return mercator_swapped_m(lat1, lon1, lat2, lon2)
     raise ValueError(f"unknown metric {metric!r}")
+
+
+def line_merge(parts) -> Column:
+    """Joins ordered polyline parts into one line; a part starting where the previous ends
+    does not repeat that joint."""
+    empty = F.array().cast(f"array<{POINT_TYPE}>")
+
+    def step(acc, part):
+        joins = F.coalesce(F.try_element_at(acc, F.lit(-1)) == F.try_element_at(part, F.lit(1)), F.lit(False))
+        tail = F.when(joins, F.slice(part, 2, F.greatest(F.size(part) - 1, F.lit(0)))).otherwise(part)
+        return F.concat(acc, tail)
+
+    return F.aggregate(_col(parts), empty, step)

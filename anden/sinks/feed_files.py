@@ -39,6 +39,11 @@ FILE_ORDER = {
 
 
 
+def publish_columns(df: DataFrame, file_name: str) -> DataFrame:
+    """``feed_id`` and the published columns of one file, in published order."""
+    return df.select("feed_id", *FILE_COLUMNS[file_name])
+
+
 def csv_field(col) -> F.Column:
     """One CSV field: null prints empty; a field holding a comma, quote, CR or LF is
     quoted with inner quotes doubled. Doubles print in Spark's shortest round-trip form."""

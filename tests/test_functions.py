@@ -62,3 +62,20 @@ def test_distances(spark):
     r = df.select(haversine_m("a", "b", "c", "d").alias("h"), mercator_swapped_m("a", "b", "c", "d").alias("m")).first()
     assert 806 < r.h < 807.5
     assert 1115 < r.m < 1116
+
+
+def test_line_merge_drops_repeated_joints(spark):
+    from anden.functions.geo import line_merge
+
+    df = spark.createDataFrame([([[(0.0, 0.0), (1.0, 0.0)], [(1.0, 0.0), (2.0, 0.0)], [(5.0, 5.0), (6.0, 6.0)]],)],
+                               "parts array<array<struct<lon:double,lat:double>>>")
+    merged = df.select(line_merge("parts").alias("m")).first().m
+    assert [(p.lon, p.lat) for p in merged] == [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0), (5.0, 5.0), (6.0, 6.0)]
+
+
+def test_dedupe_keep_first(spark):
+    from anden.operators.common import dedupe_keep_first
+
+    df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("a", 1, "z"), ("b", 5, None)], "k string, v int, w string")
+    got = {(r.k, r.v, r.w) for r in dedupe_keep_first(df, ["k"], ["v"]).collect()}
+    assert got == {("a", 1, "y"), ("b", 5, None)}
