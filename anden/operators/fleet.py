@@ -40,8 +40,12 @@ def parse_duty(text) -> F.Column:
 
 
 def typed_positions(raw: DataFrame) -> DataFrame:
-    """Distinct landed position rows with parsed instant and duty, and a reject reason."""
-    landed = raw.distinct()
+    """Landed position rows with parsed instant and duty, and a reject reason.
+
+    Parsed columns depend only on the landed ones, so dropping exact repeats
+    can wait until the rows are split into valid and rejected.
+    """
+    landed = raw
     observed = parse_instant("observed_at")
     reason = (
         F.when(F.col("vehicle_id").isNull(), F.lit("no_id"))
@@ -52,8 +56,8 @@ def typed_positions(raw: DataFrame) -> DataFrame:
 
 
 def typed_estimates(raw: DataFrame) -> DataFrame:
-    """Distinct landed estimate rows with parsed instant and a reject reason."""
-    landed = raw.distinct()
+    """Landed estimate rows with parsed instant and a reject reason."""
+    landed = raw
     estimated = parse_instant("estimated_at")
     reason = (
         F.when(F.col("estimate_id").isNull() | F.col("line_label").isNull(), F.lit("no_id"))
@@ -62,8 +66,12 @@ def typed_estimates(raw: DataFrame) -> DataFrame:
     return landed.withColumn("_estimated", estimated).withColumn("_reason", reason)
 
 
-def valid_positions(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("_reason").isNull()).select(
+def valid_positions(typed: DataFrame, distinct: bool = True) -> DataFrame:
+    """Usable rows; ``distinct=False`` keeps exact repeats for callers that aggregate anyway."""
+    valid = typed.where(F.col("_reason").isNull())
+    if distinct:
+        valid = valid.distinct()
+    return valid.select(
         *[F.col("_duty").alias("duty_id") if c == "duty_id"
           else F.col("_observed").alias("observed_at") if c == "observed_at" else F.col(c)
           for c in POSITION_COLUMNS]
@@ -71,7 +79,7 @@ def valid_positions(typed: DataFrame) -> DataFrame:
 
 
 def valid_estimates(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("_reason").isNull()).select(
+    return typed.where(F.col("_reason").isNull()).distinct().select(
         *[F.col("_estimated").alias("estimated_at") if c == "estimated_at" else F.col(c) for c in ESTIMATE_COLUMNS]
     )
 
@@ -87,14 +95,14 @@ def ingest_arrival_estimates(raw: DataFrame) -> DataFrame:
 
 
 def quarantined_positions(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("_reason").isNotNull()).select(
+    return typed.where(F.col("_reason").isNotNull()).distinct().select(
         F.lit("positions").alias("dataset"), "feed_id", "snapshot_id", "uri",
         F.col("observed_at").alias("raw_time"), F.col("_reason").alias("reason"),
     )
 
 
 def quarantined_estimates(typed: DataFrame) -> DataFrame:
-    return typed.where(F.col("_reason").isNotNull()).select(
+    return typed.where(F.col("_reason").isNotNull()).distinct().select(
         F.lit("estimates").alias("dataset"), "feed_id", "snapshot_id", "uri",
         F.col("estimated_at").alias("raw_time"), F.col("_reason").alias("reason"),
     )
@@ -118,7 +126,8 @@ def latest_vehicle_samples(positions: DataFrame) -> DataFrame:
 
     Smallest ``sample_index`` first, then latest ``observed_at``, then greatest
     lat, lon and speed (nulls lowest). One aggregate with partial aggregation,
-    so a vehicle that resends its whole buffer collapses before the shuffle.
+    so a vehicle that resends its whole buffer collapses before the shuffle;
+    exact repeats cannot change the result, so the input need not be distinct.
     """
     rank = F.struct(
         (-F.col("sample_index")).alias("neg_index"), "observed_at", "lat", "lon", "speed_kmh",

@@ -13,7 +13,7 @@ from anden.tables import read_table
 
 def matched_positions(positions_raw: DataFrame, schedule: DataFrame) -> DataFrame:
     """Newest usable sample per vehicle and snapshot, with its matched trip."""
-    latest = fl.latest_vehicle_samples(fl.ingest_vehicle_positions(positions_raw))
+    latest = fl.latest_vehicle_samples(fl.valid_positions(fl.typed_positions(positions_raw), distinct=False))
     return fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule))
 
 
@@ -55,7 +55,8 @@ def quarantine_fleet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latest_vehicle_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.latest_vehicle_samples(ingest_vehicle_positions(spark, tables_dir))
+    typed = fl.typed_positions(_t(spark, tables_dir, "vehicle_positions"))
+    return fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
 
 
 def schedule_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +126,7 @@ def publish_vehicle_positions(spark: SparkSession, tables_dir: str, out_dir: str
     snapshots, positions, schedule = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "duty_schedule"))
     typed = fl.typed_positions(positions)
     fl.quarantined_positions(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    latest = fl.latest_vehicle_samples(fl.valid_positions(typed))
+    latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
     write_by_snapshot(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule)), f"{out}/matched_positions")
     matched = spark.read.parquet(f"{out}/matched_positions")
     payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "positions"), rt.vehicle_position_entities(matched), None)
