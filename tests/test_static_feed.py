@@ -92,3 +92,22 @@ def test_feed_csv_reader_types_and_nulls(spark, small_dir):
     assert back.exceptAll(expected.select(*back.columns)).count() == 0
     assert expected.select(*back.columns).exceptAll(back).count() == 0
     assert os.path.isdir(_local(root))
+
+
+def test_timetable_and_shape_writers(spark, small_dir):
+    from anden.plans.shapes import write_shapes
+    from anden.plans.timetable import write_timetable
+
+    out = work_dir(spark, "test_writers")
+    paths = write_timetable(spark, small_dir, out)
+    stop_times = spark.read.parquet(paths["stop_times"])
+    assert stop_times.count() == static_feed.FeedBuild(spark, small_dir).stop_times.count()
+    assert spark.read.parquet(paths["duplicate_seeds"]).count() >= 0
+    shape_paths = write_shapes(spark, small_dir, out)
+    report = spark.read.parquet(shape_paths["shape_orientation_report"])
+    assert report.columns == ["relation_id", "n_members", "n_missing", "n_ways", "n_reversed", "n_gaps"]
+    written = spark.read.parquet(shape_paths["shapes"])
+    for feed in [r.feed_id for r in written.select("feed_id").distinct().collect()]:
+        rows = [(r.shape_id, r.shape_pt_sequence) for r in
+                spark.read.parquet(f"{shape_paths['shapes']}/feed_id={feed}").collect()]
+        assert rows == sorted(rows)
