@@ -3,8 +3,8 @@
 The stream source is the landing manifest: one row per landed snapshot file
 (``fleet_snapshots`` layout), arriving as files in landing order. Each
 micro-batch reads the rows of its snapshots from the landed data (a table
-partitioned by ``feed_id`` and ``snapshot_id``, so only those partitions are
-scanned), builds their messages and overwrites exactly those snapshots'
+partitioned by ``feed_id`` and ``snapshot_id``; only those folders are read),
+builds their messages and overwrites exactly those snapshots'
 output partitions. Grouping is by snapshot, never by batch; a replayed batch
 rewrites the same partitions; an empty snapshot still yields its header-only
 message because it is driven by the manifest. Progress is checkpointed, so a
@@ -24,17 +24,46 @@ MANIFEST_SCHEMA = (
 )
 
 
-def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame) -> DataFrame:
-    """The landed rows of one batch's snapshots, reading only their partitions.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
 
-    The batch's snapshot ids (at most ``maxFilesPerTrigger`` manifest files'
-    worth) become a partition filter, so each batch scans its own snapshots'
-    folders, not the whole landing table.
+
+def _partition_value(value) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in str(value))
+
+
+def _existing(paths: list[str]) -> list[str]:
+    import urllib.parse
+
+    from pyarrow import fs
+
+    if not paths:
+        return []
+    first = paths[0]
+    if first.startswith("file:") or "://" not in first:
+        filesystem = fs.LocalFileSystem()
+        local = [urllib.parse.urlparse(p).path if p.startswith("file:") else p for p in paths]
+    else:
+        filesystem, _ = fs.FileSystem.from_uri(first)
+        local = [fs.FileSystem.from_uri(p)[1] for p in paths]
+    infos = filesystem.get_file_info(local)
+    return [p for p, info in zip(paths, infos) if info.type != fs.FileType.NotFound]
+
+
+def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame, schema) -> DataFrame:
+    """The landed rows of one batch's snapshots, reading only their partition folders.
+
+    The batch's ``(feed_id, snapshot_id)`` pairs (at most ``maxFilesPerTrigger``
+    manifest files' worth) name the folders to read, so a batch neither lists
+    nor scans the rest of the landed history. Snapshots without rows have no
+    folder and contribute nothing.
     """
-    ids = [r.snapshot_id for r in snapshots.select("snapshot_id").distinct().collect()]
-    data = spark.read.parquet(data_dir).where(F.col("snapshot_id").isin(ids))
-    keys = F.broadcast(snapshots.select("feed_id", "snapshot_id").distinct())
-    return data.join(keys, ["feed_id", "snapshot_id"], "left_semi")
+    root = data_dir.rstrip("/")
+    pairs = snapshots.select("feed_id", "snapshot_id").distinct().collect()
+    folders = _existing([f"{root}/feed_id={_partition_value(r.feed_id)}/snapshot_id={r.snapshot_id}" for r in pairs])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
 def _start(manifest: DataFrame, handle, checkpoint_dir: str, available_now: bool,
@@ -61,9 +90,11 @@ def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_d
     The schedule is reread in every batch, so an updated schedule applies to
     the snapshots landing after it.
     """
+    schema = spark.read.parquet(positions_dir).schema
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         snapshots = batch.where(F.col("dataset") == "positions").dropDuplicates(["snapshot_id"])
-        positions = _snapshot_rows(spark, positions_dir, snapshots)
+        positions = _snapshot_rows(spark, positions_dir, snapshots, schema)
         schedule = spark.read.parquet(schedule_path)
         write_by_snapshot(vehicle_feed(snapshots, positions, schedule, prefix), output_dir)
 
@@ -75,9 +106,11 @@ def stream_trip_updates(spark: SparkSession, manifest_dir: str, estimates_dir: s
                         checkpoint_dir: str, prefix: str = "X-", max_files_per_trigger: int = 1,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """One encoded trip-updates message per estimates snapshot, as snapshots land."""
+    schema = spark.read.parquet(estimates_dir).schema
+
     def handle(batch: DataFrame, epoch_id: int) -> None:
         snapshots = batch.where(F.col("dataset") == "estimates").dropDuplicates(["snapshot_id"])
-        estimates = _snapshot_rows(spark, estimates_dir, snapshots)
+        estimates = _snapshot_rows(spark, estimates_dir, snapshots, schema)
         write_by_snapshot(trip_update_feed(snapshots, estimates, prefix), output_dir)
 
     return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
