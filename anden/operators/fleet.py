@@ -45,25 +45,23 @@ def typed_positions(raw: DataFrame) -> DataFrame:
     Parsed columns depend only on the landed ones, so dropping exact repeats
     can wait until the rows are split into valid and rejected.
     """
-    landed = raw
     observed = parse_instant("observed_at")
     reason = (
         F.when(F.col("vehicle_id").isNull(), F.lit("no_id"))
         .when(observed.isNull(), F.lit("no_time"))
         .when(F.col("lat").isNull() | F.col("lon").isNull(), F.lit("no_coordinate"))
     )
-    return landed.withColumn("_observed", observed).withColumn("_duty", parse_duty("duty_id")).withColumn("_reason", reason)
+    return raw.withColumn("_observed", observed).withColumn("_duty", parse_duty("duty_id")).withColumn("_reason", reason)
 
 
 def typed_estimates(raw: DataFrame) -> DataFrame:
     """Landed estimate rows with parsed instant and a reject reason."""
-    landed = raw
     estimated = parse_instant("estimated_at")
     reason = (
         F.when(F.col("estimate_id").isNull() | F.col("line_label").isNull(), F.lit("no_id"))
         .when(estimated.isNull(), F.lit("no_time"))
     )
-    return landed.withColumn("_estimated", estimated).withColumn("_reason", reason)
+    return raw.withColumn("_estimated", estimated).withColumn("_reason", reason)
 
 
 def valid_positions(typed: DataFrame, distinct: bool = True) -> DataFrame:
