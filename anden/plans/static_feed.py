@@ -21,9 +21,13 @@ MEMBERS = ("shapes.txt", "stop_times.txt", "stops.txt", "trips.txt")
 
 
 class FeedBuild:
-    """The published frames of one static build, computed lazily from the input tables."""
+    """The published frames of one static build, computed lazily from the input tables.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``extra_tables`` (name -> DataFrame with ``feed_id``) are other feed tables,
+    such as agency, calendar or routes, published unchanged as ``<name>.txt``.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, extra_tables: dict[str, DataFrame] | None = None):
         t = {n: read_table(spark, tables_dir, n) for n in (
             "stops", "patterns", "trips", "first_stop_times", "timetable_rules", "route_relations", "osm_elements")}
         self.tables = t
@@ -32,17 +36,23 @@ class FeedBuild:
         self.stop_times = timetable_plan.timetable(t["first_stop_times"], t["patterns"], t["timetable_rules"])
         self.shapes = shape_plan.shapes(t["route_relations"], t["osm_elements"])
         self.duplicate_seeds = tt.duplicate_seeds(t["first_stop_times"])
+        self.extra = {f"{name}.txt": df for name, df in (extra_tables or {}).items()}
 
     def feeds(self) -> DataFrame:
         """Every feed present in stops, trips or first-stop rows."""
         t = self.tables
         return reduce(DataFrame.unionByName, [t[n].select("feed_id") for n in ("stops", "trips", "first_stop_times")]).distinct()
 
-    def lines(self, members=MEMBERS) -> DataFrame:
+    def lines(self, members=None) -> DataFrame:
         frames = {"stops.txt": self.stops, "trips.txt": self.trips,
-                  "stop_times.txt": self.stop_times, "shapes.txt": self.shapes}
+                  "stop_times.txt": self.stop_times, "shapes.txt": self.shapes, **self.extra}
         feeds = self.feeds()
-        return reduce(DataFrame.unionByName, [ff.csv_lines(frames[m], m, feeds) for m in members])
+        names = members or (*MEMBERS, *sorted(self.extra))
+
+        def columns(name: str):
+            return [c for c in frames[name].columns if c != "feed_id"] if name in self.extra else None
+
+        return reduce(DataFrame.unionByName, [ff.csv_lines(frames[m], m, feeds, columns(m)) for m in names])
 
     def findings(self) -> DataFrame:
         return _validate(self.stops, self.trips, self.stop_times, self.shapes)
@@ -61,7 +71,7 @@ def write_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      validate: bool = False) -> DataFrame:
+                      validate: bool = False, extra_tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Builds, writes and packages every feed; returns the manifest ``(feed_id, member, n_rows)``.
 
     Under ``out_dir``: ``reports/duplicate_seeds`` (trips left out of the
@@ -69,7 +79,7 @@ def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``validate``, ``reports/validation``. The manifest counts the written files.
     """
     out = (out_dir or work_dir(spark, "static_feed")).rstrip("/")
-    build = FeedBuild(spark, tables_dir)
+    build = FeedBuild(spark, tables_dir, extra_tables)
     build.duplicate_seeds.write.mode("overwrite").parquet(f"{out}/reports/duplicate_seeds")
     ff.write_lines(build.lines(), f"{out}/text")
     ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("overwrite").parquet(f"{out}/reports/packages")

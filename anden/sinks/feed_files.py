@@ -53,10 +53,14 @@ def csv_field(col) -> F.Column:
     return F.when(text.isNull(), F.lit("")).when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
 
-def csv_lines(df: DataFrame, file_name: str, feeds: DataFrame) -> DataFrame:
-    """``(feed_id, file_name, line, _k1, _k2)`` rows of one file, a header for every feed in ``feeds``."""
-    cols = FILE_COLUMNS[file_name]
-    k1, k2 = FILE_ORDER[file_name]
+def csv_lines(df: DataFrame, file_name: str, feeds: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``(feed_id, file_name, line, _k1, _k2)`` rows of one file, a header for every feed in ``feeds``.
+
+    Built files use their published columns and order; any other table passes
+    through with ``columns`` as given, lines ordered by its first column.
+    """
+    cols = columns or FILE_COLUMNS[file_name]
+    k1, k2 = FILE_ORDER.get(file_name, (cols[0], None))
     body = df.select(
         "feed_id", F.lit(file_name).alias("file_name"),
         F.concat_ws(",", *[csv_field(c) for c in cols]).alias("line"),

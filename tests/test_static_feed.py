@@ -111,3 +111,20 @@ def test_timetable_and_shape_writers(spark, small_dir):
         rows = [(r.shape_id, r.shape_pt_sequence) for r in
                 spark.read.parquet(f"{shape_paths['shapes']}/feed_id={feed}").collect()]
         assert rows == sorted(rows)
+
+
+def test_other_tables_pass_through(spark, small_dir):
+    # A made-up agency table per feed, published unchanged next to the built files.
+    feeds = [r.feed_id for r in read_table(spark, small_dir, "stops").select("feed_id").distinct().collect()]
+    agency = spark.createDataFrame([(f, f"A-{f}", "Transportes, S.A.", "https://x.invalid", "Europe/Madrid") for f in feeds],
+                                   "feed_id string, agency_id string, agency_name string, agency_url string, agency_timezone string")
+    out = work_dir(spark, "test_pass_through")
+    manifest = {(r.feed_id, r.member): r.n_rows for r in
+                static_feed.build_static_feed(spark, small_dir, out, extra_tables={"agency": agency}).collect()}
+    for f in feeds:
+        assert manifest[(f, "agency.txt")] == 1
+    package = [p for p in spark.read.parquet(f"{out}/reports/packages").collect() if p.feed_id == feeds[0]][0]
+    with zipfile.ZipFile(_local(package.path)) as zf:
+        assert zf.read("agency.txt").decode("utf-8") == (
+            "agency_id,agency_name,agency_url,agency_timezone\n"
+            f'A-{feeds[0]},"Transportes, S.A.",https://x.invalid,Europe/Madrid')
