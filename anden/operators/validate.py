@@ -73,16 +73,18 @@ def _stop_time_findings(stops: DataFrame, trips: DataFrame, stop_times: DataFram
 
 
 def _shape_findings(trips: DataFrame, shapes: DataFrame) -> DataFrame:
-    points = shapes.select("feed_id", "shape_id", "shape_pt_sequence", "shape_dist_traveled",
+    points = shapes.select("feed_id", "shape_id", "shape_pt_sequence", "shape_dist_traveled", "shape_pt_lat", "shape_pt_lon",
                            F.lit(None).cast("string").alias("_trip_id"))
     refs = trips.where(F.col("shape_id").isNotNull()).select(
         "feed_id", "shape_id", F.lit(None).cast("int").alias("shape_pt_sequence"),
-        F.lit(None).cast("int").alias("shape_dist_traveled"), F.col("trip_id").alias("_trip_id"))
+        F.lit(None).cast("int").alias("shape_dist_traveled"), F.lit(None).cast("double").alias("shape_pt_lat"),
+        F.lit(None).cast("double").alias("shape_pt_lon"), F.col("trip_id").alias("_trip_id"))
     shape = Window.partitionBy("feed_id", "shape_id")
     rows = (
         points.unionByName(refs)
         .withColumn("_has_points", F.count("shape_pt_sequence").over(shape) > 0)
-        .withColumn("_prev", F.lag("shape_dist_traveled").over(shape.orderBy(F.col("shape_pt_sequence").asc_nulls_first())))
+        .withColumn("_prev", F.lag("shape_dist_traveled").over(shape.orderBy(
+            F.col("shape_pt_sequence").asc_nulls_first(), "shape_dist_traveled", "shape_pt_lat", "shape_pt_lon")))
     )
     is_ref = F.col("_trip_id").isNotNull()
     return _explode_findings(rows, [

@@ -85,9 +85,8 @@ def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("overwrite").parquet(f"{out}/reports/packages")
     if validate:
         build.findings().write.mode("overwrite").parquet(f"{out}/reports/validation")
-    written = ff.read_lines(spark, f"{out}/text")
-    return written.groupBy("feed_id", F.col("file_name").alias("member")).agg(
-        (F.count(F.lit(1)) - 1).alias("n_rows"))
+    counts = ff.record_counts(spark, f"{out}/text")
+    return counts.select("feed_id", F.col("file_name").alias("member"), F.col("n_records").alias("n_rows"))
 
 
 def package_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,3 +99,77 @@ def package_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = No
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FeedBuild(spark, tables_dir).findings()
+
+
+# Reference SQL (DuckDB dialect) for these jobs, composed from the timetable and shape SQL.
+
+def _published_feed_ctes() -> str:
+    from anden.plans import shapes as s
+    from anden.plans import timetable as t
+
+    shape_ctes = ", ".join([s._CURRENT, s._WAYS, s._MEMBERS, s._ORIENTED, s._points_sql(True),
+                            s._segments_sql("haversine"), s._ASSIGNED])
+    timetable_ctes = t.BUILD_TIMETABLE_SQL.split("WITH ", 1)[1].rsplit("\nSELECT feed_id, trip_id,", 1)[0]
+    published = t._published_sql("spread")
+    trips_sql = t.PUBLISH_TRIPS_SQL.replace("dropped", "trip_dropped").replace("signs", "trip_signs")
+    trips_ctes, trips_select = trips_sql.split("WITH ", 1)[1].split("\nSELECT t.feed_id", 1)
+    return (f"WITH RECURSIVE {shape_ctes}, {timetable_ctes}, st_pub AS ({published}), {trips_ctes}, "
+            f"trips_pub AS (SELECT t.feed_id{trips_select})")
+
+
+def _validate_sql() -> str:
+    from anden.plans.timetable import _parse_sql
+
+    return f"""{_published_feed_ctes()},
+st_times AS (
+  SELECT *, {_parse_sql('arrival_time')} AS arr, {_parse_sql('departure_time')} AS dep FROM st_pub),
+st_lag AS (
+  SELECT *, lag(dep) OVER (PARTITION BY feed_id, trip_id ORDER BY stop_sequence) AS prev_dep FROM st_times),
+shape_lag AS (
+  SELECT *, lag(shape_dist_traveled) OVER (PARTITION BY feed_id, shape_id ORDER BY shape_pt_sequence,
+    shape_dist_traveled, shape_pt_lat, shape_pt_lon) AS prev FROM shapes),
+findings AS (
+  SELECT feed_id, 'stops' AS table_name, 'duplicate_key' AS check_name, stop_id AS ref FROM stops
+  GROUP BY feed_id, stop_id HAVING count(*) > 1
+  UNION ALL
+  SELECT feed_id, 'trips', 'duplicate_key', trip_id FROM trips_pub GROUP BY feed_id, trip_id HAVING count(*) > 1
+  UNION ALL
+  SELECT s.feed_id, 'stop_times', 'orphan', s.trip_id || ':' || CAST(s.stop_sequence AS VARCHAR) FROM st_pub s
+  WHERE NOT EXISTS (SELECT 1 FROM trips_pub t WHERE t.feed_id = s.feed_id AND t.trip_id = s.trip_id)
+     OR NOT EXISTS (SELECT 1 FROM stops p WHERE p.feed_id = s.feed_id AND p.stop_id = s.stop_id)
+  UNION ALL
+  SELECT t.feed_id, 'trips', 'orphan', t.trip_id FROM trips_pub t WHERE t.shape_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shapes h WHERE h.feed_id = t.feed_id AND h.shape_id = t.shape_id)
+  UNION ALL
+  SELECT feed_id, 'stop_times', 'time_order', trip_id || ':' || CAST(stop_sequence AS VARCHAR) FROM st_lag
+  WHERE dep < arr OR arr < prev_dep
+  UNION ALL
+  SELECT feed_id, 'shapes', 'distance_order', shape_id || ':' || CAST(shape_pt_sequence AS VARCHAR) FROM shape_lag
+  WHERE shape_dist_traveled < prev
+  UNION ALL
+  SELECT feed_id, 'stops', 'coordinates', stop_id FROM stops
+  WHERE stop_lat IS NULL OR stop_lon IS NULL OR abs(stop_lat) > 90 OR abs(stop_lon) > 180
+     OR (stop_lat = 0 AND stop_lon = 0)
+  UNION ALL
+  SELECT t.feed_id, 'trips', 'short_trip', t.trip_id FROM (SELECT DISTINCT feed_id, trip_id FROM trips_pub) t
+  WHERE (SELECT count(*) FROM st_pub s WHERE s.feed_id = t.feed_id AND s.trip_id = t.trip_id) < 2)
+SELECT DISTINCT * FROM findings"""
+
+
+def _manifest_sql() -> str:
+    return f"""{_published_feed_ctes()},
+feeds AS (SELECT feed_id FROM stops UNION SELECT feed_id FROM trips UNION SELECT feed_id FROM first_stop_times),
+counts AS (
+  SELECT feed_id, 'stops.txt' AS member, count(*) AS n FROM stops GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'trips.txt', count(*) FROM trips_pub GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'stop_times.txt', count(*) FROM st_pub GROUP BY feed_id
+  UNION ALL SELECT feed_id, 'shapes.txt', count(*) FROM shapes GROUP BY feed_id),
+manifest AS (
+  SELECT feed_id, 'shapes.txt' AS member FROM feeds UNION ALL SELECT feed_id, 'stop_times.txt' FROM feeds
+  UNION ALL SELECT feed_id, 'stops.txt' FROM feeds UNION ALL SELECT feed_id, 'trips.txt' FROM feeds)
+SELECT m.feed_id, m.member, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM manifest m LEFT JOIN counts c ON c.feed_id = m.feed_id AND c.member = m.member"""
+
+
+VALIDATE_FEED_SQL = _validate_sql()
+BUILD_STATIC_FEED_SQL = _manifest_sql()

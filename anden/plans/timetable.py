@@ -373,3 +373,29 @@ clock AS (SELECT feed_id, trip_id, stop_sequence, stop_id, arrival_s % 86400 AS
 rolled AS ({ROLL_SQL_TEMPLATE.format(source='clock')}),
 spread AS ({_spread_sql('rolled', flat=True)})
 {_published_sql('spread')}"""
+
+_RULE_PARAMS = ("last_sequence", "from_sequence", "to_sequence", "old_sequence", "new_sequence", "headsign")
+
+TIMETABLE_RULE_CHECK_SQL = f"""
+WITH matched AS (
+  SELECT r.rule_id FROM timetable_rules r WHERE r.rule_kind <> 'drop_like' AND EXISTS (
+    SELECT 1 FROM trips t WHERE t.feed_id = r.feed_id AND t.trip_id = r.trip_ref)
+  UNION
+  SELECT r.rule_id FROM timetable_rules r WHERE r.rule_kind = 'drop_like' AND EXISTS (
+    SELECT 1 FROM trips t WHERE t.feed_id = r.feed_id
+      AND translate(t.trip_id, {_LOWER_ASCII}) LIKE translate(r.trip_ref, {_LOWER_ASCII}))),
+problems AS (
+  SELECT rule_id, feed_id, rule_kind, trip_ref, 'unmatched' AS problem FROM timetable_rules
+  WHERE rule_id NOT IN (SELECT rule_id FROM matched)
+  UNION ALL
+  SELECT a.rule_id, a.feed_id, a.rule_kind, a.trip_ref, 'repeated' FROM timetable_rules a WHERE EXISTS (
+    SELECT 1 FROM timetable_rules b WHERE b.feed_id = a.feed_id AND b.rule_kind = a.rule_kind
+      AND b.trip_ref IS NOT DISTINCT FROM a.trip_ref AND b.rule_id < a.rule_id
+      AND {' AND '.join(f'b.{c} IS NOT DISTINCT FROM a.{c}' for c in _RULE_PARAMS)})
+  UNION ALL
+  SELECT a.rule_id, a.feed_id, a.rule_kind, a.trip_ref, 'conflicting' FROM timetable_rules a WHERE EXISTS (
+    SELECT 1 FROM timetable_rules b WHERE b.feed_id = a.feed_id AND b.trip_ref = a.trip_ref AND b.rule_id <> a.rule_id
+      AND ((a.rule_kind = 'headsign' AND b.rule_kind = 'headsign' AND a.headsign IS DISTINCT FROM b.headsign)
+        OR (a.rule_kind = 'renumber' AND b.rule_kind = 'renumber' AND a.old_sequence IS NOT DISTINCT FROM b.old_sequence
+            AND a.new_sequence IS DISTINCT FROM b.new_sequence))))
+SELECT DISTINCT * FROM problems"""

@@ -93,6 +93,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("basePath", path).text(path).select("feed_id", "file_name", F.col("value").alias("line"))
 
 
+def record_counts(spark: SparkSession, path: str) -> DataFrame:
+    """``(feed_id, file_name, n_records)`` of the written files, header excluded.
+
+    Read as CSV in multi-line mode so a quoted field holding a line break is
+    one record, not two lines.
+    """
+    records = spark.read.options(header="false", multiLine="true", quote='"', escape='"').option("basePath", path) \
+        .schema("c0 string").csv(path)
+    return records.groupBy("feed_id", "file_name").agg((F.count(F.lit(1)) - 1).alias("n_records"))
+
+
 def _filesystem(path: str):
     from pyarrow import fs
 

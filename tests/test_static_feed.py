@@ -57,6 +57,7 @@ def test_csv_quoting_round_trip(spark):
     back = read_feed_table(spark, path, "trips", feed_pattern=r"feed_id=([^/]+)/")
     got = {r.trip_id: r.trip_headsign for r in back.collect()}
     assert got == {f"T{i}": (t if t else None) for i, t in enumerate(texts)}
+    assert [r.n_records for r in ff.record_counts(spark, root).collect()] == [len(texts)]
 
 
 def test_validation_checks(spark):
