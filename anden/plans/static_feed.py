@@ -173,3 +173,23 @@ FROM manifest m LEFT JOIN counts c ON c.feed_id = m.feed_id AND c.member = m.mem
 
 VALIDATE_FEED_SQL = _validate_sql()
 BUILD_STATIC_FEED_SQL = _manifest_sql()
+
+
+def _csv_field_sql(col: str) -> str:
+    text = f"CAST({col} AS VARCHAR)"
+    return (f"CASE WHEN {text} IS NULL THEN '' WHEN regexp_matches({text}, '[,\"\\r\\n]') "
+            f"THEN '\"' || replace({text}, '\"', '\"\"') || '\"' ELSE {text} END")
+
+
+def _lines_sql(source: str, file_name: str) -> str:
+    cols = ff.FILE_COLUMNS[file_name]
+    line = " || ',' || ".join(_csv_field_sql(c) for c in cols)
+    return (f"SELECT feed_id, '{file_name}' AS file_name, {line} AS line FROM {source}\n"
+            f"  UNION ALL SELECT feed_id, '{file_name}', '{','.join(cols)}' FROM feeds")
+
+
+WRITE_FEED_TABLES_SQL = f"""{_published_feed_ctes()},
+feeds AS (SELECT feed_id FROM stops UNION SELECT feed_id FROM trips UNION SELECT feed_id FROM first_stop_times)
+{_lines_sql('shapes', 'shapes.txt')}
+UNION ALL {_lines_sql('st_pub', 'stop_times.txt')}
+UNION ALL {_lines_sql('trips_pub', 'trips.txt')}"""
