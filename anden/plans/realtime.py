@@ -28,7 +28,11 @@ def trip_update_feed(snapshots: DataFrame, estimates_raw: DataFrame, prefix: str
 
 
 def write_by_snapshot(df: DataFrame, path: str) -> None:
-    """Writes rows partitioned by feed and snapshot, replacing only the snapshots present."""
+    """Writes rows partitioned by feed and snapshot, replacing only the snapshots present.
+
+    A rerun or replayed batch rewrites exactly the snapshots it recomputes;
+    every other snapshot already written stays as it is.
+    """
     (
         df.repartition("feed_id", "snapshot_id")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -125,7 +129,7 @@ def publish_vehicle_positions(spark: SparkSession, tables_dir: str, out_dir: str
     out = (out_dir or work_dir(spark, "vehicle_positions_feed")).rstrip("/")
     snapshots, positions, schedule = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "duty_schedule"))
     typed = fl.typed_positions(positions)
-    fl.quarantined_positions(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_by_snapshot(fl.quarantined_positions(typed), f"{out}/quarantine")
     latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
     write_by_snapshot(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule)), f"{out}/matched_positions")
     matched = spark.read.parquet(f"{out}/matched_positions")
@@ -141,7 +145,7 @@ def publish_trip_updates(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = (out_dir or work_dir(spark, "trip_updates_feed")).rstrip("/")
     snapshots, estimates = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "arrival_estimates"))
     typed = fl.typed_estimates(estimates)
-    fl.quarantined_estimates(typed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    write_by_snapshot(fl.quarantined_estimates(typed), f"{out}/quarantine")
     entities = rt.trip_update_entities(fl.valid_estimates(typed))
     payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
     write_by_snapshot(payloads, f"{out}/payloads")

@@ -132,13 +132,13 @@ def write_shapes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     stages = shape_stages(route_relations, elements)
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("shapes", "shape_orientation_report")}
     sh.shape_orientation_report(stages.relations, stages.members, stages.attached, stages.oriented) \
-        .write.mode("overwrite").parquet(paths["shape_orientation_report"])
+        .write.mode("errorifexists").parquet(paths["shape_orientation_report"])
     assigned = sh.assign_shape_ids(measured_points(stages.oriented), route_relations)
     (
         sh.reverse_shapes(assigned, return_shape_ids(route_relations))
         .repartitionByRange("feed_id", "shape_id", "shape_pt_sequence")
         .sortWithinPartitions("feed_id", "shape_id", "shape_pt_sequence")
-        .write.mode("overwrite").partitionBy("feed_id").parquet(paths["shapes"])
+        .write.mode("errorifexists").partitionBy("feed_id").parquet(paths["shapes"])
     )
     return paths
 

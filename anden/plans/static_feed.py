@@ -83,11 +83,11 @@ def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     out = (out_dir or work_dir(spark, "static_feed")).rstrip("/")
     build = FeedBuild(spark, tables_dir, extra_tables)
-    build.duplicate_seeds.write.mode("overwrite").parquet(f"{out}/reports/duplicate_seeds")
+    build.duplicate_seeds.write.mode("errorifexists").parquet(f"{out}/reports/duplicate_seeds")
     ff.write_lines(build.lines(), f"{out}/text")
-    ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("overwrite").parquet(f"{out}/reports/packages")
+    ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("errorifexists").parquet(f"{out}/reports/packages")
     if validate:
-        build.findings().write.mode("overwrite").parquet(f"{out}/reports/validation")
+        build.findings().write.mode("errorifexists").parquet(f"{out}/reports/validation")
     counts = ff.record_counts(spark, f"{out}/text")
     return counts.select("feed_id", F.col("file_name").alias("member"), F.col("n_records").alias("n_rows"))
 
@@ -96,7 +96,7 @@ def package_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     """Writes every feed's files and one zip per feed; returns ``(feed_id, path, members)``."""
     out = (out_dir or work_dir(spark, "feed_packages")).rstrip("/")
     ff.write_lines(FeedBuild(spark, tables_dir).lines(), f"{out}/text")
-    ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("overwrite").parquet(f"{out}/packages")
+    ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("errorifexists").parquet(f"{out}/packages")
     return spark.read.parquet(f"{out}/packages")
 
 

@@ -155,13 +155,13 @@ def write_timetable(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
         spark, tables_dir, "first_stop_times", "patterns", "trips", "timetable_rules"
     )
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("duplicate_seeds", "trips", "stop_times")}
-    tt.duplicate_seeds(seeds).write.mode("overwrite").parquet(paths["duplicate_seeds"])
-    published_trips(trips, rules).write.mode("overwrite").partitionBy("feed_id").parquet(paths["trips"])
+    tt.duplicate_seeds(seeds).write.mode("errorifexists").parquet(paths["duplicate_seeds"])
+    published_trips(trips, rules).write.mode("errorifexists").partitionBy("feed_id").parquet(paths["trips"])
     (
         timetable(seeds, patterns, rules)
         .repartitionByRange("feed_id", "trip_id", "stop_sequence")
         .sortWithinPartitions("feed_id", "trip_id", "stop_sequence")
-        .write.mode("overwrite").partitionBy("feed_id").parquet(paths["stop_times"])
+        .write.mode("errorifexists").partitionBy("feed_id").parquet(paths["stop_times"])
     )
     return paths
 

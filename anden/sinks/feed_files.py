@@ -84,7 +84,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
     (
         lines.repartitionByRange(*order).sortWithinPartitions(*order)
         .select("feed_id", "file_name", "line")
-        .write.mode("overwrite").partitionBy("feed_id", "file_name").text(path)
+        .write.mode("errorifexists").partitionBy("feed_id", "file_name").text(path)
     )
 
 

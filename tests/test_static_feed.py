@@ -69,8 +69,9 @@ def test_validation_checks(spark):
         [("f", "T1", 1, "A", "08:00:00", "07:59:00"), ("f", "T1", 2, "Z", "07:58:00", "07:58:00"),
          ("f", "T9", 1, "A", "08:00:00", "08:00:00")],
         "feed_id string, trip_id string, stop_sequence int, stop_id string, arrival_time string, departure_time string")
-    shapes = spark.createDataFrame([("f", "SH2", 1, 5), ("f", "SH2", 2, 3)],
-                                   "feed_id string, shape_id string, shape_pt_sequence int, shape_dist_traveled int")
+    shapes = spark.createDataFrame([("f", "SH2", 43.0, -3.0, 1, 5), ("f", "SH2", 43.1, -3.0, 2, 3)],
+                                   "feed_id string, shape_id string, shape_pt_lat double, shape_pt_lon double, "
+                                   "shape_pt_sequence int, shape_dist_traveled int")
     from anden.operators.validate import validate_feed
     got = {(r.table_name, r.check_name, r.ref) for r in validate_feed(stops, trips, stop_times, shapes).collect()}
     assert got == {
