@@ -174,7 +174,16 @@ ZIP_RESULT = StructType([
 
 
 def package_feeds(spark: SparkSession, text_root: str, zip_root: str) -> DataFrame:
-    """One zip per feed from the files written by :func:`write_lines`: ``(feed_id, path, members)``."""
+    """One zip per feed from the files written by :func:`write_lines`: ``(feed_id, path, members)``.
+
+    ``zip_root`` must not exist yet, so no earlier archive is ever replaced; a
+    retried task rewrites only the archive its own attempt started.
+    """
+    from pyarrow import fs as pafs
+
+    filesystem, base = _filesystem(zip_root)
+    if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
+        raise FileExistsError(f"{zip_root} already exists")
     ship_package(spark)
     feeds = read_lines(spark, text_root).select("feed_id").distinct().repartition("feed_id")
     return feeds.mapInPandas(_zip_feeds(text_root, zip_root), ZIP_RESULT)
