@@ -11,13 +11,18 @@ from anden.sinks import gtfs_realtime as pb
 from anden.tables import read_table
 
 
-def matched_positions(positions_raw: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Newest usable sample per vehicle and snapshot, with its matched trip."""
+def matched_positions(positions_raw: DataFrame, schedule: DataFrame | None) -> DataFrame:
+    """Newest usable sample per vehicle and snapshot, with its matched trip (null without a schedule)."""
     latest = fl.latest_vehicle_samples(fl.valid_positions(fl.typed_positions(positions_raw), distinct=False))
+    if schedule is None:
+        return latest.select(
+            "feed_id", "snapshot_id", "vehicle_id", "sample_index", "vehicle_label", "line", "duty_id", "lat", "lon",
+            "speed_kmh", "observed_at", F.lit(None).cast("string").alias("trip_id"), F.lit(None).cast("int").alias("event_s"))
     return fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule))
 
 
-def vehicle_feed(snapshots: DataFrame, positions_raw: DataFrame, schedule: DataFrame, prefix: str = "X-") -> DataFrame:
+def vehicle_feed(snapshots: DataFrame, positions_raw: DataFrame, schedule: DataFrame | None,
+                 prefix: str = "X-") -> DataFrame:
     entities = rt.vehicle_position_entities(matched_positions(positions_raw, schedule), prefix)
     return pb.encode_feed(snapshots.where(F.col("dataset") == "positions"), entities, None)
 

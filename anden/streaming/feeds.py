@@ -81,21 +81,21 @@ def _manifest_stream(spark: SparkSession, manifest_dir: str, max_files_per_trigg
     )
 
 
-def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_dir: str, schedule_path: str,
+def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_dir: str, schedule_path: str | None,
                              output_dir: str, checkpoint_dir: str, prefix: str = "X-",
                              max_files_per_trigger: int = 1, available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
     """One encoded vehicle-positions message per positions snapshot, as snapshots land.
 
     The schedule is reread in every batch, so an updated schedule applies to
-    the snapshots landing after it.
+    the snapshots landing after it; without one, entities carry no trip.
     """
     schema = spark.read.parquet(positions_dir).schema
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         snapshots = batch.where(F.col("dataset") == "positions").dropDuplicates(["snapshot_id"])
         positions = _snapshot_rows(spark, positions_dir, snapshots, schema)
-        schedule = spark.read.parquet(schedule_path)
+        schedule = spark.read.parquet(schedule_path) if schedule_path else None
         write_by_snapshot(vehicle_feed(snapshots, positions, schedule, prefix), output_dir)
 
     return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
