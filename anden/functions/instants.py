@@ -46,26 +46,32 @@ def epoch_seconds(ts) -> Column:
     return F.floor(F.unix_micros(_col(ts)) / 1_000_000)
 
 
-def weekday(ts) -> Column:
-    """UTC day of the week, Sunday 0 to Saturday 6."""
-    days = F.floor(epoch_seconds(ts) / SECONDS_PER_DAY)
+def _wall_clock(ts, tz: str) -> Column:
+    """The instant shifted so its UTC fields read as wall-clock fields in ``tz``."""
+    t = _col(ts)
+    return t if tz == "UTC" else F.from_utc_timestamp(t, tz)
+
+
+def weekday(ts, tz: str = "UTC") -> Column:
+    """Day of the week in ``tz`` (default UTC), Sunday 0 to Saturday 6."""
+    days = F.floor(epoch_seconds(_wall_clock(ts, tz)) / SECONDS_PER_DAY)
     return F.pmod(days + 4, F.lit(7)).cast("int")
 
 
-def second_of_day(ts) -> Column:
-    """Whole UTC seconds since midnight."""
-    return F.pmod(epoch_seconds(ts), F.lit(SECONDS_PER_DAY)).cast("int")
+def second_of_day(ts, tz: str = "UTC") -> Column:
+    """Whole seconds since midnight in ``tz`` (default UTC)."""
+    return F.pmod(epoch_seconds(_wall_clock(ts, tz)), F.lit(SECONDS_PER_DAY)).cast("int")
 
 
-def utc_date(ts) -> Column:
-    """UTC calendar date of a timestamp."""
-    return F.date_from_unix_date(F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int"))
+def utc_date(ts, tz: str = "UTC") -> Column:
+    """Calendar date of a timestamp in ``tz`` (default UTC)."""
+    return F.date_from_unix_date(F.floor(epoch_seconds(_wall_clock(ts, tz)) / SECONDS_PER_DAY).cast("int"))
 
 
-def service_date(ts, cutoff_s: int = 6 * 3600) -> Column:
-    """UTC date, one day earlier when the time of day is below ``cutoff_s``."""
-    early = second_of_day(ts) < cutoff_s
-    return F.date_sub(utc_date(ts), F.when(early, 1).otherwise(0))
+def service_date(ts, cutoff_s: int = 6 * 3600, tz: str = "UTC") -> Column:
+    """Date in ``tz``, one day earlier when the time of day is below ``cutoff_s``."""
+    early = second_of_day(ts, tz) < cutoff_s
+    return F.date_sub(utc_date(ts, tz), F.when(early, 1).otherwise(0))
 
 
 def yyyymmdd(date) -> Column:

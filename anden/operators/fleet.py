@@ -139,13 +139,13 @@ def latest_vehicle_samples(positions: DataFrame) -> DataFrame:
     ).select(*LATEST_COLUMNS)
 
 
-def schedule_weekday(schedule: DataFrame) -> DataFrame:
+def schedule_weekday(schedule: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct schedule rows with the service weekday of each event (Sunday 0).
 
     The weekday is that of ``modified``; events at or after second 86400 belong
     to the previous day's service.
     """
-    wd = weekday(parse_instant("modified"))
+    wd = weekday(parse_instant("modified"), tz)
     night = F.col("event_s") >= SECONDS_PER_DAY
     return schedule.distinct().select(
         "schedule_id", "feed_id", "duty_id", "line", "event_code", "event_s",
@@ -159,16 +159,17 @@ def _trip_starts(schedule_wd: DataFrame, event_codes=TRIP_START_CODES) -> DataFr
     )
 
 
-def _position_keys(positions: DataFrame) -> DataFrame:
-    return positions.withColumn("_wd", weekday("observed_at")).withColumn("_p", second_of_day("observed_at"))
+def _position_keys(positions: DataFrame, tz: str = "UTC") -> DataFrame:
+    return positions.withColumn("_wd", weekday("observed_at", tz)).withColumn("_p", second_of_day("observed_at", tz))
 
 
-def match_positions_all(positions: DataFrame, schedule_wd: DataFrame, event_codes=TRIP_START_CODES) -> DataFrame:
+def match_positions_all(positions: DataFrame, schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
+                        tz: str = "UTC") -> DataFrame:
     """Every newest sample paired with every earlier trip start of its duty that weekday.
 
     This is the legacy matching: a position gets one row per earlier event.
     """
-    pos = _position_keys(positions.where(F.col("sample_index") == 0).distinct()).where(F.col("duty_id").isNotNull())
+    pos = _position_keys(positions.where(F.col("sample_index") == 0).distinct(), tz).where(F.col("duty_id").isNotNull())
     ev = _trip_starts(schedule_wd, event_codes).select(
         F.col("feed_id").alias("_feed"), F.col("duty_id").cast("bigint").alias("_duty"),
         F.col("weekday").alias("_ewd"), "schedule_id", "event_s", "event_code",
@@ -187,8 +188,9 @@ def trip_start_intervals(schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
                          night_cutoff_s: int = NIGHT_CUTOFF_S) -> DataFrame:
     """Per ``(feed, duty, weekday, band)`` the latest trip start in force over ``[t, next_t)``.
 
-    Band ``day`` serves positions from the cutoff on and holds that weekday's
-    events. Band ``early`` serves positions before the cutoff and also holds the
+    Weekdays and seconds of day are wall-clock values in the operator's time
+    zone (``tz`` of the matching functions, default UTC). Band ``day`` serves
+    positions from the cutoff on and holds that weekday's events. Band ``early`` serves positions before the cutoff and also holds the
     previous service day's night events (``event_s >= 86400``) shifted back by
     24 h. Equal times keep the greatest schedule id. Built from the schedule
     alone, so it is small.
@@ -213,8 +215,8 @@ def trip_start_intervals(schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
 
 
 def _interval_join(positions: DataFrame, intervals: DataFrame, how: str, night_cutoff_s: int,
-                   extra=None) -> DataFrame:
-    pos = _position_keys(positions).withColumn(
+                   extra=None, tz: str = "UTC") -> DataFrame:
+    pos = _position_keys(positions, tz).withColumn(
         "_band", F.when(F.col("_p") < night_cutoff_s, F.lit("early")).otherwise(F.lit("day"))
     )
     iv = intervals.select(
@@ -232,7 +234,7 @@ def _interval_join(positions: DataFrame, intervals: DataFrame, how: str, night_c
 
 
 def match_positions_asof(positions: DataFrame, schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
-                         night_cutoff_s: int = NIGHT_CUTOFF_S) -> DataFrame:
+                         night_cutoff_s: int = NIGHT_CUTOFF_S, tz: str = "UTC") -> DataFrame:
     """Each newest sample with the trip of the latest trip start of its duty, night duties included.
 
     A position before the cutoff may also match the previous service day's
@@ -241,17 +243,17 @@ def match_positions_asof(positions: DataFrame, schedule_wd: DataFrame, event_cod
     """
     pos = positions.where((F.col("sample_index") == 0) & F.col("duty_id").isNotNull()).distinct()
     intervals = trip_start_intervals(schedule_wd, event_codes, night_cutoff_s)
-    return _interval_join(pos, intervals, "inner", night_cutoff_s).select(
+    return _interval_join(pos, intervals, "inner", night_cutoff_s, tz=tz).select(
         "feed_id", "snapshot_id", "vehicle_id", "observed_at", "duty_id", "trip_id",
         F.col("event_s").cast("int").alias("event_s"), "elapsed_s",
     )
 
 
 def match_vehicle_trips(latest: DataFrame, schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
-                        night_cutoff_s: int = NIGHT_CUTOFF_S) -> DataFrame:
+                        night_cutoff_s: int = NIGHT_CUTOFF_S, tz: str = "UTC") -> DataFrame:
     """Newest samples with their matched trip; null trip when unmatched or not sample 0."""
     intervals = trip_start_intervals(schedule_wd, event_codes, night_cutoff_s)
-    joined = _interval_join(latest, intervals, "left", night_cutoff_s, extra=F.col("sample_index") == 0)
+    joined = _interval_join(latest, intervals, "left", night_cutoff_s, extra=F.col("sample_index") == 0, tz=tz)
     return joined.select(
         "feed_id", "snapshot_id", "vehicle_id", "sample_index", "vehicle_label", "line", "duty_id",
         "lat", "lon", "speed_kmh", "observed_at", "trip_id", F.col("event_s").cast("int").alias("event_s"),

@@ -79,3 +79,11 @@ def test_dedupe_keep_first(spark):
     df = spark.createDataFrame([("a", 2, "x"), ("a", 1, "y"), ("a", 1, "z"), ("b", 5, None)], "k string, v int, w string")
     got = {(r.k, r.v, r.w) for r in dedupe_keep_first(df, ["k"], ["v"]).collect()}
     assert got == {("a", 1, "y"), ("b", 5, None)}
+
+
+def test_calendar_fields_in_a_time_zone(spark):
+    df = spark.createDataFrame([("2024-01-07T23:30:00Z",)], "v string")
+    ts = parse_instant("v")
+    r = df.select(weekday(ts, "Europe/Madrid").alias("wd"), second_of_day(ts, "Europe/Madrid").alias("sod"),
+                  yyyymmdd(service_date(ts, tz="Europe/Madrid")).alias("d"), weekday(ts).alias("utc_wd")).first()
+    assert (r.wd, r.sod, r.d, r.utc_wd) == (1, 1800, "20240107", 0)
