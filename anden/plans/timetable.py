@@ -5,7 +5,6 @@ exception rules, spread tied times and publish GTFS ``stop_times`` and ``trips``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from anden.operators import rules as rl
 from anden.operators import timetable as tt

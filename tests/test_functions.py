@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from anden.functions.geo import haversine_m, mercator_swapped_m
 from anden.functions.instants import epoch_seconds, parse_instant, second_of_day, service_date, weekday, yyyymmdd
