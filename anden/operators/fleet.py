@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anden.functions.instants import parse_instant, second_of_day, weekday
+from anden.functions.instants import parse_instant, second_of_day, utc_date, weekday
 from anden.functions.times import SECONDS_PER_DAY
 
 TRIP_START_CODES = (3, 11)
@@ -258,3 +258,16 @@ def match_vehicle_trips(latest: DataFrame, schedule_wd: DataFrame, event_codes=T
         "feed_id", "snapshot_id", "vehicle_id", "sample_index", "vehicle_label", "line", "duty_id",
         "lat", "lon", "speed_kmh", "observed_at", "trip_id", F.col("event_s").cast("int").alias("event_s"),
     )
+
+
+def trip_match_coverage(matched: DataFrame, tz: str = "UTC") -> DataFrame:
+    """Per feed and day of observation: newest samples, how many have a trip, and the share.
+
+    A drop in the share flags a schedule that no longer fits the fleet.
+    """
+    day = utc_date("observed_at", tz)
+    return (
+        matched.groupBy("feed_id", day.alias("day"))
+        .agg(F.count(F.lit(1)).alias("n_samples"), F.count("trip_id").alias("n_matched"))
+        .withColumn("matched_share", F.round(F.col("n_matched") / F.col("n_samples"), 6))
+    )

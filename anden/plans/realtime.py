@@ -84,6 +84,10 @@ def match_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched_positions(_t(spark, tables_dir, "vehicle_positions"), _t(spark, tables_dir, "duty_schedule"))
 
 
+def trip_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fl.trip_match_coverage(match_vehicle_trips(spark, tables_dir))
+
+
 def resolve_route_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.resolve_route_id(ingest_arrival_estimates(spark, tables_dir))
 
@@ -335,3 +339,11 @@ SELECT s.feed_id, s.snapshot_id, s.dataset, '1.0' AS gtfs_realtime_version, 0 AS
   coalesce(g.entity_ids, CAST([] AS VARCHAR[])) AS entity_ids
 FROM fleet_snapshots s LEFT JOIN grouped g
   ON g.feed_id = s.feed_id AND g.snapshot_id = s.snapshot_id AND g.dataset = s.dataset"""
+
+TRIP_MATCH_COVERAGE_SQL = f"""{_MATCHED},
+matched AS (
+  SELECT l.*, b.schedule_id AS trip_id FROM latest l
+  LEFT JOIN best b ON b.feed_id = l.feed_id AND b.snapshot_id = l.snapshot_id AND b.vehicle_id = l.vehicle_id)
+SELECT feed_id, CAST(observed_at AS DATE) AS day, count(*) AS n_samples, count(trip_id) AS n_matched,
+  round(count(trip_id) / count(*), 6) AS matched_share
+FROM matched GROUP BY feed_id, CAST(observed_at AS DATE)"""
