@@ -84,6 +84,10 @@ def match_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matched_positions(_t(spark, tables_dir, "vehicle_positions"), _t(spark, tables_dir, "duty_schedule"))
 
 
+def snapshot_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rt.snapshot_landing_delay(_t(spark, tables_dir, "fleet_snapshots"))
+
+
 def trip_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.trip_match_coverage(match_vehicle_trips(spark, tables_dir))
 
@@ -347,3 +351,9 @@ matched AS (
 SELECT feed_id, CAST(observed_at AS DATE) AS day, count(*) AS n_samples, count(trip_id) AS n_matched,
   round(count(trip_id) / count(*), 6) AS matched_share
 FROM matched GROUP BY feed_id, CAST(observed_at AS DATE)"""
+
+SNAPSHOT_LANDING_DELAY_SQL = """
+SELECT feed_id, dataset, count(*) AS n_snapshots,
+  sum(CAST(floor(epoch(landed_at)) - floor(epoch(snapshot_ts)) > 300 AS BIGINT)) AS n_late,
+  CAST(max(floor(epoch(landed_at)) - floor(epoch(snapshot_ts))) AS BIGINT) AS max_delay_s
+FROM fleet_snapshots GROUP BY feed_id, dataset"""
