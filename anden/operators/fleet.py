@@ -92,17 +92,19 @@ def ingest_arrival_estimates(raw: DataFrame) -> DataFrame:
     return valid_estimates(typed_estimates(raw))
 
 
-def quarantined_positions(typed: DataFrame) -> DataFrame:
+def quarantined_positions(typed: DataFrame, carry=()) -> DataFrame:
+    """Rejected rows with their reason; ``carry`` names extra landed columns to keep."""
     return typed.where(F.col("_reason").isNotNull()).distinct().select(
         F.lit("positions").alias("dataset"), "feed_id", "snapshot_id", "uri",
-        F.col("observed_at").alias("raw_time"), F.col("_reason").alias("reason"),
+        F.col("observed_at").alias("raw_time"), F.col("_reason").alias("reason"), *carry,
     )
 
 
-def quarantined_estimates(typed: DataFrame) -> DataFrame:
+def quarantined_estimates(typed: DataFrame, carry=()) -> DataFrame:
+    """Rejected rows with their reason; ``carry`` names extra landed columns to keep."""
     return typed.where(F.col("_reason").isNotNull()).distinct().select(
         F.lit("estimates").alias("dataset"), "feed_id", "snapshot_id", "uri",
-        F.col("estimated_at").alias("raw_time"), F.col("_reason").alias("reason"),
+        F.col("estimated_at").alias("raw_time"), F.col("_reason").alias("reason"), *carry,
     )
 
 
@@ -250,13 +252,16 @@ def match_positions_asof(positions: DataFrame, schedule_wd: DataFrame, event_cod
 
 
 def match_vehicle_trips(latest: DataFrame, schedule_wd: DataFrame, event_codes=TRIP_START_CODES,
-                        night_cutoff_s: int = NIGHT_CUTOFF_S, tz: str = "UTC") -> DataFrame:
-    """Newest samples with their matched trip; null trip when unmatched or not sample 0."""
+                        night_cutoff_s: int = NIGHT_CUTOFF_S, tz: str = "UTC", carry=()) -> DataFrame:
+    """Newest samples with their matched trip; null trip when unmatched or not sample 0.
+
+    ``carry`` names extra columns of ``latest`` (such as ``snapshot_ts``) to keep.
+    """
     intervals = trip_start_intervals(schedule_wd, event_codes, night_cutoff_s)
     joined = _interval_join(latest, intervals, "left", night_cutoff_s, extra=F.col("sample_index") == 0, tz=tz)
     return joined.select(
         "feed_id", "snapshot_id", "vehicle_id", "sample_index", "vehicle_label", "line", "duty_id",
-        "lat", "lon", "speed_kmh", "observed_at", "trip_id", F.col("event_s").cast("int").alias("event_s"),
+        "lat", "lon", "speed_kmh", "observed_at", "trip_id", F.col("event_s").cast("int").alias("event_s"), *carry,
     )
 
 

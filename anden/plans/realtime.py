@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anden.functions.instants import utc_date
 from anden.operators import fleet as fl
 from anden.operators import realtime as rt
 from anden.sinks import gtfs_realtime as pb
@@ -32,16 +33,17 @@ def trip_update_feed(snapshots: DataFrame, estimates_raw: DataFrame, prefix: str
     return pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
 
 
-def write_by_snapshot(df: DataFrame, path: str) -> None:
-    """Writes rows partitioned by feed and snapshot, replacing only the snapshots present.
+def write_by_day(df: DataFrame, path: str, ts_col="snapshot_ts") -> None:
+    """Writes rows partitioned by feed and UTC day of ``ts_col``, replacing only the days present.
 
-    A rerun or replayed batch rewrites exactly the snapshots it recomputes;
-    every other snapshot already written stays as it is.
+    A rerun replaces the days it recomputes (every snapshot of a day is
+    recomputed together), and the folder count grows with days, not snapshots.
     """
     (
-        df.repartition("feed_id", "snapshot_id")
+        df.withColumn("snapshot_date", utc_date(ts_col))
+        .repartition("feed_id", "snapshot_date")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_id", "snapshot_id").parquet(path)
+        .partitionBy("feed_id", "snapshot_date").parquet(path)
     )
 
 
@@ -134,34 +136,38 @@ def publish_vehicle_positions(spark: SparkSession, tables_dir: str, out_dir: str
     """The vehicle-positions feed job.
 
     Writes the quarantined rows, the matched positions table and one payload
-    per positions snapshot (each replacing any earlier payload of that
-    snapshot) under ``out_dir``, and returns the payloads read back.
+    per positions snapshot, each by feed and snapshot day so a rerun replaces
+    the earlier payloads of the snapshots it recomputes, under ``out_dir``;
+    returns the payloads read back.
     """
     from anden.session import work_dir
 
     out = (out_dir or work_dir(spark, "vehicle_positions_feed")).rstrip("/")
     snapshots, positions, schedule = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "duty_schedule"))
     typed = fl.typed_positions(positions)
-    write_by_snapshot(fl.quarantined_positions(typed), f"{out}/quarantine")
+    write_by_day(fl.quarantined_positions(typed, carry=("snapshot_ts",)), f"{out}/quarantine")
     latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
-    write_by_snapshot(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule)), f"{out}/matched_positions")
+    matched_rows = fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule), carry=("snapshot_ts",))
+    write_by_day(matched_rows, f"{out}/matched_positions")
     matched = spark.read.parquet(f"{out}/matched_positions")
-    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "positions"), rt.vehicle_position_entities(matched), None)
-    write_by_snapshot(payloads, f"{out}/payloads")
+    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "positions"), rt.vehicle_position_entities(matched),
+                              None, keep_header_timestamp=True)
+    write_by_day(payloads, f"{out}/payloads", F.timestamp_seconds("header_timestamp"))
     return spark.read.parquet(f"{out}/payloads").select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
 
 
 def publish_trip_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The trip-updates feed job: quarantine, then one payload per estimates snapshot."""
+    """The trip-updates feed job: quarantine, then one payload per estimates snapshot, by feed and day."""
     from anden.session import work_dir
 
     out = (out_dir or work_dir(spark, "trip_updates_feed")).rstrip("/")
     snapshots, estimates = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "arrival_estimates"))
     typed = fl.typed_estimates(estimates)
-    write_by_snapshot(fl.quarantined_estimates(typed), f"{out}/quarantine")
+    write_by_day(fl.quarantined_estimates(typed, carry=("snapshot_ts",)), f"{out}/quarantine")
     entities = rt.trip_update_entities(fl.valid_estimates(typed))
-    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
-    write_by_snapshot(payloads, f"{out}/payloads")
+    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities,
+                              keep_header_timestamp=True)
+    write_by_day(payloads, f"{out}/payloads", F.timestamp_seconds("header_timestamp"))
     return spark.read.parquet(f"{out}/payloads").select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
 
 

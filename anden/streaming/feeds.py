@@ -4,10 +4,10 @@ The stream source is the landing manifest: one row per landed snapshot file
 (``fleet_snapshots`` layout), arriving as files in landing order. Each
 micro-batch reads the rows of its snapshots from the landed data (a table
 partitioned by ``feed_id`` and ``snapshot_id``; only those folders are read),
-builds their messages and overwrites exactly those snapshots'
-output partitions. Grouping is by snapshot, never by batch; a replayed batch
-rewrites the same partitions; an empty snapshot still yields its header-only
-message because it is driven by the manifest. Progress is checkpointed, so a
+builds their messages and writes them into the batch's own folder. Grouping
+is by snapshot, never by batch; a replayed batch rewrites the same folder; an
+empty snapshot still yields its header-only message because it is driven by
+the manifest. Progress is checkpointed, so a
 restarted stream resumes without loss or duplicates.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anden.plans.realtime import trip_update_feed, vehicle_feed, write_by_snapshot
+from anden.plans.realtime import trip_update_feed, vehicle_feed
 
 MANIFEST_SCHEMA = (
     "snapshot_id bigint, feed_id string, dataset string, snapshot_ts timestamp, landed_at timestamp, source_file string"
@@ -66,6 +66,15 @@ def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame, sch
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
 
 
+def write_batch(df: DataFrame, output_dir: str, epoch_id: int) -> None:
+    """Writes one micro-batch's messages into its own ``batch_id=<epoch>`` folder.
+
+    A replayed batch has the same epoch id and rewrites the same folder, so
+    replays never duplicate; each snapshot lands in exactly one batch.
+    """
+    df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={epoch_id}")
+
+
 def _start(manifest: DataFrame, handle, checkpoint_dir: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
     writer = manifest.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
@@ -96,7 +105,7 @@ def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_d
         snapshots = batch.where(F.col("dataset") == "positions").dropDuplicates(["snapshot_id"])
         positions = _snapshot_rows(spark, positions_dir, snapshots, schema)
         schedule = spark.read.parquet(schedule_path) if schedule_path else None
-        write_by_snapshot(vehicle_feed(snapshots, positions, schedule, prefix), output_dir)
+        write_batch(vehicle_feed(snapshots, positions, schedule, prefix), output_dir, epoch_id)
 
     return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
                   available_now, processing_time)
@@ -111,7 +120,7 @@ def stream_trip_updates(spark: SparkSession, manifest_dir: str, estimates_dir: s
     def handle(batch: DataFrame, epoch_id: int) -> None:
         snapshots = batch.where(F.col("dataset") == "estimates").dropDuplicates(["snapshot_id"])
         estimates = _snapshot_rows(spark, estimates_dir, snapshots, schema)
-        write_by_snapshot(trip_update_feed(snapshots, estimates, prefix), output_dir)
+        write_batch(trip_update_feed(snapshots, estimates, prefix), output_dir, epoch_id)
 
     return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
                   available_now, processing_time)
