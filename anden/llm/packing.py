@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from anden.llm.batches import map_batches, text_column, text_slices
 
 #: Encoded words that a Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 1_000_000
 _encoders: dict[str, Encoder] = {}
 
 
@@ -37,11 +37,23 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words that each follow a space and hold no line feed: encoded as lines of one text, then cut at the line feeds."""
+        found = []
+        for start in range(0, len(words), 4096):
+            lines = " " + "\n ".join(words[start : start + 4096]) + "\n"
+            ids = np.array(self.tokenizer.encode(lines, add_special_tokens=False).ids, np.uint32)
+            ends = (4 * np.flatnonzero(ids == self.line_feed)).tolist()
+            line = ids.tobytes()
+            found += [line[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+        return found
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         if len(self.words) > REMEMBERED_WORDS:
@@ -53,7 +65,10 @@ class Encoder:
         new = list({word for parts in split for word in parts[1:] if word not in known})
         apart = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
         known.update(dict.fromkeys(new))
-        known.update(zip(apart, self.encode([" " + w for w in apart])))
+        lines = [w for w in apart if "\n" in w]
+        apart = [w for w in apart if "\n" not in w]
+        known.update(zip(lines, self.encode([" " + w for w in lines])))
+        known.update(zip(apart, self.encode_words(apart)))
         firsts = self.encode([parts[0] for parts in split])
         found = []
         for text, parts, first in zip(texts, split, firsts):
