@@ -7,7 +7,8 @@ batches are drawn, so a sequence needs no padding and never crosses documents.
 
 from __future__ import annotations
 
-import os
+import json
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -20,60 +21,56 @@ from anden.llm.batches import map_batches, text_column, text_slices
 
 #: Encoded words that a Python worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
+#: How byte-level vocabularies of this kind cut texts into words before merging.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _encoders: dict[str, Encoder] = {}
 
 
+def byte_ranks(definition: str) -> dict[bytes, int]:
+    """The byte strings of a byte-level vocabulary and their ids, which are also the order of its merges.
+
+    Such vocabularies write printable bytes as themselves and the others as the characters from 256 up.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = (b for b in range(256) if b not in printable)
+    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    parsed = json.loads(definition)
+    added = {token["content"] for token in parsed.get("added_tokens", [])}
+    return {bytes(byte_of[c] for c in token): k for token, k in parsed["model"]["vocab"].items() if token not in added}
+
+
 class Encoder:
     """Byte-level BPE ids of texts, each distinct word encoded once.
 
     A single space between two other characters always starts a new word for
     the tokenizer, so such words can be encoded apart. Texts with other spacing
-    are encoded whole.
+    are encoded whole. Names of special tokens in a text are ordinary text.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self.words: dict[str, bytes] = {}
+        self.encoding = tiktoken.Encoding("byte_bpe", pat_str=WORD_PATTERN, mergeable_ranks=byte_ranks(definition), special_tokens={})
+        self.words: dict[str, bytes | None] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words that each follow a space and hold no line feed: encoded as lines of one text, then cut at the line feeds."""
-        found = []
-        for start in range(0, len(words), 4096):
-            lines = " " + "\n ".join(words[start : start + 4096]) + "\n"
-            ids = np.array(self.tokenizer.encode(lines, add_special_tokens=False).ids, np.uint32)
-            ends = (4 * np.flatnonzero(ids == self.line_feed)).tolist()
-            line = ids.tobytes()
-            found += [line[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
-        return found
+    def encode(self, text: str) -> bytes:
+        return array("I", self.encoding.encode_ordinary(text)).tobytes()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        split = [[text[:1], *text[1:].split(" ")] for text in texts]
-        for parts in split:  # the first word has no space before it
-            parts[:2] = [parts[0] + parts[1] if len(parts) > 1 else parts[0]]
-        known = self.words
-        new = list({word for parts in split for word in parts[1:] if word not in known})
-        apart = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(dict.fromkeys(new))
-        lines = [w for w in apart if "\n" in w]
-        apart = [w for w in apart if "\n" not in w]
-        known.update(zip(lines, self.encode([" " + w for w in lines])))
-        known.update(zip(apart, self.encode_words(apart)))
-        firsts = self.encode([parts[0] for parts in split])
+        split = [text[1:].split(" ") for text in texts]  # a space at the start belongs to the first word
+        near: dict[str, bytes | None] = {}
+        for word in set().union(*(parts[1:] for parts in split)):
+            if word not in self.words:
+                apart = word and not word[0].isspace() and not word[-1].isspace()
+                self.words[word] = self.encode(" " + word) if apart else None
+            near[word] = self.words[word]
         found = []
-        for text, parts, first in zip(texts, split, firsts):
-            rest = [known[w] for w in parts[1:]]
-            found.append(self.encode([text])[0] if None in rest or parts[0][-1:].isspace() else b"".join([first, *rest]))
+        for text, parts in zip(texts, split):
+            first, rest = text[:1] + parts[0], [near[w] for w in parts[1:]]
+            found.append(self.encode(text) if None in rest or first[-1:].isspace() else self.encode(first) + b"".join(rest))
         return found
 
 

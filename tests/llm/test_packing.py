@@ -1,7 +1,9 @@
 import os
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from anden.llm.packing import Encoder, pack, piece_lengths, write_buckets
 
@@ -12,10 +14,20 @@ TEXTS = [None, "", " ", "word", " two  words ", "a\nb\n\n c", "tab\t x", "it's 3
          " wide", "end ", "don't 's 't", "日本語 テキスト", "long word " * 3000]
 
 
+def by_tokenizer(texts):
+    tokenizer = Tokenizer.from_file(FILE)
+    tokenizer.encode_special_tokens = True
+    return [np.array(e.ids, np.uint32).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_words_apart_equal_whole_texts():
-    encoder = Encoder(open(FILE).read())
-    texts = [t or "" for t in TEXTS]
-    assert encoder.ids(texts) == encoder.encode(texts) == encoder.ids(texts)
+    encoder, texts = Encoder(open(FILE).read()), [t or "" for t in TEXTS]
+    assert encoder.ids(texts) == by_tokenizer(texts) == encoder.ids(texts)
+
+
+def test_ids_equal_the_tokenizer_on_documents(data_root):
+    texts = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet"), columns=["text"])["text"].to_pylist()
+    assert Encoder(open(FILE).read()).ids(texts) == by_tokenizer(texts)
 
 
 def test_pieces_rebuild_every_document(spark, tmp_path):
@@ -24,11 +36,10 @@ def test_pieces_rebuild_every_document(spark, tmp_path):
     rows = pieces.collect()
     assert len({r.sequence_id for r in rows}) == len(rows) and {r.offset for r in rows} == {0}
     assert all(r.length & (r.length - 1) == 0 and len(r.ids) == 4 * r.length and r.length <= 64 for r in rows)
-    encoder = Encoder(open(FILE).read())
     for k, text in enumerate(TEXTS):
         own = sorted((r for r in rows if r.doc_id == k), key=lambda r: (r.start, r.sequence_id))
         if k != 3:
-            assert b"".join(r.ids for r in own) == encoder.encode([text or ""])[0] + np.array([0], np.uint32).tobytes()
+            assert b"".join(r.ids for r in own) == by_tokenizer([text or ""])[0] + np.array([0], np.uint32).tobytes()
             assert {r.doc_tokens for r in own} == {sum(r.length for r in own)}
     write_buckets(pieces, str(tmp_path / "buckets"))
     assert spark.read.parquet(str(tmp_path / "buckets")).count() == len(rows)
