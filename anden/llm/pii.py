@@ -76,21 +76,22 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
     words = near.select("doc_id", "value", _words(F.col("around")).alias("w")).select(
         "doc_id", "value", F.explode(F.transform(F.sequence(F.lit(1), F.size("w")), lambda k: F.struct(
             F.get("w", k - 1).alias("word"), F.xxhash64(F.get("w", k - 2), F.get("w", k)).alias("beside")))).alias("x"))
-    together = (words.where(F.length("x.word") > 2).groupBy("value", F.col("x.word").alias("word"))
-                .agg(F.count_distinct("x.beside").alias("ways"), F.count_distinct("doc_id").alias("both")).where(F.col("ways") >= support))
-    together = written(together, "words_near_values")
+    words = words.where(F.length("x.word") > 2).select("doc_id", "value", F.col("x.word").alias("word"), "x.beside")
     mentions = found.select("doc_id", F.explode(F.array_distinct(F.transform("values", lambda v: F.lower(v["match"])))).alias("value"))
     mentions = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
+    bits = -F.log(F.col("mentions") / F.lit(float(max(docs.count(), 1))))
+    told = lambda documents: (bits > 0) & ((F.log(F.col("both") / F.col(documents)) + bits) / bits >= threshold)
 
-    sought = together.select("word").distinct()
-    held = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(sought, "word")
+    # A word is in at least the documents where it stands near any value: most common words fail on that already.
+    near_any = words.groupBy("word").agg(F.count_distinct("doc_id").alias("near"))
+    together = (words.groupBy("value", "word").agg(F.count_distinct("beside").alias("ways"), F.count_distinct("doc_id").alias("both"))
+                .where(F.col("ways") >= support).join(mentions, "value").join(near_any, "word").where(told("near")))
+    together = written(together, "words_near_values")
+    held = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(together.select("word").distinct(), "word")
     held = written(held, "documents_with_words")
     spread = held.groupBy("word").agg(F.count("*").alias("documents"))
-    total = docs.count()
-    bits = -F.log(F.col("mentions") / F.lit(float(max(total, 1))))
-    told = together.join(spread, "word").join(mentions, "value").where((bits > 0) & (
-        (F.log(F.col("both") / F.col("documents")) + bits) / bits >= threshold)).select("word").distinct()
-    return held.join(told, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
+    disclosing = together.join(spread, "word").where(told("documents")).select("word").distinct()
+    return held.join(disclosing, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
 
 
 def personal_data(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
