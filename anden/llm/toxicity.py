@@ -85,24 +85,22 @@ def fit_words(presence: np.ndarray, labels: np.ndarray, groups: list[list[int]],
     """
     if not len(labels):
         return 0.0, np.zeros(presence.shape[1])
-    rows = np.column_stack([np.ones(len(labels)), presence]).astype(np.float32)
+    presence = presence.astype(np.float32, copy=False)
     named, versions = swapped(presence, groups)
-    change = (presence[named] - versions).astype(np.float32)
-    change = np.column_stack([np.zeros(len(named), np.float32), change])
+    change = presence[named] - versions
     positive = labels == 1
     share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
-    smooth = 0.25 * float((rows**2 * share[:, None]).sum(axis=1).sum()) + shrink
-    smooth += 2 * fairness * float((change**2).sum(axis=1).max(initial=0))
-    weights = ahead = np.zeros(rows.shape[1], np.float32)
+    smooth = 0.25 * float(share @ (1 + presence.sum(axis=1))) + shrink + 2 * fairness * float((change**2).sum(axis=1).max(initial=0))
+    weights = ahead = np.zeros(presence.shape[1] + 1, np.float32)  # the bias is last
     for step in range(steps):
-        slope = rows.T @ (share * (1 / (1 + np.exp(-(rows @ ahead))) - labels.astype(np.float32)))
-        slope[1:] += shrink * ahead[1:]
+        off = share * (1 / (1 + np.exp(-(presence @ ahead[:-1] + ahead[-1]))) - labels.astype(np.float32))
+        slope = np.append(off @ presence + shrink * ahead[:-1], off.sum())
         if len(named):
-            slope += 2 * fairness * (change.T @ (change @ ahead)) / len(named)
+            slope[:-1] += 2 * fairness * ((change @ ahead[:-1]) @ change) / len(named)
         following = ahead - slope / smooth
         ahead = following + step / (step + 3) * (following - weights)
         weights = following
-    return float(weights[0]), weights[1:].astype(float)
+    return float(weights[-1]), weights[:-1].astype(float)
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = 20_000, vocabulary: int = 2000, fairness: float = 5.0,
