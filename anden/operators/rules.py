@@ -3,14 +3,12 @@
 Rules come in one table with a ``rule_kind`` (``drop``, ``drop_like``,
 ``truncate``, ``skip``, ``renumber``, ``headsign``) and act only within their
 feed. Exact-id rules are equi-joins on ``(feed_id, trip_id)``. LIKE rules have
-no equi key, so they are matched against the distinct trip ids with a
-broadcast of the rule patterns, in chunks of bounded size.
+no full key, so they are matched against the distinct trip ids that share
+their first character.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,34 +17,26 @@ from anden.functions.text import like_ascii_ci
 TRIP_KEY = ["feed_id", "trip_id"]
 PARAMETER_COLUMNS = ["last_sequence", "from_sequence", "to_sequence", "old_sequence", "new_sequence", "headsign"]
 
-# Most LIKE patterns broadcast to executors in one join; more are matched in several passes.
-MAX_BROADCAST_PATTERNS = 20_000
-
 
 def rules_of_kind(rules: DataFrame, *kinds: str) -> DataFrame:
     return rules.where(F.col("rule_kind").isin(*kinds))
 
 
-def like_matches(trip_keys: DataFrame, patterns: DataFrame, max_broadcast: int = MAX_BROADCAST_PATTERNS) -> DataFrame:
+def like_matches(trip_keys: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(feed_id, trip_id, trip_ref)`` for every trip id matching a pattern of its feed.
 
-    ``patterns`` has ``feed_id`` and ``trip_ref``. The pattern set is counted first;
-    each pass broadcasts at most ``max_broadcast`` patterns, so the broadcast size
-    is bounded whatever the number of rules.
+    ``patterns`` has ``feed_id`` and ``trip_ref``. A pattern meets only trip ids
+    with its first character; the few that start with a wildcard meet all of their feed.
     """
-    pats = patterns.select("feed_id", F.col("trip_ref").alias("_pattern")).where(F.col("_pattern").isNotNull()).distinct()
-    n = pats.count()
-    trips = trip_keys.select(*TRIP_KEY).distinct()
-    if n == 0:
-        return trips.select(*TRIP_KEY, F.lit(None).cast("string").alias("trip_ref")).limit(0)
-    passes = max(1, -(-n // max_broadcast))
-    pats = pats.withColumn("_pass", F.pmod(F.xxhash64("feed_id", "_pattern"), F.lit(passes)))
-    matched = []
-    for i in range(passes):
-        chunk = F.broadcast(pats.where(F.col("_pass") == i))
-        joined = trips.join(chunk, "feed_id").where(like_ascii_ci(F.col("trip_id"), F.col("_pattern")))
-        matched.append(joined.select(*TRIP_KEY, F.col("_pattern").alias("trip_ref")))
-    return reduce(DataFrame.unionByName, matched)
+    pats = patterns.select("feed_id", F.col("trip_ref").alias("_pattern")).where("_pattern is not null").distinct()
+    pats = pats.withColumn("_first", F.lower(F.substring("_pattern", 1, 1)))
+    trips = trip_keys.select(*TRIP_KEY).distinct().withColumn("_first", F.lower(F.substring("trip_id", 1, 1)))
+    open_start = F.col("_first").isin("%", "_", "\\", "")
+    fits = like_ascii_ci(F.col("trip_id"), F.col("_pattern"))
+    led = trips.join(pats.where(~open_start), ["feed_id", "_first"]).where(fits)
+    loose = trips.drop("_first").join(pats.where(open_start), "feed_id").where(fits)
+    columns = [*TRIP_KEY, F.col("_pattern").alias("trip_ref")]
+    return led.select(*columns).unionByName(loose.select(*columns))
 
 
 def dropped_trip_keys(trip_keys: DataFrame, rules: DataFrame) -> DataFrame:

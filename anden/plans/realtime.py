@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from anden.functions.instants import utc_date
 from anden.operators import fleet as fl
 from anden.operators import realtime as rt
 from anden.sinks import gtfs_realtime as pb
-from anden.tables import read_table
+from anden.session import work_dir
+from anden.tables import read_partitioned, read_table
 
 
 def matched_positions(positions_raw: DataFrame, schedule: DataFrame | None) -> DataFrame:
@@ -33,18 +38,52 @@ def trip_update_feed(snapshots: DataFrame, estimates_raw: DataFrame, prefix: str
     return pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
 
 
-def write_by_day(df: DataFrame, path: str, ts_col="snapshot_ts") -> None:
-    """Writes rows partitioned by feed and UTC day of ``ts_col``, replacing only the days present.
+OUTPUT_COLUMNS = ("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
+
+
+def _read_output(spark: SparkSession, out: str, table: str, *parts: str) -> DataFrame:
+    columns = spark.read.parquet(f"{out}/columns/{table}").schema
+    return read_partitioned(spark, f"{out}/{table}", *parts, schema=StructType([*columns, StructField("run_id", StringType())]))
+
+
+class RunOutput:
+    """The tables that one run of a publishing job writes, in folders of its own under ``out_dir``.
 
-    A rerun replaces the days it recomputes (every snapshot of a day is
-    recomputed together), and the folder count grows with days, not snapshots.
+    No run touches what another wrote. A table of the run's snapshots is
+    written last; it tells readers which run holds the newest version of each.
     """
-    (
-        df.withColumn("snapshot_date", utc_date(ts_col))
-        .repartition("feed_id", "snapshot_date")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_id", "snapshot_date").parquet(path)
-    )
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        self.spark, self.out = spark, out_dir.rstrip("/")
+        self.run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, df: DataFrame, table: str, ts_col="snapshot_ts") -> None:
+        """Rows by feed and UTC day of ``ts_col``; a large feed-day is split over several tasks.
+
+        A write without rows leaves no file in such folders, so the columns are kept beside them.
+        """
+        rows = df.withColumn("snapshot_date", utc_date(ts_col))
+        rows.limit(0).write.mode("append").parquet(f"{self.out}/columns/{table}")
+        (rows.hint("rebalance", "feed_id", "snapshot_date").write.mode("errorifexists")
+         .partitionBy("feed_id", "snapshot_date").parquet(f"{self.out}/{table}/run_id={self.run_id}"))
+
+    def read(self, table: str) -> DataFrame:
+        return _read_output(self.spark, self.out, table, f"run_id={self.run_id}")
+
+    def finish(self, snapshots: DataFrame) -> None:
+        keys = snapshots.select("feed_id", "snapshot_id").distinct()
+        keys.write.mode("errorifexists").parquet(f"{self.out}/snapshots/run_id={self.run_id}")
+
+
+def read_published(spark: SparkSession, out_dir: str, table: str = "payloads") -> DataFrame:
+    """The newest version of every published snapshot's rows in ``payloads``, ``matched_positions`` or ``quarantine``.
+
+    The newest run of each snapshot is found on keys alone, before any payload is read.
+    """
+    runs = read_partitioned(spark, f"{out_dir.rstrip('/')}/snapshots")
+    newest = runs.groupBy("feed_id", "snapshot_id").agg(F.max("run_id").alias("run_id"))
+    rows = _read_output(spark, out_dir.rstrip("/"), table)
+    return rows.join(newest, ["feed_id", "snapshot_id", "run_id"], "left_semi").select(rows.columns)
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -135,40 +174,34 @@ def render_feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_vehicle_positions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The vehicle-positions feed job.
 
-    Writes the quarantined rows, the matched positions table and one payload
-    per positions snapshot, each by feed and snapshot day so a rerun replaces
-    the earlier payloads of the snapshots it recomputes, under ``out_dir``;
-    returns the payloads read back.
+    Writes the quarantined rows, the matched positions and one payload per
+    positions snapshot under ``out_dir``, as a new version of these snapshots
+    that leaves all others in place, and returns the run's payloads as written.
     """
-    from anden.session import work_dir
-
-    out = (out_dir or work_dir(spark, "vehicle_positions_feed")).rstrip("/")
+    run = RunOutput(spark, out_dir or work_dir(spark, "vehicle_positions_feed"))
     snapshots, positions, schedule = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "duty_schedule"))
+    snapshots = snapshots.where(F.col("dataset") == "positions")
     typed = fl.typed_positions(positions)
-    write_by_day(fl.quarantined_positions(typed, carry=("snapshot_ts",)), f"{out}/quarantine")
+    run.write(fl.quarantined_positions(typed, carry=("snapshot_ts",)), "quarantine")
     latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
-    matched_rows = fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule), carry=("snapshot_ts",))
-    write_by_day(matched_rows, f"{out}/matched_positions")
-    matched = spark.read.parquet(f"{out}/matched_positions")
-    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "positions"), rt.vehicle_position_entities(matched),
-                              None, keep_header_timestamp=True)
-    write_by_day(payloads, f"{out}/payloads", F.timestamp_seconds("header_timestamp"))
-    return spark.read.parquet(f"{out}/payloads").select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
+    run.write(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule), carry=("snapshot_ts",)), "matched_positions")
+    payloads = pb.encode_feed(snapshots, rt.vehicle_position_entities(run.read("matched_positions")), None, keep_header_timestamp=True)
+    run.write(payloads, "payloads", F.timestamp_seconds("header_timestamp"))
+    run.finish(snapshots)
+    return run.read("payloads").select(*OUTPUT_COLUMNS)
 
 
 def publish_trip_updates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The trip-updates feed job: quarantine, then one payload per estimates snapshot, by feed and day."""
-    from anden.session import work_dir
-
-    out = (out_dir or work_dir(spark, "trip_updates_feed")).rstrip("/")
+    """The trip-updates feed job: quarantine, then one payload per estimates snapshot, as a new version of these snapshots."""
+    run = RunOutput(spark, out_dir or work_dir(spark, "trip_updates_feed"))
     snapshots, estimates = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "arrival_estimates"))
+    snapshots = snapshots.where(F.col("dataset") == "estimates")
     typed = fl.typed_estimates(estimates)
-    write_by_day(fl.quarantined_estimates(typed, carry=("snapshot_ts",)), f"{out}/quarantine")
-    entities = rt.trip_update_entities(fl.valid_estimates(typed))
-    payloads = pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities,
-                              keep_header_timestamp=True)
-    write_by_day(payloads, f"{out}/payloads", F.timestamp_seconds("header_timestamp"))
-    return spark.read.parquet(f"{out}/payloads").select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
+    run.write(fl.quarantined_estimates(typed, carry=("snapshot_ts",)), "quarantine")
+    payloads = pb.encode_feed(snapshots, None, rt.trip_update_entities(fl.valid_estimates(typed)), keep_header_timestamp=True)
+    run.write(payloads, "payloads", F.timestamp_seconds("header_timestamp"))
+    run.finish(snapshots)
+    return run.read("payloads").select(*OUTPUT_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from anden.session import ship_package
+from anden.session import qualified, ship_package
+from anden.tables import partition_value
 
 # Published column order of each file (feed_id is never written).
 FILE_COLUMNS = {
@@ -90,7 +91,7 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Written lines read back as ``(feed_id, file_name, line)``."""
-    return spark.read.option("basePath", path).text(path).select("feed_id", "file_name", F.col("value").alias("line"))
+    return spark.read.option("basePath", path).schema("value string, feed_id string, file_name string").text(path).select("feed_id", "file_name", F.col("value").alias("line"))
 
 
 def record_counts(spark: SparkSession, path: str) -> DataFrame:
@@ -100,7 +101,7 @@ def record_counts(spark: SparkSession, path: str) -> DataFrame:
     one record, not two lines.
     """
     records = spark.read.options(header="false", multiLine="true", quote='"', escape='"').option("basePath", path) \
-        .schema("c0 string").csv(path)
+        .schema("c0 string, feed_id string, file_name string").csv(path)
     return records.groupBy("feed_id", "file_name").agg((F.count(F.lit(1)) - 1).alias("n_records"))
 
 
@@ -145,7 +146,7 @@ def _zip_feeds(text_root: str, zip_root: str):
         for batch in batches:
             out = []
             for feed in batch["feed_id"]:
-                feed_dir = posixpath.join(text_base, "feed_id=" + urllib.parse.quote(feed, safe=""))
+                feed_dir = posixpath.join(text_base, "feed_id=" + partition_value(feed))
                 members = []
                 target = posixpath.join(zip_base, f"{feed}.zip")
                 with filesystem.open_output_stream(target) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -161,6 +162,8 @@ def _zip_feeds(text_root: str, zip_root: str):
                         with zf.open(member, "w") as dst:
                             _copy_without_final_newline(filesystem, parts, dst)
                         members.append(member)
+                if not members:
+                    raise FileNotFoundError(f"no files of feed {feed} under {text_root}")
                 out.append({"feed_id": feed, "path": target, "members": sorted(members)})
             yield pd.DataFrame(out, columns=["feed_id", "path", "members"])
 
@@ -181,9 +184,11 @@ def package_feeds(spark: SparkSession, text_root: str, zip_root: str) -> DataFra
     """
     from pyarrow import fs as pafs
 
+    text_root, zip_root = qualified(spark, text_root), qualified(spark, zip_root)
     filesystem, base = _filesystem(zip_root)
     if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{zip_root} already exists")
     ship_package(spark)
-    feeds = read_lines(spark, text_root).select("feed_id").distinct().repartition("feed_id")
+    feeds = read_lines(spark, text_root).select("feed_id").distinct()
+    feeds = feeds.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "feed_id")  # a task per feed, not merged
     return feeds.mapInPandas(_zip_feeds(text_root, zip_root), ZIP_RESULT)

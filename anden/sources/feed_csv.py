@@ -8,9 +8,10 @@ read as null; text keeps case, accents, leading zeros and surrounding spaces.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from anden.tables import path_part
+
 
 def _schema(spec: str) -> StructType:
     types = {"string": StringType(), "int": IntegerType(), "double": DoubleType(), "long": LongType()}
@@ -49,12 +50,6 @@ CSV_OPTIONS = {
 }
 
 
-def feed_from_path(path_col=None, pattern: str = r"([^/]+)/[^/]+$") -> F.Column:
-    """The feed id: by default the name of the folder holding the file."""
-    path = path_col if path_col is not None else F.col("_metadata.file_path")
-    return F.regexp_extract(path, pattern, 1)
-
-
 def feed_table_paths(root: str, table: str) -> str:
     """The files of one table in the default layout ``<root>/<feed_id>/<table>.txt``."""
     return f"{root.rstrip('/')}/*/{table}.txt"
@@ -68,7 +63,7 @@ def read_feed_table(spark: SparkSession, paths, table: str, feed_pattern: str =
     """One table of every feed in ``paths``, with ``feed_id`` (captured by ``feed_pattern``) first."""
     schema = schema or FEED_TABLE_SCHEMAS[table]
     df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(paths)
-    return df.select(feed_from_path(pattern=feed_pattern).alias("feed_id"), *schema.fieldNames())
+    return df.select(path_part(feed_pattern).alias("feed_id"), *schema.fieldNames())
 
 
 def read_feed_tables(spark: SparkSession, root: str, tables=None) -> dict[str, DataFrame]:
@@ -84,4 +79,4 @@ def read_route_relations(spark: SparkSession, paths, feed_pattern: str = r"([^/]
     """Headerless ``shape_id, route_name, relation_id`` files; a non-integer relation reads as null."""
     options = {**CSV_OPTIONS, "header": "false"}
     df = spark.read.options(**options).schema(ROUTE_RELATION_SCHEMA).csv(paths)
-    return df.select(feed_from_path(pattern=feed_pattern).alias("feed_id"), "shape_id", "route_name", "relation_id")
+    return df.select(path_part(feed_pattern).alias("feed_id"), "shape_id", "route_name", "relation_id")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from anden.tables import path_part
+
 _TAGS = "tag array<struct<_k:string,_v:string>>"
 _SCHEMAS = {
     "node": f"_id long, _version int, _lat double, _lon double, {_TAGS}",
@@ -31,7 +33,7 @@ def _read(spark: SparkSession, paths, element_type: str) -> DataFrame:
 
 def read_osm_xml(spark: SparkSession, paths, extract_pattern: str = DEFAULT_EXTRACT_PATTERN) -> DataFrame:
     """One row per element of every extract, with ``extract_name`` from the file path."""
-    name = F.regexp_extract(F.col("_metadata.file_path"), extract_pattern, 1)
+    name = path_part(extract_pattern)
     tags = F.coalesce(
         F.transform("tag", lambda t: F.struct(t["_k"].alias("key"), t["_v"].alias("value"))),
         F.array().cast("array<struct<key:string,value:string>>"),

@@ -17,21 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from anden.plans.realtime import trip_update_feed, vehicle_feed
+from anden.plans.realtime import OUTPUT_COLUMNS, trip_update_feed, vehicle_feed
+from anden.session import qualified
+from anden.tables import partition_value, read_partitioned
 
 MANIFEST_SCHEMA = (
     "snapshot_id bigint, feed_id string, dataset string, snapshot_ts timestamp, landed_at timestamp, source_file string"
 )
 
 
-_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
-
-
-def _partition_value(value) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in str(value))
-
-
 def _existing(paths: list[str]) -> list[str]:
     import urllib.parse
 
@@ -58,9 +52,9 @@ def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame, sch
     nor scans the rest of the landed history. Snapshots without rows have no
     folder and contribute nothing.
     """
-    root = data_dir.rstrip("/")
+    root = qualified(spark, data_dir.rstrip("/"))
     pairs = snapshots.select("feed_id", "snapshot_id").distinct().collect()
-    folders = _existing([f"{root}/feed_id={_partition_value(r.feed_id)}/snapshot_id={r.snapshot_id}" for r in pairs])
+    folders = _existing([f"{root}/feed_id={partition_value(r.feed_id)}/snapshot_id={r.snapshot_id}" for r in pairs])
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", root).parquet(*folders)
@@ -70,7 +64,7 @@ def write_batch(df: DataFrame, output_dir: str, epoch_id: int) -> None:
     """Writes one micro-batch's messages into its own ``batch_id=<epoch>`` folder.
 
     A replayed batch has the same epoch id and rewrites the same folder, so
-    replays never duplicate; each snapshot lands in exactly one batch.
+    replays never duplicate; readers take a snapshot's newest batch.
     """
     df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={epoch_id}")
 
@@ -127,4 +121,7 @@ def stream_trip_updates(spark: SparkSession, manifest_dir: str, estimates_dir: s
 
 
 def read_stream_output(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
+    """The newest message of every snapshot; one that landed again replaces its earlier message."""
+    rows = read_partitioned(spark, output_dir.rstrip("/")).withColumn("batch_id", F.col("batch_id").cast("long"))
+    newest = rows.groupBy("feed_id", "snapshot_id", "dataset").agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(newest, ["feed_id", "snapshot_id", "dataset", "batch_id"], "left_semi").select(*OUTPUT_COLUMNS)

@@ -123,12 +123,11 @@ def test_rules_trip_level(spark):
     assert rl.drop_trip_stop_times(rows, rules).where("feed_id = 'g'").count() == 1
 
 
-def test_like_matching_in_several_passes(spark):
-    trips = h.trips(spark, [("f", f"L{i}-X", None) for i in range(30)])
-    pats = h.rules(spark, [(i, "f", "drop_like", f"l{i}%", None, None, None, None, None, None) for i in range(30)])
-    one = rl.like_matches(trips, pats).collect()
-    many = rl.like_matches(trips, pats, max_broadcast=7).collect()
-    assert sorted(one) == sorted(many) and len(one) == 30 + 20  # l1% also matches L10-X to L19-X, l2% L20-X to L29-X
+def test_like_patterns_with_and_without_a_literal_start(spark):
+    trips = h.trips(spark, [("f", "L1-A", None), ("f", "l2-B", None), ("f", "N1-A", None), ("g", "L1-A", None)])
+    pats = h.rules(spark, [(i, "f", "drop_like", p, None, None, None, None, None, None) for i, p in enumerate(["l1%", "%-a", "_2%", "x%", ""])])
+    assert sorted(tuple(r) for r in rl.like_matches(trips, pats).collect()) == [
+        ("f", "L1-A", "%-a"), ("f", "L1-A", "l1%"), ("f", "N1-A", "%-a"), ("f", "l2-B", "_2%")]
 
 
 def test_reference_timetable_keeps_multi_seed_trips(spark):
