@@ -9,14 +9,15 @@ above a deliberately low estimate hold documents together in candidate groups,
 and inside a group links are confirmed on the full sets.
 
 Work stays bounded for large groups: equal sets are one representative, band
-keys and groups that many documents share are split into pairs of blocks, and
-tasks return links that connect documents instead of all pairs.
+keys and groups that many documents share are split into blocks, only documents
+that their own block leaves unconnected meet the other blocks, and tasks return
+links that connect documents instead of all pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ HASHES, BAND_ROWS, BITS = 128, 4, 4
 ESTIMATE_SLACK = 0.2
 #: Most rows of one band key, and most shingles of one candidate group, that a block holds.
 BLOCK_ROWS, BLOCK_SHINGLES = 4096, 8_000_000
+#: Rows, on average, that all blocks of a group share.
+GUIDES = 16
 
 IS_WORD = np.ones(256, bool)
 IS_WORD[[32, *range(9, 14)]] = False
@@ -193,12 +196,37 @@ def _confirm(width: int, similarity: float):
     return run
 
 
-def _in_blocks(df: DataFrame, group: str, blocks: F.Column) -> DataFrame:
-    """Rows dealt to ``key``: the group itself, or for a group of several blocks every pair of blocks that holds the row's."""
-    own = F.pmod(F.xxhash64("rid"), F.col("_blocks"))
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1),
-                        lambda other: F.xxhash64(F.col(group), F.least(other, own), F.greatest(other, own)))
-    return df.withColumn("_blocks", blocks.cast("long")).withColumn("key", F.explode(cells)).drop("_blocks")
+def _components_within(rows: DataFrame, capacity: int, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components (``node``, ``component``) of the links that ``compare`` finds between rows of one group.
+
+    ``rows`` has ``group``, ``rid`` and ``size``; ``compare`` gets ``key`` and ``rid`` and
+    links rows of equal keys. Groups above ``capacity`` are cut into blocks that
+    share a few guides, which already connects most of a group of near copies.
+    Only rows outside a group's largest component then meet all its blocks, as
+    no comparison inside that component can change the result.
+    """
+    totals = rows.groupBy("group").agg(F.ceil(F.sum("size") / capacity).alias("blocks"), F.count("*").alias("members")).where("members > 1")
+    rows = written(rows.join(totals, "group"), "groups")
+    block = F.pmod(F.xxhash64("rid"), F.col("blocks"))
+    numbers = lambda count: F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
+    guides = F.pmod(F.xxhash64("rid", F.lit("guide")), F.col("members")) < GUIDES
+    first = rows.select("rid", "group", F.explode(F.when(guides, numbers("blocks")).otherwise(F.array(block))).alias("block"))
+    found = connected_components(compare(first.select(F.xxhash64("group", "block").alias("key"), "rid")))
+    large = rows.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    large = written(large.join(found.withColumnRenamed("node", "rid"), "rid", "left").withColumn("component", F.coalesce("component", "rid")), "large_groups")
+    largest = (large.groupBy("group", "component").agg(F.count("*").alias("n"))
+               .groupBy("group").agg(F.max_by("component", F.struct("n", "component")).alias("largest")))
+    large = large.join(largest, "group").withColumn("apart", F.col("component") != F.col("largest"))
+    parts = large.where("apart").groupBy("group").agg(F.ceil(F.sum("size") / capacity).alias("parts"))
+    part = F.pmod(F.xxhash64("rid", F.lit("part")), F.col("parts"))
+    cell = lambda i, j: F.xxhash64("group", i, j)
+    met = F.transform(numbers("parts"), lambda i: cell(i, block))
+    cells = F.when(F.col("apart"), F.array_union(met, F.transform(numbers("blocks"), lambda j: cell(part, j)))).otherwise(met)
+    more = compare(large.join(parts, "group").select(F.explode(cells).alias("key"), "rid"))
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 80,
@@ -220,21 +248,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 80,
     kept_sets = written(alone.join(representatives.select("rid").distinct(), F.col("doc_id") == F.col("rid"), "left_semi")
                         .dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("rid"), "n_shingles", "signature", "bands"), "sets")
 
-    keys = kept_sets.select("rid", F.explode("bands").alias("band"))
-    shared = keys.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    compared = keys.join(shared, "band").join(kept_sets.select("rid", "signature"), "rid")
-    compared = _in_blocks(compared, "band", F.ceil(F.col("members") / block_rows)).select("key", "rid", "signature", F.lit(1).alias("one"))
-    together = map_batches(compared.repartition("key").sortWithinPartitions("key"),
-                           _hold_together(similarity / 100 - ESTIMATE_SLACK), "a long, b long")
-    groups = connected_components(together)
-
-    sized = groups.join(kept_sets.select(F.col("rid").alias("node"), "n_shingles"), "node")
-    totals = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).alias("blocks"))
-    candidates = _in_blocks(sized.join(totals, "component").withColumnRenamed("node", "rid"), "component", F.col("blocks"))
-    candidates = candidates.join(docs.withColumnRenamed("doc_id", "rid"), "rid")
-    confirmed = map_batches(candidates.select("key", "rid", "n_shingles", "text").repartition("key").sortWithinPartitions("key", "rid"),
-                            _confirm(width, similarity), "a long, b long")
-    found = connected_components(confirmed)
+    def hold_together(keyed: DataFrame) -> DataFrame:
+        compared = keyed.join(kept_sets.select("rid", "signature"), "rid").select("key", "rid", "signature", F.lit(1).alias("one"))
+        return map_batches(compared.repartition("key").sortWithinPartitions("key"), _hold_together(similarity / 100 - ESTIMATE_SLACK), "a long, b long")
+
+    def confirm(keyed: DataFrame) -> DataFrame:
+        compared = keyed.join(kept_sets.select("rid", "n_shingles"), "rid").join(docs.withColumnRenamed("doc_id", "rid"), "rid")
+        return map_batches(compared.select("key", "rid", "n_shingles", "text").repartition("key").sortWithinPartitions("key", "rid"),
+                           _confirm(width, similarity), "a long, b long")
+
+    keys = kept_sets.select("rid", F.explode("bands").alias("group"))
+    groups = _components_within(keys.withColumn("size", F.lit(1)), block_rows, hold_together)
+    sized = groups.join(kept_sets.select(F.col("rid").alias("node"), F.col("n_shingles").alias("size")), "node")
+    found = _components_within(sized.select(F.col("component").alias("group"), F.col("node").alias("rid"), "size"), block_shingles, confirm)
 
     return (signed.select("doc_id", "n_shingles", "set_id").join(representatives, "set_id", "left")
             .join(found.withColumnRenamed("node", "rid"), "rid", "left")
