@@ -38,6 +38,8 @@ def trip_update_feed(snapshots: DataFrame, estimates_raw: DataFrame, prefix: str
     return pb.encode_feed(snapshots.where(F.col("dataset") == "estimates"), None, entities)
 
 
+MATCHED_COLUMNS = ("feed_id", "snapshot_id", "vehicle_id", "sample_index", "vehicle_label", "line", "duty_id", "lat", "lon",
+                   "speed_kmh", "observed_at", "trip_id", "event_s")
 OUTPUT_COLUMNS = ("feed_id", "snapshot_id", "dataset", "n_entities", "payload")
 
 
@@ -121,16 +123,42 @@ def match_positions_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.match_positions_asof(ingest_vehicle_positions(spark, tables_dir), schedule_weekday(spark, tables_dir))
 
 
-def match_vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched positions without writing them, for jobs that go on from there."""
     return matched_positions(_t(spark, tables_dir, "vehicle_positions"), _t(spark, tables_dir, "duty_schedule"))
 
 
+def land_matched_positions(run: RunOutput, positions_raw: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Writes the quarantined rows and every newest sample with its matched trip; returns the latter as written."""
+    typed = fl.typed_positions(positions_raw)
+    run.write(fl.quarantined_positions(typed, carry=("snapshot_ts",)), "quarantine")
+    latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
+    run.write(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule), carry=("snapshot_ts",)), "matched_positions")
+    return run.read("matched_positions")
+
+
+def match_vehicle_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The fleet job: see :func:`match_fleet`."""
+    return match_fleet(spark, _t(spark, tables_dir, "vehicle_positions"), _t(spark, tables_dir, "duty_schedule"), out_dir)
+
+
+def match_fleet(spark: SparkSession, positions_raw: DataFrame, schedule: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Writes rejected rows and matched positions as a new version of their snapshots; returns the matches as written.
+
+    ``read_published`` reads the newest version of every snapshot, so reruns are harmless.
+    """
+    run = RunOutput(spark, out_dir or work_dir(spark, "matched_fleet"))
+    matched = land_matched_positions(run, positions_raw, schedule)
+    run.finish(positions_raw)
+    return matched.select(*MATCHED_COLUMNS)
+
+
 def snapshot_landing_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rt.snapshot_landing_delay(_t(spark, tables_dir, "fleet_snapshots"))
 
 
 def trip_match_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fl.trip_match_coverage(match_vehicle_trips(spark, tables_dir))
+    return fl.trip_match_coverage(vehicle_trips(spark, tables_dir))
 
 
 def resolve_route_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,7 +170,7 @@ def estimate_service_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_position_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rt.vehicle_position_entities(match_vehicle_trips(spark, tables_dir))
+    return rt.vehicle_position_entities(vehicle_trips(spark, tables_dir))
 
 
 def vehicle_position_entities_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,11 +209,8 @@ def publish_vehicle_positions(spark: SparkSession, tables_dir: str, out_dir: str
     run = RunOutput(spark, out_dir or work_dir(spark, "vehicle_positions_feed"))
     snapshots, positions, schedule = (_t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "duty_schedule"))
     snapshots = snapshots.where(F.col("dataset") == "positions")
-    typed = fl.typed_positions(positions)
-    run.write(fl.quarantined_positions(typed, carry=("snapshot_ts",)), "quarantine")
-    latest = fl.latest_vehicle_samples(fl.valid_positions(typed, distinct=False))
-    run.write(fl.match_vehicle_trips(latest, fl.schedule_weekday(schedule), carry=("snapshot_ts",)), "matched_positions")
-    payloads = pb.encode_feed(snapshots, rt.vehicle_position_entities(run.read("matched_positions")), None, keep_header_timestamp=True)
+    matched = land_matched_positions(run, positions, schedule)
+    payloads = pb.encode_feed(snapshots, rt.vehicle_position_entities(matched), None, keep_header_timestamp=True)
     run.write(payloads, "payloads", F.timestamp_seconds("header_timestamp"))
     run.finish(snapshots)
     return run.read("payloads").select(*OUTPUT_COLUMNS)

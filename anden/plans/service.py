@@ -11,7 +11,8 @@ from anden.tables import read_table
 
 def service_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each route serves each stop in every hour of the published timetable."""
-    return service.service_frequency(timetable.build_timetable(spark, tables_dir), timetable.publish_trips(spark, tables_dir))
+    stop_times = timetable.timetable(*(read_table(spark, tables_dir, n) for n in ("first_stop_times", "patterns", "timetable_rules")))
+    return service.service_frequency(stop_times, timetable.publish_trips(spark, tables_dir))
 
 
 def vehicle_days(spark: SparkSession, tables_dir: str) -> DataFrame:

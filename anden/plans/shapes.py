@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from anden.operators import osm
 from anden.operators import shapes as sh
-from anden.tables import read_table
+from anden.session import work_dir
+from anden.tables import read_partitioned, read_table
 
 # Feeds whose every shape also gets a return shape (tram lines run both ways on one relation).
 RETURN_SHAPE_FEEDS = ("ria_tram",)
@@ -108,8 +109,11 @@ def reverse_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sh.reverse_shapes(assign_shape_ids(spark, tables_dir), return_shape_ids(route_relations))
 
 
-def build_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return shapes(*_inputs(spark, tables_dir))
+def build_shapes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The shape job: writes shapes and the orientation report, and returns the shapes as written."""
+    schema = shapes(*_inputs(spark, tables_dir)).schema
+    paths = write_shapes(spark, tables_dir, out_dir or work_dir(spark, "shapes"))
+    return read_partitioned(spark, paths["shapes"], schema=schema).select(schema.names)
 
 
 def build_shapes_reference(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anden.operators import rules as rl
 from anden.operators import timetable as tt
-from anden.tables import read_table
+from anden.session import work_dir
+from anden.tables import read_partitioned, read_table
 
 PUBLISHED_TRIPS_COLUMNS = [
     "feed_id", "route_id", "service_id", "trip_id", "trip_headsign", "direction_id",
@@ -135,9 +136,12 @@ def publish_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_trips(trips, rules)
 
 
-def build_timetable(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_timetable(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The timetable job: writes what :func:`write_timetable` lists and returns the stop times as written."""
     seeds, patterns, rules = _inputs(spark, tables_dir, "first_stop_times", "patterns", "timetable_rules")
-    return timetable(seeds, patterns, rules)
+    schema = timetable(seeds, patterns, rules).schema
+    paths = write_timetable(spark, tables_dir, out_dir or work_dir(spark, "timetable"))
+    return read_partitioned(spark, paths["stop_times"], schema=schema).select(schema.names)
 
 
 def build_timetable_reference(spark: SparkSession, tables_dir: str) -> DataFrame:

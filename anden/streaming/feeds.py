@@ -1,14 +1,14 @@
 """Realtime feeds as snapshots land.
 
-The stream source is the landing manifest: one row per landed snapshot file
-(``fleet_snapshots`` layout), arriving as files in landing order. Each
-micro-batch reads the rows of its snapshots from the landed data (a table
-partitioned by ``feed_id`` and ``snapshot_id``; only those folders are read),
-builds their messages and writes them into the batch's own folder. Grouping
-is by snapshot, never by batch; a replayed batch rewrites the same folder; an
-empty snapshot still yields its header-only message because it is driven by
-the manifest. Progress is checkpointed, so a
-restarted stream resumes without loss or duplicates.
+Two streams tell which snapshots changed: the landing manifest (one row per
+snapshot, ``fleet_snapshots`` layout) and the landed rows themselves, a table
+partitioned by ``feed_id`` and ``snapshot_id``. Each micro-batch builds the
+messages of its changed snapshots from all that has landed for them and writes
+them into the batch's own folder. So rows may land before, with or after their
+manifest row, and a snapshot without rows still yields its header-only
+message. A replayed batch rewrites the same folder and readers take a
+snapshot's newest message. Progress is checkpointed, so a restarted stream
+resumes without loss or duplicates.
 """
 
 from __future__ import annotations
@@ -18,46 +18,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from anden.plans.realtime import OUTPUT_COLUMNS, trip_update_feed, vehicle_feed
-from anden.session import qualified
-from anden.tables import partition_value, read_partitioned
+from anden.session import work_dir
+from anden.tables import read_partitioned
 
 MANIFEST_SCHEMA = (
     "snapshot_id bigint, feed_id string, dataset string, snapshot_ts timestamp, landed_at timestamp, source_file string"
 )
+#: Files of landed rows that a batch takes for each file of the manifest.
+ROW_FILES_PER_MANIFEST_FILE = 1000
 
 
-def _existing(paths: list[str]) -> list[str]:
-    import urllib.parse
+SNAPSHOT = ["feed_id", "snapshot_id"]
 
-    from pyarrow import fs
 
-    if not paths:
-        return []
-    first = paths[0]
-    if first.startswith("file:") or "://" not in first:
-        filesystem = fs.LocalFileSystem()
-        local = [urllib.parse.urlparse(p).path if p.startswith("file:") else p for p in paths]
-    else:
-        filesystem, _ = fs.FileSystem.from_uri(first)
-        local = [fs.FileSystem.from_uri(p)[1] for p in paths]
-    infos = filesystem.get_file_info(local)
-    return [p for p, info in zip(paths, infos) if info.type != fs.FileType.NotFound]
+def _changed_snapshots(spark: SparkSession, manifest_dir: str, data_dir: str, schema, max_files_per_trigger: int) -> DataFrame:
+    """A stream of the snapshots whose manifest row or rows have landed, repeated for every row."""
+    manifest = spark.readStream.schema(MANIFEST_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(manifest_dir)
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", ROW_FILES_PER_MANIFEST_FILE * max_files_per_trigger).parquet(data_dir)
+    return manifest.select(*SNAPSHOT).unionByName(rows.select(*SNAPSHOT))
 
 
-def _snapshot_rows(spark: SparkSession, data_dir: str, snapshots: DataFrame, schema) -> DataFrame:
-    """The landed rows of one batch's snapshots, reading only their partition folders.
+def _landed(batch: DataFrame, manifest_dir: str, data_dir: str, schema, dataset: str) -> tuple[DataFrame, DataFrame]:
+    """The manifest rows and the data of a batch's snapshots.
 
-    The batch's ``(feed_id, snapshot_id)`` pairs (at most ``maxFilesPerTrigger``
-    manifest files' worth) name the folders to read, so a batch neither lists
-    nor scans the rest of the landed history. Snapshots without rows have no
-    folder and contribute nothing.
+    The snapshots' keys are stored first: from their known size the planner
+    can choose to broadcast them and then reads only their partitions.
     """
-    root = qualified(spark, data_dir.rstrip("/"))
-    pairs = snapshots.select("feed_id", "snapshot_id").distinct().collect()
-    folders = _existing([f"{root}/feed_id={partition_value(r.feed_id)}/snapshot_id={r.snapshot_id}" for r in pairs])
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*folders)
+    spark = batch.sparkSession
+    path = work_dir(spark, "changed_snapshots")
+    batch.distinct().write.parquet(path)
+    keys = spark.read.schema(batch.schema).parquet(path)
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_dir).where(F.col("dataset") == dataset)
+    snapshots = manifest.join(keys, SNAPSHOT, "left_semi").dropDuplicates(SNAPSHOT)
+    return snapshots, spark.read.schema(schema).parquet(data_dir).join(keys, SNAPSHOT, "left_semi").select(schema.names)
 
 
 def write_batch(df: DataFrame, output_dir: str, epoch_id: int) -> None:
@@ -69,21 +62,13 @@ def write_batch(df: DataFrame, output_dir: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/batch_id={epoch_id}")
 
 
-def _start(manifest: DataFrame, handle, checkpoint_dir: str, available_now: bool,
+def _start(changed: DataFrame, handle, checkpoint_dir: str, available_now: bool,
            processing_time: str | None) -> StreamingQuery:
-    writer = manifest.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    writer = changed.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "30 seconds")
     return writer.start()
 
 
-def _manifest_stream(spark: SparkSession, manifest_dir: str, max_files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(MANIFEST_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(manifest_dir)
-    )
-
-
 def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_dir: str, schedule_path: str | None,
                              output_dir: str, checkpoint_dir: str, prefix: str = "X-",
                              max_files_per_trigger: int = 1, available_now: bool = True,
@@ -93,15 +78,14 @@ def stream_vehicle_positions(spark: SparkSession, manifest_dir: str, positions_d
     The schedule is reread in every batch, so an updated schedule applies to
     the snapshots landing after it; without one, entities carry no trip.
     """
-    schema = spark.read.parquet(positions_dir).schema
+    schema = read_partitioned(spark, positions_dir).schema
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        snapshots = batch.where(F.col("dataset") == "positions").dropDuplicates(["snapshot_id"])
-        positions = _snapshot_rows(spark, positions_dir, snapshots, schema)
+        snapshots, positions = _landed(batch, manifest_dir, positions_dir, schema, "positions")
         schedule = spark.read.parquet(schedule_path) if schedule_path else None
         write_batch(vehicle_feed(snapshots, positions, schedule, prefix), output_dir, epoch_id)
 
-    return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
+    return _start(_changed_snapshots(spark, manifest_dir, positions_dir, schema, max_files_per_trigger), handle, checkpoint_dir,
                   available_now, processing_time)
 
 
@@ -109,14 +93,13 @@ def stream_trip_updates(spark: SparkSession, manifest_dir: str, estimates_dir: s
                         checkpoint_dir: str, prefix: str = "X-", max_files_per_trigger: int = 1,
                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """One encoded trip-updates message per estimates snapshot, as snapshots land."""
-    schema = spark.read.parquet(estimates_dir).schema
+    schema = read_partitioned(spark, estimates_dir).schema
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        snapshots = batch.where(F.col("dataset") == "estimates").dropDuplicates(["snapshot_id"])
-        estimates = _snapshot_rows(spark, estimates_dir, snapshots, schema)
+        snapshots, estimates = _landed(batch, manifest_dir, estimates_dir, schema, "estimates")
         write_batch(trip_update_feed(snapshots, estimates, prefix), output_dir, epoch_id)
 
-    return _start(_manifest_stream(spark, manifest_dir, max_files_per_trigger), handle, checkpoint_dir,
+    return _start(_changed_snapshots(spark, manifest_dir, estimates_dir, schema, max_files_per_trigger), handle, checkpoint_dir,
                   available_now, processing_time)
 
 

@@ -28,7 +28,7 @@ def test_timetable_shuffles_stop_times_once(static_planning, small_dir):
 
 
 def test_position_matching_shuffles_positions_once(static_planning, small_dir):
-    keys = _shuffle_keys(realtime.match_vehicle_trips(static_planning, small_dir))
+    keys = _shuffle_keys(realtime.vehicle_trips(static_planning, small_dir))
     position_shuffles = [k for k in keys if "vehicle_id" in k or "snapshot_id" in k]
     assert position_shuffles == [k for k in keys if k.startswith("feed_id, snapshot_id, vehicle_id,")]
     assert len(position_shuffles) == 1
