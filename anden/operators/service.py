@@ -1,13 +1,14 @@
-"""How the network runs: departures per hour on the timetable, and each vehicle's day on the road."""
+"""How the network runs: departures per hour, vehicles' days, scheduled trips seen on the road, and stops to change at."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anden.functions.geo import haversine_m
-from anden.functions.instants import service_date
+from anden.functions.geo import EARTH_RADIUS_M, haversine_m
+from anden.functions.instants import SECONDS_PER_DAY, service_date, utc_date
 from anden.functions.times import parse_service_time
+from anden.operators.fleet import TRIP_START_CODES
 
 
 def service_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -45,3 +46,49 @@ def vehicle_days(positions: DataFrame) -> DataFrame:
     return steps.withColumn("moved", moved).withColumn("silence", silence).groupBy(*day).agg(
         F.count("*").alias("n_observations"), F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen"),
         F.coalesce(F.sum("moved"), F.lit(0.0)).alias("distance_m"), F.coalesce(F.max("silence"), F.lit(0)).cast("long").alias("longest_gap_s"))
+
+
+def scheduled_trips_run(matches: DataFrame, schedule_wd: DataFrame) -> DataFrame:
+    """Every scheduled trip start of every service day, with the vehicles seen on it; none stands for a missed trip.
+
+    ``matches`` come from ``match_positions_asof`` and ``schedule_wd`` from
+    ``schedule_weekday``. A feed is reported from its first to its last service
+    date with a match. Trips that start past 24:00 belong to the day before.
+    """
+    trip = ["feed_id", "service_date", "duty_id", "trip_id", "event_s"]
+    night = F.when(F.col("event_s") >= SECONDS_PER_DAY, 1).otherwise(0)
+    seen = (matches.withColumn("service_date", F.date_sub(utc_date("observed_at"), night)).groupBy(*trip)
+            .agg(F.count_distinct("vehicle_id").alias("n_vehicles"), F.min("observed_at").alias("first_seen"), F.max("observed_at").alias("last_seen")))
+    days = (seen.groupBy("feed_id").agg(F.explode(F.sequence(F.min("service_date"), F.max("service_date"))).alias("service_date"))
+            .withColumn("weekday", F.dayofweek("service_date") - 1))
+    starts = schedule_wd.where(F.col("event_code").isin(*TRIP_START_CODES) & F.col("weekday").isNotNull()).select(
+        "feed_id", "weekday", F.col("duty_id").cast("long").alias("duty_id"), F.col("schedule_id").alias("trip_id"), "event_s").distinct()
+    return (days.join(starts, ["feed_id", "weekday"]).join(seen, trip, "left")
+            .select(*trip, F.coalesce("n_vehicles", F.lit(0).cast("long")).alias("n_vehicles"), "first_seen", "last_seen"))
+
+
+def stop_transfers(stops: DataFrame, walk_m: float = 500.0) -> DataFrame:
+    """Ordered pairs of different stops at most ``walk_m`` apart, within and between feeds.
+
+    Stops are dealt to cubes of that size in space around the globe's centre, so
+    only those of neighbouring cubes are compared, at any latitude and across
+    the 180th meridian. Of a stop's several rows the nearest counts; rows
+    without usable coordinates are left out.
+    """
+    usable = "abs(stop_lat) <= 90 and abs(stop_lon) <= 180 and not (stop_lat = 0 and stop_lon = 0)"  # NaN counts as larger
+    lat, lon = F.radians("stop_lat"), F.radians("stop_lon")
+    cube = lambda share: F.floor(share * (EARTH_RADIUS_M / (walk_m * 1.001))).cast("long")
+    placed = stops.where(usable).select("feed_id", "stop_id", "stop_lat", "stop_lon").distinct().select(
+        "*", cube(F.cos(lat) * F.cos(lon)).alias("x"), cube(F.cos(lat) * F.sin(lon)).alias("y"), cube(F.sin(lat)).alias("z"))
+    near = placed
+    for axis in "xyz":
+        near = near.withColumn(axis, F.explode(F.array(*(F.col(axis) + step for step in (-1, 0, 1)))))
+    a, b = near.alias("a"), placed.alias("b")
+    first = F.struct("a.feed_id", "a.stop_id") < F.struct("b.feed_id", "b.stop_id")
+    pairs = a.join(b, (F.col("a.x") == F.col("b.x")) & (F.col("a.y") == F.col("b.y")) & (F.col("a.z") == F.col("b.z")) & first).select(
+        F.col("a.feed_id").alias("from_feed_id"), F.col("a.stop_id").alias("from_stop_id"), F.col("b.feed_id").alias("to_feed_id"),
+        F.col("b.stop_id").alias("to_stop_id"), haversine_m("a.stop_lat", "a.stop_lon", "b.stop_lat", "b.stop_lon").alias("distance_m"))
+    ends = ["from_feed_id", "from_stop_id", "to_feed_id", "to_stop_id"]
+    links = pairs.where(F.col("distance_m") <= walk_m).groupBy(*ends).agg(F.min("distance_m").alias("distance_m"))
+    ways = F.array(F.struct(*ends), F.struct(*(F.col(c).alias(n) for c, n in zip(ends[2:] + ends[:2], ends))))
+    return links.select(F.explode(ways).alias("way"), "distance_m").select("way.*", "distance_m")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from importlib import import_module
 
-_MODULES = ("anden.plans.timetable", "anden.plans.shapes", "anden.plans.realtime", "anden.plans.static_feed")
+_MODULES = ("anden.plans.timetable", "anden.plans.shapes", "anden.plans.realtime", "anden.plans.static_feed", "anden.plans.service")
 
 
 def reference_sql() -> dict[str, str]:
