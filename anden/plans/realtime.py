@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,6 +231,45 @@ def publish_trip_updates(spark: SparkSession, tables_dir: str, out_dir: str | No
     return run.read("payloads").select(*OUTPUT_COLUMNS)
 
 
+@dataclass(frozen=True)
+class Network:
+    """How one network names its routes, and the clock that its weekdays, days and cutoffs follow."""
+    prefix: str = "X-"
+    time_zone: str = "UTC"
+    branch_rules: tuple[rt.BranchRule, ...] = ()
+
+
+def publish_networks(spark: SparkSession, tables_dir: str, networks: dict[str, Network], other: Network = Network(),
+                     out_dir: str | None = None) -> DataFrame:
+    """Publishes both realtime feeds of several networks in one run; returns the trips that the written messages report on.
+
+    ``networks`` gives the settings by feed id, ``other`` those of all other
+    feeds. Writes rejected rows and one message per snapshot, as a new version
+    of these snapshots. Feeds with equal settings share one plan.
+    """
+    run = RunOutput(spark, out_dir or work_dir(spark, "network_feeds"))
+    snapshots, positions, estimates, schedule = (
+        _t(spark, tables_dir, n) for n in ("fleet_snapshots", "vehicle_positions", "arrival_estimates", "duty_schedule"))
+    positions, estimates = fl.typed_positions(positions), fl.typed_estimates(estimates)
+    run.write(fl.quarantined_positions(positions, carry=("snapshot_ts",)).unionByName(
+        fl.quarantined_estimates(estimates, carry=("snapshot_ts",))), "quarantine")
+    latest, estimates = fl.latest_vehicle_samples(fl.valid_positions(positions, distinct=False)), fl.valid_estimates(estimates)
+
+    vehicles, updates = [], []
+    for network in {other, *networks.values()}:
+        if network == other:
+            own = F.coalesce(~F.col("feed_id").isin([feed for feed, its in networks.items() if its != other]), F.lit(True))
+        else:
+            own = F.col("feed_id").isin([feed for feed, its in networks.items() if its == network])
+        weekdays = fl.schedule_weekday(schedule.where(own), network.time_zone)
+        vehicles.append(rt.vehicle_position_entities(fl.match_vehicle_trips(latest.where(own), weekdays, tz=network.time_zone), network.prefix))
+        updates.append(rt.trip_update_entities(estimates.where(own), network.prefix, network.branch_rules, tz=network.time_zone))
+    payloads = pb.encode_feed(snapshots, reduce(DataFrame.unionByName, vehicles), reduce(DataFrame.unionByName, updates), keep_header_timestamp=True)
+    run.write(payloads, "payloads", F.timestamp_seconds("header_timestamp"))
+    run.finish(snapshots)
+    return pb.message_trips(run.read("payloads"))
+
+
 # Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.
 
 def _instant_sql(col: str) -> str:

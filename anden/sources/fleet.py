@@ -8,6 +8,8 @@ ours here.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +92,8 @@ def read_fleet_csv(spark: SparkSession, paths, dataset: str, path_pattern: str |
     """CSV exports with a header, columns by position, renamed and typed.
 
     ``path_pattern`` captures the feed id and, for positions and estimates, the
-    snapshot id from the file path; by default ``<feed>/<snapshot>.csv`` or
-    ``<feed>/<any name>.csv``.
+    snapshot id and optionally its time from the file path; by default
+    ``<feed>/<snapshot>.csv`` or ``<feed>/<any name>.csv``.
     """
     names, types = CSV_COLUMNS[dataset], dict(DATASET_FIELDS[dataset])
     by_snapshot = dataset in SNAPSHOT_DATASETS
@@ -99,4 +101,6 @@ def read_fleet_csv(spark: SparkSession, paths, dataset: str, path_pattern: str |
     schema = ", ".join(f"`{ours}` string" for _, ours in names)
     df = spark.read.options(header="true", enforceSchema="true", quote='"', escape='"', multiLine="true").schema(schema).csv(paths)
     snapshot = [path_part(pattern, 2).cast("bigint").alias("snapshot_id")] if by_snapshot else []
+    if by_snapshot and re.compile(pattern).groups > 2:
+        snapshot.append(path_part(pattern, 3).try_cast("timestamp").alias("snapshot_ts"))
     return df.select(path_part(pattern).alias("feed_id"), *snapshot, *[_typed(F.col(f"`{ours}`"), types[ours]).alias(ours) for _, ours in names])
