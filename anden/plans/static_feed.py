@@ -19,22 +19,27 @@ from anden.tables import read_table
 # Files written for every feed; the travel-time patterns are an input only and never published.
 MEMBERS = ("shapes.txt", "stop_times.txt", "stops.txt", "trips.txt")
 
+INPUTS = ("stops", "patterns", "trips", "first_stop_times", "timetable_rules", "route_relations", "osm_elements")
+
 
 class FeedBuild:
     """The published frames of one static build, computed lazily from the input tables.
 
+    ``tables`` is a folder of tables, or the tables by name, as read from landed
+    CSV files or workbooks. ``return_ids`` (``feed_id``, ``shape_id``) names the
+    shapes that also get a return shape.
     ``extra_tables`` (name -> DataFrame with ``feed_id``) are other feed tables,
     such as agency, calendar or routes, published unchanged as ``<name>.txt``.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, extra_tables: dict[str, DataFrame] | None = None):
-        t = {n: read_table(spark, tables_dir, n) for n in (
-            "stops", "patterns", "trips", "first_stop_times", "timetable_rules", "route_relations", "osm_elements")}
+    def __init__(self, spark: SparkSession, tables: str | dict[str, DataFrame], extra_tables: dict[str, DataFrame] | None = None,
+                 return_ids: DataFrame | None = None):
+        t = {n: read_table(spark, tables, n) if isinstance(tables, str) else tables[n] for n in INPUTS}
         self.tables = t
         self.stops = t["stops"]
         self.trips = timetable_plan.published_trips(t["trips"], t["timetable_rules"])
         self.stop_times = timetable_plan.timetable(t["first_stop_times"], t["patterns"], t["timetable_rules"])
-        self.shapes = shape_plan.shapes(t["route_relations"], t["osm_elements"])
+        self.shapes = shape_plan.shapes(t["route_relations"], t["osm_elements"], return_ids)
         self.duplicate_seeds = tt.duplicate_seeds(t["first_stop_times"])
         self.extra = {f"{name}.txt": df for name, df in (extra_tables or {}).items()}
 
@@ -73,16 +78,18 @@ def write_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
     return lines.select("feed_id", "file_name", "line")
 
 
-def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      validate: bool = False, extra_tables: dict[str, DataFrame] | None = None) -> DataFrame:
+def build_static_feed(spark: SparkSession, tables: str | dict[str, DataFrame], out_dir: str | None = None, validate: bool = False,
+                      extra_tables: dict[str, DataFrame] | None = None, return_ids: DataFrame | None = None) -> DataFrame:
     """Builds, writes and packages every feed; returns the manifest ``(feed_id, member, n_rows)``.
 
+    See :class:`FeedBuild` for the inputs.
+
     Under ``out_dir``: ``reports/duplicate_seeds`` (trips left out of the
     timetable), ``text/`` (CSV per feed), ``zip/<feed>.zip`` and, with
     ``validate``, ``reports/validation``. The manifest counts the written files.
     """
     out = (out_dir or work_dir(spark, "static_feed")).rstrip("/")
-    build = FeedBuild(spark, tables_dir, extra_tables)
+    build = FeedBuild(spark, tables, extra_tables, return_ids)
     build.duplicate_seeds.write.mode("errorifexists").parquet(f"{out}/reports/duplicate_seeds")
     ff.write_lines(build.lines(), f"{out}/text")
     ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("errorifexists").parquet(f"{out}/reports/packages")
@@ -92,6 +99,13 @@ def build_static_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     return counts.select("feed_id", F.col("file_name").alias("member"), F.col("n_records").alias("n_rows"))
 
 
+def published_stop_times(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stop times of a finished :func:`build_static_feed` run, read back from its archives."""
+    out = out_dir.rstrip("/")
+    rows = ff.read_archives(spark.read.parquet(f"{out}/reports/packages"), f"{out}/zip", "stop_times.txt")
+    return rows.withColumn("stop_sequence", F.col("stop_sequence").cast("int"))
+
+
 def package_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every feed's files and one zip per feed; returns ``(feed_id, path, members)``."""
     out = (out_dir or work_dir(spark, "feed_packages")).rstrip("/")

@@ -8,6 +8,9 @@ parts into the feed's zip archive with bounded memory.
 
 from __future__ import annotations
 
+import csv
+import io
+import itertools
 import posixpath
 import urllib.parse
 import zipfile
@@ -192,3 +195,26 @@ def package_feeds(spark: SparkSession, text_root: str, zip_root: str) -> DataFra
     feeds = read_lines(spark, text_root).select("feed_id").distinct()
     feeds = feeds.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "feed_id")  # a task per feed, not merged
     return feeds.mapInPandas(_zip_feeds(text_root, zip_root), ZIP_RESULT)
+
+
+def read_archives(packages: DataFrame, zip_root: str, member: str) -> DataFrame:
+    """The records of one file in every packaged feed's archive, as text; empty fields read as null.
+
+    ``packages`` is the result of :func:`package_feeds`. Archives are streamed, so
+    a task holds only a batch of records at a time.
+    """
+    columns, zip_root = FILE_COLUMNS[member], qualified(packages.sparkSession, zip_root)
+    names = ["feed_id", *columns]
+
+    def run(batches):
+        filesystem, _ = _filesystem(zip_root)
+        for batch in batches:
+            for feed, path in zip(batch["feed_id"], batch["path"]):
+                with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as archive, archive.open(member) as file:
+                    records = csv.reader(io.TextIOWrapper(file, "utf-8", newline=""))
+                    next(records)
+                    while rows := list(itertools.islice(records, 10_000)):
+                        yield pd.DataFrame([(feed, *(value or None for value in row)) for row in rows], columns=names, dtype=object)
+
+    ship_package(packages.sparkSession)
+    return packages.select("feed_id", "path").mapInPandas(run, StructType([StructField(n, StringType()) for n in names]))

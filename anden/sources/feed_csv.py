@@ -41,6 +41,8 @@ FEED_TABLE_SCHEMAS = {
                                 "pickup_type, drop_off_type, shape_dist_traveled, pattern_id"),
     "patterns": _schema("pattern_id, line, stop_sequence int, stop_id, stop_name, offset_time, origin, destination, "
                         "original_time, calc_note"),
+    "timetable_rules": _schema("rule_id long, rule_kind, trip_ref, last_sequence int, from_sequence int, to_sequence int, "
+                               "old_sequence int, new_sequence int, headsign"),
 }
 
 CSV_OPTIONS = {
