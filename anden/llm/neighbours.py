@@ -1,222 +1,114 @@
-"""Nearest neighbours by largest inner product, with a neighbour graph built by NN-descent.
-
-A first graph comes from exact comparisons inside small cells: vectors that
-point along the same random direction. Descent then joins every vector's
-neighbours with each other, since neighbours of neighbours are likely
-neighbours. Queries walk the finished graph greedily, always on from the best
-vectors found, and the best ones are scored on the original vectors.
-
-One more component makes all vectors equally long without changing the order
-of inner products with a query, so that the graph's links mean nearness for
-vectors of any length. Equal vectors are one node, and queries are nodes of
-their own, numbered below zero.
+"""Nearest neighbours by largest inner product, found by comparing every query with every vector.
+
+Queries and vectors are cut into blocks that fit a task's memory, and each
+pair of blocks is compared by matrix products. No vector is left out, whatever
+the lengths and however tightly vectors cluster; the work is the number of
+queries times the number of distinct vectors. Equal vectors are compared once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from anden.llm.batches import keyed_runs, map_batches, written
-
-#: Vectors of an average cell, and most of one that are compared with each other at once.
-CELL, LARGEST_CELL = 400, 4000
-#: Random directions that one level of cells has at most; larger tables get more levels.
-DIRECTIONS = 256
-LISTS = "node long, ids binary, sims binary"
-
-
-def best_of_each(nodes: np.ndarray, ids: np.ndarray, sims: np.ndarray, k: int) -> pa.RecordBatch:
-    """For every node its k most similar distinct ids other than itself, most similar first."""
-    order = np.lexsort((-sims, ids, nodes))
-    nodes, ids, sims = nodes[order], ids[order], sims[order]
-    fresh = (np.concatenate([[True], (nodes[1:] != nodes[:-1]) | (ids[1:] != ids[:-1])]) if len(ids) else np.empty(0, bool)) & (ids != nodes)
-    nodes, ids, sims = nodes[fresh], ids[fresh], sims[fresh]
-    order = np.lexsort((ids, -sims, nodes))
-    nodes, ids, sims = nodes[order], ids[order], sims[order]
-    own, first = np.unique(nodes, return_index=True)
-    ends = np.minimum(first + k, np.append(first[1:], len(nodes)))
-    return pa.record_batch({"node": pa.array(own, pa.int64()), "ids": pa.array([ids[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()),
-                            "sims": pa.array([sims[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())})
+from anden.llm.batches import written
+from anden.session import ship_package
 
-
-def lists(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Neighbour lists as one row per link."""
-    ids = table.column("ids").to_pylist()
-    return (np.repeat(table.column("node").to_numpy(), [len(x) // 8 for x in ids]), np.frombuffer(b"".join(ids), np.int64),
-            np.frombuffer(b"".join(table.column("sims").to_pylist()), np.float32))
+#: Bytes of a block's components.
+BLOCK_BYTES = 1 << 26
+#: Blocks that the vectors of a small table are cut into, so that several tasks share them.
+LEAST_BLOCKS = 16
+#: Inner products held at once.
+PRODUCTS = 1 << 22
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
-
-
-def _per_key(rows: DataFrame, key: str, function, schema: str, limit: int = 20_000) -> DataFrame:
-    """Runs ``function`` on tables that hold all rows of their keys."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in keyed_runs(batches, "one", limit):
-            yield from function(table)
-
-    rows = rows.withColumn("key", F.col(key)).withColumn("one", F.lit(1))
-    return map_batches(rows.repartition("key").sortWithinPartitions("key"), run, schema)
-
-
-def merged(found: DataFrame, k: int) -> DataFrame:
-    """One list of k neighbours per node out of any number of lists."""
-    return _per_key(found, "node", lambda table: [best_of_each(*lists(table), k)], LISTS)
-
-
-def _cells(nodes: DataFrame, count: int, width: int, rounds: int, seed: int) -> DataFrame:
-    """Every node in its two nearest cells of each round; cells larger than can be compared are split by hash."""
-    levels = max(1, int(np.ceil(np.log(max(count / CELL, 2)) / np.log(DIRECTIONS))))
-    each = max(1, int(np.ceil((count / CELL) ** (1 / levels))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        directions = np.random.Generator(np.random.PCG64(seed)).standard_normal((rounds, levels, width, each), np.float32)
-        for batch in batches:
-            vectors = matrix(batch.column("vector"))
-            for k in range(rounds):
-                nearest = [np.argsort(-(vectors @ directions[k, level]), axis=1)[:, :2] for level in range(levels)]
-                for choice in range(min(2, each)):
-                    cell = np.full(len(vectors), k, np.int64)
-                    for level in range(levels):
-                        cell = cell * each + nearest[level][:, choice if level == levels - 1 else 0]
-                    yield pa.record_batch({"cell": pa.array(cell), "node": batch.column("node"), "vector": batch.column("vector")})
-
-    placed = map_batches(nodes, run, "cell long, node long, vector binary")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / LARGEST_CELL).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("node"), F.coalesce("parts", F.lit(1)))
-    return placed.join(F.broadcast(sizes) if count < 100_000_000 else sizes, "cell", "left").select(F.xxhash64("cell", part).alias("cell"), "node", "vector")
-
-
-def _compared(k: int):
-    """Lists of the k nearest within each key's rows, all compared with each other."""
-    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        keys, nodes, vectors = table.column("key").to_numpy(), table.column("node").to_numpy(), matrix(table.column("vector"))
-        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        near, ids, sims = [], [], []
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            if (most := min(k, b - a - 1)) > 0:
-                own = vectors[a:b] @ vectors[a:b].T
-                np.fill_diagonal(own, -np.inf)
-                best = np.argpartition(-own, most - 1, axis=1)[:, :most]
-                near.append(nodes[a:b])
-                ids.extend(x.tobytes() for x in nodes[a:b][best])
-                sims.extend(x.tobytes() for x in np.take_along_axis(own, best, axis=1))
-        if near:
-            yield pa.record_batch({"node": pa.array(np.concatenate(near)), "ids": pa.array(ids, pa.binary()), "sims": pa.array(sims, pa.binary())})
-    return run
-
-
-def _reversed(graph: DataFrame, k: int) -> DataFrame:
-    """The k best links of every node in either direction."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, ids, sims = lists(batch)
-            yield best_of_each(ids, nodes, sims, len(nodes) + 1)
-    return merged(graph.unionByName(map_batches(graph, run, LISTS)), k)
-
-
-def _links(graph: DataFrame, most: int) -> DataFrame:
-    """``node`` and ``other`` for the first links of each list."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            heads = [x[: 8 * most] for x in batch.column("ids").to_pylist()]
-            yield pa.record_batch({"node": pa.array(np.repeat(batch.column("node").to_numpy(), [len(x) // 8 for x in heads]), pa.int64()),
-                                   "other": pa.array(np.frombuffer(b"".join(heads), np.int64))})
-    return map_batches(graph, run, "node long, other long")
-
-
-def neighbour_graph(nodes: DataFrame, k: int = 30, rounds: int = 10, descents: int = 1, seed: int = 1) -> DataFrame:
-    """Lists of about the k nearest nodes of every node; ``nodes`` has ``node`` and ``vector`` (equally long, half precision)."""
-    first = nodes.first()
-    if first is None:
-        return written(nodes.select("node", F.lit(b"").alias("ids"), F.lit(b"").alias("sims")), "neighbours")
-    cells = _cells(nodes, nodes.count(), len(first.vector) // 2, rounds, seed)
-    graph = written(merged(_per_key(cells, "cell", _compared(k), LISTS), k), "neighbours")
-    for _ in range(descents):
-        beside = _links(_reversed(graph, k + k // 2), k + k // 2)
-        joined = beside.join(nodes.withColumnRenamed("node", "other"), "other").select(F.col("node").alias("at"), F.col("other").alias("node"), "vector")
-        graph = written(merged(graph.unionByName(_per_key(joined, "at", _compared(k // 3), LISTS)), k), "neighbours")
-    return graph
-
-
-def _walk(queries: DataFrame, nodes: DataFrame, graph: DataFrame, roads: DataFrame, hops: int, expanded: int, k: int) -> DataFrame:
-    """Each query's k best nodes after ``hops`` steps along the graph from the ``expanded`` best found so far.
-
-    A query starts at the graph's list of its own node.
-    """
-    found = graph.join(queries.select("node"), "node", "left_semi")
-    for _ in range(hops):
-        ahead = _links(found, expanded).withColumnRenamed("node", "query").withColumnRenamed("other", "node")
-        met = ahead.join(roads, "node").select("query", "other").distinct().where("query <> other")
-        rows = (met.join(nodes.withColumnRenamed("node", "other"), "other").select(F.col("query").alias("node"), "other", "vector")
-                .unionByName(queries.select("node", F.lit(None).cast("long").alias("other"), "vector")))
+    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
-        def score(table: pa.Table) -> Iterator[pa.RecordBatch]:
-            others = table.column("other")
-            own = others.is_null().to_numpy()
-            vectors, keys = matrix(table.column("vector")), table.column("key").to_numpy()
-            asked = vectors[own][np.searchsorted(keys[own], keys[~own])]
-            yield best_of_each(keys[~own], others.drop_null().to_numpy().astype(np.int64), np.einsum("ij,ij->i", vectors[~own], asked), k)
 
-        found = written(merged(found.unionByName(_per_key(rows, "node", score, LISTS)), k), "found")
-    return found
+def best_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query row, id and inner product of each query's k best vectors; of equal products the smaller ids count.
 
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, graph_size: int = 30, rounds: int = 10,
-                    descents: int = 1, hops: int = 2, expanded: int = 15) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k largest inner products found for each query.
+    Matrix products round differently from place to place. They only choose
+    the candidates, with room for their error; those are summed in order.
+    """
+    count, width = vectors.shape
+    room = 4 * width * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
+    deep = max(1, count // (32 * k))
+    columns = count // deep
+    step, found = max(1, PRODUCTS // count), []
+    for start in range(0, len(queries), step):
+        asked = queries[start : start + step]
+        products = asked @ vectors.T
+        if columns > k:  # the k-th largest of the columns' maxima is no larger than the k-th largest product
+            tops = products[:, : deep * columns].reshape(len(asked), deep, columns).max(axis=1)
+            least = np.partition(tops, columns - k, axis=1)[:, columns - k] - room[start : start + step]
+            rows, places = np.nonzero(products >= least[:, None])
+        else:
+            rows, places = (x.ravel() for x in np.indices(products.shape))
+        scores = np.zeros(len(rows))
+        for i in range(width):
+            scores += asked[rows, i] * vectors[places, i]
+        order = np.lexsort((ids[places], -scores, rows))
+        rows = rows[order]
+        first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        found.append((rows[first] + start, ids[places[order][first]], scores[order][first]))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _best_nodes(nodes: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """``node``, ``other`` and ``score`` of the k best of ``nodes`` for each of ``asked``; both have ``node`` and ``embedding``."""
+    ship_package(nodes.sparkSession)
+    count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    rows = max(1, BLOCK_BYTES // (8 * (width or 1)))
+    across, down = max(LEAST_BLOCKS, -(-count // rows)), max(1, -(-asked.count() // rows))
+
+    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
+        own_block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")  # cogroup matches keys of the same type only
+        return df.withColumn(own, own_block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
+
+    def compared(queries: pa.Table, vectors: pa.Table) -> pa.Table:
+        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        if queries.num_rows and vectors.num_rows:
+            found = best_products(matrix(queries.column("embedding")), matrix(vectors.column("embedding")), vectors.column("node").to_numpy(), k)
+        return pa.table({"node": queries.column("node").to_numpy()[found[0]], "other": found[1], "score": found[2]})
+
+    pairs = dealt(asked, "down", down, "across", across).groupBy("down", "across").cogroup(
+        dealt(nodes, "across", across, "down", down).groupBy("down", "across"))
+    found = pairs.applyInArrow(compared, "node long, other long, score double")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
+    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k largest inner products of each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` holds the ``vec_id`` of
-    the rows to search for, each against all others. Scores are exact, in double
+    the rows to search for, each against all others. Scores are in double
     precision; equal ones are ranked by the smaller ``vec_id``. The search is
-    approximate. Vectors that are null, zero, or hold null or non-finite
-    components take no part, nor do rows without ``vec_id``; a repeated ``vec_id``
-    counts once. All vectors have the same number of components.
+    exact. Vectors that are null, zero, or hold null or non-finite components
+    take no part, nor do rows without ``vec_id``; a repeated ``vec_id`` counts
+    once. All vectors have the same number of components.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
     usable = written(usable, "vectors")
-    groups = written(usable.select("embedding").distinct().withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
-    members = usable.join(groups, "embedding").select("vec_id", "node")
+    # A node is a distinct vector, named by its smallest vec_id: the k + 1 best nodes then hold the k + 1 best rows.
+    groups = written(usable.groupBy("embedding").agg(F.min("vec_id").alias("node")), "distinct_vectors")
+    members = written(usable.join(groups, "embedding").select("vec_id", "node"), "members")
     salted = Window.partitionBy("node", F.pmod(F.xxhash64("vec_id"), F.lit(64))).orderBy("vec_id")
     firsts = members.withColumn("place", F.row_number().over(salted)).where(F.col("place") <= k + 1)
     firsts = firsts.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("place") <= k + 1)
-    longest = groups.agg(F.max(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))).first()[0] or 1.0
-
-    def packed(as_query: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not batch.num_rows:
-                    continue
-                rows, own = np.stack(batch.column("embedding").to_numpy(zero_copy_only=False)), batch.column("node").to_numpy()
-                rows = rows / (np.linalg.norm(rows, axis=1, keepdims=True) if as_query else np.sqrt(longest))
-                rest = np.sqrt(np.maximum(0, 1 - (rows**2).sum(axis=1)))
-                rows = np.column_stack([rows, 0 * rest if as_query else rest]).astype(np.float16)
-                yield pa.record_batch({"node": pa.array(-1 - own if as_query else own), "vector": pa.array([r.tobytes() for r in rows], pa.binary())})
-        return run
 
     wanted = written(members.join(queries.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "left_semi"), "queries")
     asked = written(groups.join(wanted.select("node").distinct(), "node", "left_semi").select("embedding", "node"), "asked")
-    schema = "node long, vector binary"
-    nodes = written(map_batches(groups, packed(False), schema).unionByName(map_batches(asked, packed(True), schema)), "nodes")
-    graph = neighbour_graph(nodes, graph_size, rounds, descents)
-    roads = written(_links(_reversed(graph, graph_size + graph_size // 2), graph_size + graph_size // 2), "roads")
-    found = _walk(nodes.where("node < 0"), nodes, graph, roads, hops, expanded, 2 * k)
-
-    pairs = (_links(found, 2 * k).where("other >= 0").select((-1 - F.col("node")).alias("node"), "other")
-             .unionByName(asked.select("node", F.col("node").alias("other"))).distinct())
-    product = F.aggregate(F.zip_with("embedding", "asked", lambda a, b: a * b), F.lit(0.0), lambda s, x: s + x)
-    scored = (pairs.join(groups.withColumnRenamed("node", "other"), "other").join(asked.select("node", F.col("embedding").alias("asked")), "node")
-              .select("node", "other", product.alias("score")))
-    results = (scored.join(wanted.withColumnRenamed("vec_id", "query_id"), "node")
-               .join(firsts.select(F.col("node").alias("other"), "vec_id"), "other").where("vec_id <> query_id"))
+    best = _best_nodes(groups, asked, k + 1).join(firsts.select(F.col("node").alias("other"), "vec_id"), "other")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
+    best = best.withColumn("place", place).where(F.col("place") <= k + 1).select("node", "vec_id", "score")
+    results = wanted.withColumnRenamed("vec_id", "query_id").join(best, "node").where("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return results.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,5 +1,7 @@
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from anden.llm.neighbours import nearest_vectors
 
@@ -43,3 +45,23 @@ def test_few_and_no_vectors(spark):
     assert [(r.vec_id, r.score) for r in rows] == [(1, 0.5), (2, -1.0)]
     assert nearest_vectors(table.limit(0), table, 20).count() == 0
     assert nearest_vectors(table.limit(1), table, 20).count() == 0
+
+
+def assert_exact(spark, made, queries):
+    """Each query gets the 20 best of all other vectors."""
+    made = made.astype(np.float32).astype(float)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(made)), "embedding": made.tolist()}), "vec_id long, embedding array<double>")
+    rows = nearest_vectors(table, table.where(F.col("vec_id").isin(queries)), 20).toPandas().sort_values(["query_id", "rank"])
+    assert rows.groupby("query_id").size().to_dict() == dict.fromkeys(queries, 20)
+    for query, found in rows.groupby("query_id"):
+        scores = made @ made[query]
+        scores[query] = -np.inf
+        np.testing.assert_allclose(found["score"], np.sort(scores)[:-21:-1], rtol=0, atol=1e-9)
+
+
+def test_neighbours_within_one_tight_cluster(spark):
+    rng = np.random.default_rng(3)
+    made = rng.standard_normal((15000, 32))
+    made[:9000] = made[0] + 0.01 * made[:9000]
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    assert_exact(spark, made, list(range(0, 9000, 90)))
