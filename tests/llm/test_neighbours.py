@@ -65,3 +65,8 @@ def test_neighbours_within_one_tight_cluster(spark):
     made[:9000] = made[0] + 0.01 * made[:9000]
     made /= np.linalg.norm(made, axis=1, keepdims=True)
     assert_exact(spark, made, list(range(0, 9000, 90)))
+
+
+def test_neighbours_among_many_evenly_spread_vectors(spark):
+    made = np.random.default_rng(4).standard_normal((20000, 64))
+    assert_exact(spark, made / np.linalg.norm(made, axis=1, keepdims=True), list(range(0, 20000, 200)))
