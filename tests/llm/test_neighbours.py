@@ -70,3 +70,10 @@ def test_neighbours_within_one_tight_cluster(spark):
 def test_neighbours_among_many_evenly_spread_vectors(spark):
     made = np.random.default_rng(4).standard_normal((20000, 64))
     assert_exact(spark, made / np.linalg.norm(made, axis=1, keepdims=True), list(range(0, 20000, 200)))
+
+
+def test_one_vector_much_longer_than_the_others(spark):
+    made = np.random.default_rng(5).standard_normal((3000, 24))
+    made /= np.linalg.norm(made, axis=1, keepdims=True)
+    made[7] *= 100
+    assert_exact(spark, made, list(range(0, 3000, 20)))
