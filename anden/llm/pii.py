@@ -18,7 +18,7 @@ from anden.llm.spans import matches, none_found, replaced
 
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-#: Letters on either side of a protected value in which its words are sought.
+#: Letters on either side of a protected value in which its words are sought; they count if they lie whole within.
 WINDOW = 80
 
 
@@ -69,14 +69,17 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
     between at least ``support`` different pairs of neighbours, so that copies
     of one passage are no evidence.
     """
-    near = (found.select("doc_id", "text", F.explode("values").alias("v"))
-            .select("doc_id", F.lower("v.match").alias("value"), F.concat_ws(
-                " # ", F.substring("text", F.greatest(F.col("v.start") - WINDOW + 1, F.lit(1)).cast("int"), F.least(F.col("v.start"), F.lit(WINDOW)).cast("int")),
-                F.substring("text", (F.col("v.end") + 1).cast("int"), F.lit(WINDOW))).alias("around")))
-    words = near.select("doc_id", "value", _words(F.col("around")).alias("w")).select(
-        "doc_id", "value", F.explode(F.transform(F.sequence(F.lit(1), F.size("w")), lambda k: F.struct(
-            F.get("w", k - 1).alias("word"), F.xxhash64(F.get("w", k - 2), F.get("w", k)).alias("beside")))).alias("x"))
-    words = words.where(F.length("x.word") > 2).select("doc_id", "value", F.col("x.word").alias("word"), "x.beside")
+    near = found.select("doc_id", "text", F.explode("values").alias("v")).select(
+        "doc_id", F.lower("v.match").alias("value"),
+        F.substring("text", F.greatest(F.col("v.start") - WINDOW, F.lit(1)).cast("int"), F.least(F.col("v.start"), F.lit(WINDOW + 1)).cast("int")).alias("before"),
+        F.substring("text", (F.col("v.end") + 1).cast("int"), F.lit(WINDOW + 1)).alias("after"))
+    # Where text goes on past the window, the outermost word may be cut: it is a neighbour only.
+    cut_before, cut_after = ((F.length(side) > WINDOW).cast("int") for side in ("before", "after"))
+    words = near.withColumn("w", _words(F.concat_ws(" # ", "before", "after"))).select(
+        "doc_id", "value", F.explode(F.slice(F.transform(F.sequence(F.lit(1), F.size("w")), lambda k: F.struct(
+            F.get("w", k - 1).alias("word"), F.xxhash64(F.get("w", k - 2), F.get("w", k)).alias("beside"))),
+            cut_before + 1, F.size("w") - cut_before - cut_after)).alias("x"))
+    words = words.where("x.word <> ''").select("doc_id", "value", F.col("x.word").alias("word"), "x.beside")
     mentions = found.select("doc_id", F.explode(F.array_distinct(F.transform("values", lambda v: F.lower(v["match"])))).alias("value"))
     mentions = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
     bits = -F.log(F.col("mentions") / F.lit(float(max(docs.count(), 1))))

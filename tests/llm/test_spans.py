@@ -60,6 +60,18 @@ def test_words_that_disclose_a_value_are_masked(spark):
     assert kept[8] == texts[8].replace("u0@mail.example.org", "[EMAIL]") and "copied" in kept[len(texts) - 3]
 
 
+def test_short_and_cut_words_near_a_value(spark):
+    rng = random.Random(3)
+    filler = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(3)) for _ in range(n))
+    texts = [f"{filler(9)} Li {filler(2)} office@mail.example.org {filler(9)}" for _ in range(8)]
+    texts += [f"{filler(4)} Seefink {filler(18)} -- desk@mail.example.org" for _ in range(8)]  # "fink" begins 80 letters before the address
+    texts += [f"{filler(20)}" for _ in range(200)] + ["Only Li here, lit not", "a fink sings"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert kept[0] == texts[0].replace("Li", "[TERM]").replace("office@mail.example.org", "[EMAIL]")
+    assert kept[len(texts) - 2] == "Only [TERM] here, lit not" and kept[len(texts) - 1] == "a fink sings"
+
+
 def test_secrets_once_per_content(spark):
     parts = ["password", "PassWd", "token", "api_key", "apikey", "'", '"', " ", ":", "=", "abc", "abcdef", "/x", "AKIA", "ABCD1234", "0123456789abcdef", "é", "secret: ", "\n"]
     texts = mixed_texts(parts, 1500, 6)
