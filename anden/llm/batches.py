@@ -52,14 +52,15 @@ def annotated(df: DataFrame, function: Callable[[pa.Array], list[pa.Array]], fie
     return map_batches(df.select(*(F.col(f"`{c}`") for c in needed)), run, schema)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, *folders: str) -> DataFrame:
     """The rows written as a table in the shared checkpoint folder and read back.
 
-    Cuts the lineage without tying the data to one executor.
+    Cuts the lineage without tying the data to one executor. ``folders`` names
+    the last columns, by whose values later reads can choose files.
     """
     spark: SparkSession = df.sparkSession
     path = work_dir(spark, name)
-    df.write.parquet(path)
+    df.write.partitionBy(*folders).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from anden.llm import pii, secrets
 from anden.llm.decontamination import contamination
 from anden.llm.language_id import predicted_languages, train_languages
+from anden.llm.line_dedup import without_common_lines
 from anden.llm.near_dedup import near_duplicates
 from anden.llm.neighbours import nearest_vectors
 from anden.llm.packing import pack
 from anden.llm.quality import quality_scores, train_quality
+from anden.llm.resampling import resampled
 from anden.llm.sharding import balanced_shards
 from anden.llm.spans import count_of, listed
 from anden.llm.toxicity import toxicity_scores, train_toxicity
@@ -96,3 +98,15 @@ def find_nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every twentieth one."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def drop_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that ten or more documents share, with a checksum of what is left."""
+    return without_common_lines(read_table(spark, sf_dir, "documents"), 10).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def resample_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble the benchmark's."""
+    drawn = resampled(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
