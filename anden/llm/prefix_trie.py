@@ -62,13 +62,12 @@ def _shared_turns(a: str, b: str) -> Column:
 
 
 def burst(blocks: DataFrame, container_rows: int) -> DataFrame:
-    """Adds ``container``, and ``above``: the path of the head it hangs under, null under none.
+    """Settles ``container``, and ``above``: the path of the head it hangs under, null under none.
 
     Each pass bursts every container of more than ``container_rows`` rows that
     holds different paths; the heads found in a pass are far fewer than the rows.
     A conversation that ends at a head is a container of its own.
     """
-    blocks = blocks.withColumn("container", F.lit(b"")).withColumn("above", F.lit(None).cast("binary"))
     while True:
         full = (blocks.groupBy("container").agg(F.count("*").alias("rows"), F.min("path").alias("first"), F.max("path").alias("last"))
                 .where((F.col("rows") > container_rows) & (F.col("first") < F.col("last")))
@@ -206,7 +205,8 @@ def conversation_trie(turns: DataFrame, members: DataFrame | None = None, contai
     paths = conversation_paths(turns, members).where("conv_id is not null")
     ids = F.array_join(F.transform(F.array_sort(F.collect_list("conv_id")), lambda c: c.cast("string")), ",")
     blocks = paths.groupBy("path", F.floor(F.col("conv_id") / IDS_PER_BLOCK).alias("block")).agg(
-        F.count("*").alias("n"), F.min("conv_id").alias("least"), ids.alias("ids"))
+        F.count("*").alias("n"), F.min("conv_id").alias("least"), ids.alias("ids")).select(
+        "*", F.lit(b"").alias("container"), F.lit(None).cast("binary").alias("above"))
     nodes = written(sweep(burst(written(blocks, "conversation_blocks"), container_rows)), "trie_nodes")
     upper = written(heads(nodes.where("above is not null")), "trie_heads")
     columns = [c for c in upper.columns if c != "path"]
