@@ -7,7 +7,8 @@ import math
 from collections import Counter
 
 TABLES = ("stops", "patterns", "trips", "first_stop_times", "timetable_rules", "osm_elements", "route_relations",
-          "fleet_snapshots", "vehicle_positions", "arrival_estimates", "duty_schedule")
+          "fleet_snapshots", "vehicle_positions", "arrival_estimates", "duty_schedule",
+          "master_files", "duty_cards", "work_calendar", "shape_stops", "vehicle_tracks")
 
 
 def _norm(v, digits: int):

@@ -86,3 +86,18 @@ def line_merge(parts) -> Column:
         return F.concat(acc, tail)
 
     return F.aggregate(_col(parts), empty, step)
+
+
+def nearest_on_segment(lat, lon, lat1, lon1, lat2, lon2) -> Column:
+    """Where the straight segment from point 1 to point 2 comes nearest to a position.
+
+    ``struct<share:double, offset_m:double>``: the part of the segment before that
+    place, and its distance. Measured on a plane around the position, on which
+    a degree of longitude is as long as at the position's latitude.
+    """
+    north, east = F.lit(math.radians(EARTH_RADIUS_M)), math.radians(EARTH_RADIUS_M) * F.cos(F.radians(_col(lat)))
+    x1, y1 = east * (_col(lon1) - _col(lon)), north * (_col(lat1) - _col(lat))
+    dx, dy = east * (_col(lon2) - _col(lon1)), north * (_col(lat2) - _col(lat1))
+    along = F.try_divide(-(x1 * dx + y1 * dy), dx * dx + dy * dy)
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce(along, F.lit(0.0))))
+    return F.struct(share.alias("share"), F.hypot(x1 + share * dx, y1 + share * dy).alias("offset_m"))

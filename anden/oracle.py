@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from importlib import import_module
 
-_MODULES = ("anden.plans.timetable", "anden.plans.shapes", "anden.plans.realtime", "anden.plans.static_feed", "anden.plans.service")
+_MODULES = ("anden.plans.timetable", "anden.plans.shapes", "anden.plans.realtime", "anden.plans.static_feed",
+            "anden.plans.service", "anden.plans.roads", "anden.plans.tracks", "anden.plans.network")
 
 
 def reference_sql() -> dict[str, str]:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from anden.session import work_dir
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,3 +38,10 @@ def read_partitioned(spark: SparkSession, path: str, *parts: str, schema: Struct
     text = {"feed_id", "run_id", "batch_id"}
     fields = [StructField(f.name, StringType()) if f.name in text else f for f in schema or read.parquet(*folders).schema]
     return spark.read.option("basePath", path).schema(StructType(fields)).parquet(*folders)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows written once to a new folder beside the checkpoints and read back, for steps that use them again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
