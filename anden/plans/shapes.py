@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from anden.operators import osm
+from anden.operators import lines, osm
 from anden.operators import shapes as sh
 from anden.session import work_dir
 from anden.tables import read_partitioned, read_table
@@ -130,6 +130,16 @@ def shape_orientation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sh.shape_orientation_report(s.relations, s.members, s.attached, s.oriented)
 
 
+def assemble_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each route relation's ways in driving order from their ends alone, with branches, rings and gaps."""
+    return lines.assemble_routes(attach_way_geometry(spark, tables_dir))
+
+
+def simplify_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published shapes with fewer points, none of the dropped ones more than 5 m from the remaining line."""
+    return lines.simplify_shapes(shapes(*_inputs(spark, tables_dir)))
+
+
 def write_shapes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Writes shapes per feed ordered by shape and sequence, and the orientation report."""
     route_relations, elements = _inputs(spark, tables_dir)
