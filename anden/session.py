@@ -59,6 +59,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder that this run has written and no longer needs."""
+    context = spark.sparkContext
+    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+
 _SHIPPED: set[int] = set()
 
 
