@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Hours are one or more digits; minutes and seconds two digits below 60.
 SERVICE_TIME_PATTERN = r"^([0-9]+):([0-5][0-9]):([0-5][0-9])$"
 
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 SECONDS_PER_DAY = 86400
 
 
@@ -22,9 +24,9 @@ def _col(c) -> Column:
 def parse_service_time(text) -> Column:
     """Seconds since the service day began, or null when the text is malformed.
 
-    Surrounding spaces are ignored; ``7:30`` or ``N/D`` give null.
+    Surrounding white space is ignored; ``7:30`` or ``N/D`` give null.
     """
-    t = F.trim(_col(text))
+    t = F.btrim(_col(text), F.lit(WHITE_SPACE))
     hours = F.regexp_extract(t, SERVICE_TIME_PATTERN, 1).try_cast("bigint")
     minutes = F.regexp_extract(t, SERVICE_TIME_PATTERN, 2).cast("bigint")
     seconds = F.regexp_extract(t, SERVICE_TIME_PATTERN, 3).cast("bigint")

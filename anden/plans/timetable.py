@@ -172,7 +172,7 @@ def write_timetable(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
 # Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.
 
 def _parse_sql(col: str) -> str:
-    t = f"trim({col})"
+    t = f"trim({col}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
     return (
         f"CASE WHEN regexp_full_match({t}, '[0-9]+:[0-5][0-9]:[0-5][0-9]') THEN TRY_CAST("
         f"TRY_CAST(split_part({t}, ':', 1) AS BIGINT) * 3600 + CAST(split_part({t}, ':', 2) AS BIGINT) * 60"

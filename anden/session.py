@@ -52,18 +52,28 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` with its file system, the cluster's default one if it names none, as Spark itself resolves it."""
+def _hadoop(spark: SparkSession, path: str):
+    """The path's file system and the path as that knows it."""
     context = spark.sparkContext
     hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
+    return hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()), hadoop_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, the cluster's default one if it names none, as Spark itself resolves it."""
+    filesystem, hadoop_path = _hadoop(spark, path)
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, hadoop_path = _hadoop(spark, path)
+    return filesystem.exists(hadoop_path)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder that this run has written and no longer needs."""
-    context = spark.sparkContext
-    hadoop_path = context._jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(context._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+    filesystem, hadoop_path = _hadoop(spark, path)
+    filesystem.delete(hadoop_path, True)
 
 
 _SHIPPED: set[int] = set()

@@ -13,6 +13,7 @@ import io
 import itertools
 import posixpath
 import urllib.parse
+import uuid
 import zipfile
 
 import pandas as pd
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from anden.functions.text import plain_decimal
 from anden.session import qualified, ship_package
 from anden.tables import partition_value
 
@@ -42,17 +44,16 @@ FILE_ORDER = {
 }
 
 
-
 def publish_columns(df: DataFrame, file_name: str) -> DataFrame:
     """``feed_id`` and the published columns of one file, in published order."""
     return df.select("feed_id", *FILE_COLUMNS[file_name])
 
 
-def csv_field(col) -> F.Column:
+def csv_field(col, data_type: str = "string") -> F.Column:
     """One CSV field: null prints empty; a field holding a comma, quote, CR or LF is
-    quoted with inner quotes doubled. Doubles print in Spark's shortest round-trip form."""
+    quoted with inner quotes doubled. Doubles print as the shortest plain decimal that reads back."""
     c = F.col(col) if isinstance(col, str) else col
-    text = c.cast("string")
+    text = plain_decimal(c) if data_type in ("double", "float") else c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(text.isNull(), F.lit("")).when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
 
@@ -65,9 +66,10 @@ def csv_lines(df: DataFrame, file_name: str, feeds: DataFrame, columns: list[str
     """
     cols = columns or FILE_COLUMNS[file_name]
     k1, k2 = FILE_ORDER.get(file_name, (cols[0], None))
+    types = dict(df.dtypes)
     body = df.select(
         "feed_id", F.lit(file_name).alias("file_name"),
-        F.concat_ws(",", *[csv_field(c) for c in cols]).alias("line"),
+        F.concat_ws(",", *[csv_field(c, types[c]) for c in cols]).alias("line"),
         F.lit(1).alias("_k0"), F.col(k1).cast("string").alias("_k1"),
         (F.col(k2).cast("long") if k2 else F.lit(None).cast("long")).alias("_k2"),
     )
@@ -152,7 +154,8 @@ def _zip_feeds(text_root: str, zip_root: str):
                 feed_dir = posixpath.join(text_base, "feed_id=" + partition_value(feed))
                 members = []
                 target = posixpath.join(zip_base, f"{feed}.zip")
-                with filesystem.open_output_stream(target) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf:
+                own = f"{target}.{uuid.uuid4().hex}.part"  # two attempts at one task never write to one file
+                with filesystem.open_output_stream(own) as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as zf:
                     infos = filesystem.get_file_info(pafs.FileSelector(feed_dir, recursive=False, allow_not_found=True))
                     for info in sorted(infos, key=lambda i: i.path):
                         if info.type != pafs.FileType.Directory or "file_name=" not in info.base_name:
@@ -162,11 +165,12 @@ def _zip_feeds(text_root: str, zip_root: str):
                             p.path for p in filesystem.get_file_info(pafs.FileSelector(info.path))
                             if p.type == pafs.FileType.File and not p.base_name.startswith(("_", "."))
                         )
-                        with zf.open(member, "w") as dst:
+                        with zf.open(member, "w", force_zip64=True) as dst:
                             _copy_without_final_newline(filesystem, parts, dst)
                         members.append(member)
                 if not members:
                     raise FileNotFoundError(f"no files of feed {feed} under {text_root}")
+                filesystem.move(own, target)
                 out.append({"feed_id": feed, "path": target, "members": sorted(members)})
             yield pd.DataFrame(out, columns=["feed_id", "path", "members"])
 
@@ -179,17 +183,17 @@ ZIP_RESULT = StructType([
 ])
 
 
-def package_feeds(spark: SparkSession, text_root: str, zip_root: str) -> DataFrame:
+def package_feeds(spark: SparkSession, text_root: str, zip_root: str, replace: bool = False) -> DataFrame:
     """One zip per feed from the files written by :func:`write_lines`: ``(feed_id, path, members)``.
 
-    ``zip_root`` must not exist yet, so no earlier archive is ever replaced; a
-    retried task rewrites only the archive its own attempt started.
+    ``zip_root`` must not exist yet, unless new archives may ``replace`` earlier
+    ones. An archive takes its name once it is complete.
     """
     from pyarrow import fs as pafs
 
     text_root, zip_root = qualified(spark, text_root), qualified(spark, zip_root)
     filesystem, base = _filesystem(zip_root)
-    if filesystem.get_file_info(base).type != pafs.FileType.NotFound:
+    if not replace and filesystem.get_file_info(base).type != pafs.FileType.NotFound:
         raise FileExistsError(f"{zip_root} already exists")
     ship_package(spark)
     feeds = read_lines(spark, text_root).select("feed_id").distinct()

@@ -1,7 +1,7 @@
 
 from anden.functions.geo import haversine_m, mercator_swapped_m
 from anden.functions.instants import epoch_seconds, parse_instant, second_of_day, service_date, weekday, yyyymmdd
-from anden.functions.text import like_ascii_ci
+from anden.functions.text import like_ascii_ci, plain_decimal
 from anden.functions.times import format_service_time, parse_service_time
 
 
@@ -11,7 +11,7 @@ def _one(spark, col, value, schema="v string"):
 
 def test_parse_service_time(spark):
     cases = {"08:05:00": 29100, " 25:50:00": 93000, "100:00:01": 360001, "8:05": None, "08:60:00": None,
-             "N/D": None, None: None, "7:30:00": 27000, "": None}
+             "N/D": None, None: None, "\t07:00:00\r\n": 25200, "7:30:00": 27000, "": None}
     rows = spark.createDataFrame([(k,) for k in cases], "v string").select("v", parse_service_time("v").alias("s")).collect()
     assert {r.v: r.s for r in rows} == cases
 
@@ -86,3 +86,9 @@ def test_calendar_fields_in_a_time_zone(spark):
     r = df.select(weekday(ts, "Europe/Madrid").alias("wd"), second_of_day(ts, "Europe/Madrid").alias("sod"),
                   yyyymmdd(service_date(ts, tz="Europe/Madrid")).alias("d"), weekday(ts).alias("utc_wd")).first()
     assert (r.wd, r.sod, r.d, r.utc_wd) == (1, 1800, "20240107", 0)
+
+
+def test_plain_decimals_read_back(spark):
+    values = {0.0005: "0.0005", -0.00012345: "-0.00012345", 43.25: "43.25", 0.0: "0.0", 12345678.9: "12345678.9", -1e7: "-10000000.0", 1.5e-7: "0.00000015", None: None}
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal("v").alias("t")).collect()
+    assert {r.v: r.t for r in rows} == values and all(r.t is None or float(r.t) == r.v for r in rows)

@@ -3,9 +3,11 @@ import io
 import os
 import zipfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from anden.plans import static_feed
+from anden.plans.editions import publish_edition
 from anden.session import work_dir
 from anden.sinks import feed_files as ff
 from anden.sources.feed_csv import read_feed_table
@@ -130,3 +132,35 @@ def test_other_tables_pass_through(spark, small_dir):
         assert zf.read("agency.txt").decode("utf-8") == (
             "agency_id,agency_name,agency_url,agency_timezone\n"
             f'A-{feeds[0]},"Transportes, S.A.",https://x.invalid,Europe/Madrid')
+
+
+def test_archives_hold_large_files_and_plain_coordinates(spark, monkeypatch):
+    """A file past the size that archives hold in their short form, which the test lowers."""
+    stops = spark.createDataFrame([("f", f"S{k}", k, "n", None, 0.0005, -0.00002, "z", "", 0, None, 1) for k in range(500)],
+                                  "feed_id string, stop_id string, stop_code int, stop_name string, stop_desc string, stop_lat double, stop_lon double, "
+                                  "zone_id string, stop_url string, location_type int, parent_station string, wheelchair_boarding int")
+    root = work_dir(spark, "test_large")
+    ff.write_lines(ff.csv_lines(stops, "stops.txt", stops.select("feed_id").distinct()), f"{root}/text")
+    monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 1000)
+    (result,) = ff._zip_feeds(_local(f"{root}/text"), _local(f"{root}/zip"))([pd.DataFrame({"feed_id": ["f"]})])
+    with zipfile.ZipFile(result["path"][0]) as zf:
+        rows = list(csv.DictReader(io.TextIOWrapper(zf.open("stops.txt"), "utf-8")))
+    assert len(rows) == 500 and {(r["stop_lat"], r["stop_lon"]) for r in rows} == {("0.0005", "-0.00002")}
+    assert os.listdir(_local(f"{root}/zip")) == ["f.zip"]
+
+
+def test_only_changed_feeds_are_rewritten(spark, small_dir):
+    tables, out = {name: read_table(spark, small_dir, name) for name in static_feed.INPUTS}, work_dir(spark, "test_editions")
+    archives = lambda: {f: os.stat(os.path.join(_local(out), "zip", f)).st_mtime_ns for f in os.listdir(os.path.join(_local(out), "zip"))}
+    first = publish_edition(spark, tables, out).collect()
+    assert all(r.rewritten and r.lines_removed == 0 for r in first) and len(first) == 4 * len(archives())
+    before, feed = archives(), tables["stops"].first().feed_id
+    stops = tables["stops"].where(F.col("feed_id") == feed).limit(1)
+    more = publish_edition(spark, {**tables, "stops": tables["stops"].unionByName(stops).unionByName(stops.withColumn("stop_id", F.lit("new")))}, out)
+    assert {(r.feed_id, r.member): (r.lines_added, r.lines_removed) for r in more.collect() if r.lines_added or r.lines_removed} == {(feed, "stops.txt"): (2, 0)}
+    assert {r.feed_id for r in more.where("rewritten").collect()} == {feed}
+    assert {f for f, t in archives().items() if before[f] != t} == {f"{feed}.zip"}
+    again = publish_edition(spark, tables, out).where("rewritten").collect()
+    assert {(r.feed_id, r.member, r.lines_added, r.lines_removed) for r in again if r.lines_removed} == {(feed, "stops.txt", 0, 2)}
+    before = archives()
+    assert publish_edition(spark, tables, out).where("rewritten or lines_added + lines_removed > 0").count() == 0 and archives() == before
