@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anden.functions.geo import EARTH_RADIUS_M, haversine_m
-from anden.functions.instants import SECONDS_PER_DAY, service_date, utc_date
-from anden.functions.times import parse_service_time
+from anden.functions.instants import SECONDS_PER_DAY, parse_instant, service_date, utc_date
+from anden.functions.times import WHITE_SPACE, format_service_time, parse_service_time
 from anden.operators.fleet import TRIP_START_CODES
 
 
@@ -92,3 +92,69 @@ def stop_transfers(stops: DataFrame, walk_m: float = 500.0) -> DataFrame:
     links = pairs.where(F.col("distance_m") <= walk_m).groupBy(*ends).agg(F.min("distance_m").alias("distance_m"))
     ways = F.array(F.struct(*ends), F.struct(*(F.col(c).alias(n) for c, n in zip(ends[2:] + ends[:2], ends))))
     return links.select(F.explode(ways).alias("way"), "distance_m").select("way.*", "distance_m")
+
+
+def _calendar_date(digits: str) -> F.Column:
+    """The date that YYYYMMDD stands for, null if there is no such day."""
+    text = F.col(digits).cast("string")
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_timestamp(text, F.lit("yyyyMMdd"))).cast("date")
+
+
+def service_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
+    """The dates on which each service runs: its weekdays within its periods and added dates, without removed ones."""
+    service = ["feed_id", "service_id"]
+    periods = calendar.withColumn("_from", _calendar_date("start_date")).withColumn("_to", _calendar_date("end_date")).where("_from <= _to")
+    days = periods.withColumn("service_date", F.explode(F.sequence("_from", "_to")))
+    flags = F.array(*(F.col(day).cast("int") for day in ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")))
+    regular = days.where(F.get(flags, F.weekday("service_date")) == 1).select(*service, "service_date")
+    exceptions = calendar_dates.select(*service, _calendar_date("date").alias("service_date"), F.col("exception_type").cast("int").alias("kind")).where("service_date is not null")
+    running = regular.unionByName(exceptions.where("kind = 1").drop("kind")).distinct()
+    return running.join(exceptions.where("kind = 2"), [*service, "service_date"], "left_anti")
+
+
+def daily_service(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame, calendar_dates: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Departures of every route on every date, with the first and last.
+
+    A trip with usable ``frequencies`` starts at these intervals instead of at its
+    timetabled time. Starts are added up per route and set of services first, so
+    that dates multiply these sums and not the trips.
+    """
+    trip, route = ["feed_id", "trip_id"], ["feed_id", "route_id"]
+    timetabled = stop_times.groupBy(*trip).agg(F.min(F.struct("stop_sequence", "departure_time"))["departure_time"].alias("departure"))
+    headway = F.btrim("headway_secs", F.lit(WHITE_SPACE))
+    repeats = frequencies.select(*trip, parse_service_time("start_time").alias("from_s"), parse_service_time("end_time").alias("to_s"),
+                                 F.when(headway.rlike("^[0-9]+$"), headway.try_cast("int")).alias("every_s")).where("from_s + to_s is not null and every_s > 0")
+    again = F.when(F.col("from_s") < F.col("to_s"), F.sequence(F.col("from_s"), F.col("to_s") - 1, F.col("every_s")))
+    repeated = repeats.select(*trip, F.explode_outer(again).alias("start_s")).distinct().withColumn("repeats", F.lit(True))
+    starts = timetabled.join(repeated, trip, "left").select(
+        *trip, F.when(F.col("repeats"), F.col("start_s")).otherwise(parse_service_time("departure")).alias("start_s")).where("start_s is not null")
+    runs = starts.groupBy(*trip).agg(F.count("*").alias("n"), F.min("start_s").alias("first_s"), F.max("start_s").alias("last_s"))
+    services = trips.groupBy(*trip, "route_id").agg(F.sort_array(F.collect_set("service_id")).alias("services"))
+    sums = runs.join(services, trip).groupBy(*route, "services").agg(F.sum("n").alias("n"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
+    dates = (sums.select("feed_id", "services").distinct().select("feed_id", "services", F.explode("services").alias("service_id"))
+             .join(service_dates(calendar, calendar_dates), ["feed_id", "service_id"]).select("feed_id", "services", "service_date").distinct())
+    return sums.join(dates, ["feed_id", "services"]).groupBy("feed_id", "service_date", "route_id").agg(
+        F.sum("n").alias("n_departures"), format_service_time(F.min("first_s")).alias("first_departure"), format_service_time(F.max("last_s")).alias("last_departure"))
+
+
+def planned_day(day: str) -> F.Column:
+    """The date of a planned day, written as such or as an instant; null if unreadable."""
+    plain = F.when(F.col(day).rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_timestamp(F.col(day), F.lit("yyyy-MM-dd"))).cast("date")
+    return F.coalesce(plain, utc_date(parse_instant(day)))
+
+
+def duty_cards_by_day(cards: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Distinct duty cards planned for each day, beside every day type and description that the work calendar gives it."""
+    day = ["feed_id", "service_date"]
+    card = F.nullif(F.btrim("card", F.lit(WHITE_SPACE)), F.lit(""))
+    planned = cards.withColumn("service_date", planned_day("day")).where("service_date is not null").groupBy(*day).agg(F.count_distinct(card).alias("n_cards"))
+    days = calendar.withColumn("service_date", planned_day("day")).where("service_date is not null").select(*day, "day_type", "description").distinct()
+    return days.join(planned, day, "full").select(*day, "day_type", "description", F.coalesce("n_cards", F.lit(0)).alias("n_cards"))
+
+
+def rows_without_day(cards: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Rows of either table whose day is missing or cannot be read, with the reason."""
+    reason = F.when(F.col("day").isNull(), "no_day").otherwise("unreadable_day")
+    return cards.select("feed_id", F.lit("duty_cards").alias("dataset"), F.col("card_id").alias("row_id"), "day").unionByName(
+        calendar.select("feed_id", F.lit("work_calendar").alias("dataset"), F.col("calendar_id").alias("row_id"), "day")).where(
+        planned_day("day").isNull()).distinct().withColumn("reason", reason)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from anden.operators import fleet, service
 from anden.plans import realtime, timetable
+from anden.session import work_dir
 from anden.tables import read_table
 
 
@@ -31,6 +32,20 @@ def stop_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return service.stop_transfers(read_table(spark, tables_dir, "stops"))
 
 
+def daily_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many departures each route has on every calendar date, with holidays and repeating trips."""
+    stop_times = timetable.timetable(*(read_table(spark, tables_dir, n) for n in ("first_stop_times", "patterns", "timetable_rules")))
+    records = read_table(spark, tables_dir, "master_files")
+    master = (records.where(f"file_name = '{name}.txt'") for name in ("calendar", "calendar_dates", "frequencies"))
+    return service.daily_service(stop_times, timetable.publish_trips(spark, tables_dir), *master)
+
+
+def plan_duty_cards(spark: SparkSession, cards: DataFrame, calendar: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Duty cards by day from the publisher's exports; rows without a readable day are written to ``out_dir/set_aside``."""
+    service.rows_without_day(cards, calendar).write.parquet(f"{(out_dir or work_dir(spark, 'duty_cards')).rstrip('/')}/set_aside")
+    return service.duty_cards_by_day(cards, calendar)
+
+
 # Reference SQL (DuckDB dialect) for these jobs, over the input tables as views.
 
 SCHEDULED_TRIPS_RUN_SQL = f"""{realtime.MATCH_POSITIONS_ASOF_SQL.rsplit("SELECT feed_id, snapshot_id", 1)[0].rstrip()},
@@ -57,3 +72,28 @@ pairs AS (
   FROM usable a JOIN usable b ON a.feed_id <> b.feed_id OR a.stop_id <> b.stop_id)
 SELECT from_feed_id, from_stop_id, to_feed_id, to_stop_id, min(d) AS distance_m
 FROM pairs WHERE d <= 500 GROUP BY ALL"""
+
+
+_SERVICE_DATE = "CAST(try_strptime(CAST({} AS VARCHAR), '%Y%m%d') AS DATE)"
+
+DAILY_SERVICE_SQL = f"""WITH stop_times AS ({timetable.BUILD_TIMETABLE_SQL}), published AS ({timetable.PUBLISH_TRIPS_SQL}),
+periods AS (SELECT *, {_SERVICE_DATE.format("start_date")} AS a, {_SERVICE_DATE.format("end_date")} AS b FROM master_files WHERE file_name = 'calendar.txt'),
+days AS (SELECT *, CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS service_date FROM periods WHERE a <= b),
+exceptions AS (SELECT feed_id, service_id, {_SERVICE_DATE.format("date")} AS service_date, exception_type AS kind FROM master_files WHERE file_name = 'calendar_dates.txt'),
+running AS (
+  (SELECT feed_id, service_id, service_date FROM days WHERE [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(service_date)] = 1
+   UNION SELECT feed_id, service_id, service_date FROM exceptions WHERE kind = 1 AND service_date IS NOT NULL)
+  EXCEPT SELECT feed_id, service_id, service_date FROM exceptions WHERE kind = 2),
+repeats AS (
+  SELECT feed_id, trip_id, {timetable._parse_sql("start_time")} AS a, {timetable._parse_sql("end_time")} AS b, TRY_CAST(trim(headway_secs) AS INTEGER) AS h
+  FROM master_files WHERE file_name = 'frequencies.txt' AND regexp_full_match(trim(headway_secs), '[0-9]+')),
+usable AS (SELECT * FROM repeats WHERE a IS NOT NULL AND b IS NOT NULL AND h > 0),
+timetabled AS (SELECT feed_id, trip_id, arg_min_null(departure_time, stop_sequence) AS d FROM stop_times GROUP BY ALL),
+starts AS (
+  SELECT feed_id, trip_id, {timetable._parse_sql("d")} AS s FROM timetabled ANTI JOIN usable USING (feed_id, trip_id)
+  UNION SELECT feed_id, trip_id, unnest(range(a, b, h)) FROM usable SEMI JOIN timetabled USING (feed_id, trip_id)),
+departures AS (
+  SELECT DISTINCT feed_id, service_date, route_id, trip_id, s FROM starts JOIN published USING (feed_id, trip_id) JOIN running USING (feed_id, service_id)
+  WHERE s IS NOT NULL)
+SELECT feed_id, service_date, route_id, count(*) AS n_departures, {timetable._format_sql("min(s)")} AS first_departure, {timetable._format_sql("max(s)")} AS last_departure
+FROM departures GROUP BY feed_id, service_date, route_id"""

@@ -44,9 +44,9 @@ class FeedBuild:
         self.extra = {f"{name}.txt": df for name, df in (extra_tables or {}).items()}
 
     def feeds(self) -> DataFrame:
-        """Every feed present in stops, trips or first-stop rows."""
-        t = self.tables
-        return reduce(DataFrame.unionByName, [t[n].select("feed_id") for n in ("stops", "trips", "first_stop_times")]).distinct()
+        """Every feed present in stops, trips, first-stop rows or the other feed tables."""
+        frames = [*(self.tables[n] for n in ("stops", "trips", "first_stop_times")), *self.extra.values()]
+        return reduce(DataFrame.unionByName, [df.select("feed_id") for df in frames]).distinct()
 
     def lines(self, members=None) -> DataFrame:
         frames = {"stops.txt": self.stops, "trips.txt": self.trips,
@@ -99,6 +99,12 @@ def build_static_feed(spark: SparkSession, tables: str | dict[str, DataFrame], o
     return counts.select("feed_id", F.col("file_name").alias("member"), F.col("n_records").alias("n_rows"))
 
 
+def published_records(spark: SparkSession, out_dir: str, members: list[str]) -> DataFrame:
+    """The records of the named files, read back from the archives of a finished :func:`build_static_feed` run."""
+    out = out_dir.rstrip("/")
+    return ff.archive_records(spark.read.parquet(f"{out}/reports/packages"), f"{out}/zip", members)
+
+
 def published_stop_times(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stop times of a finished :func:`build_static_feed` run, read back from its archives."""
     out = out_dir.rstrip("/")

@@ -201,24 +201,31 @@ def package_feeds(spark: SparkSession, text_root: str, zip_root: str, replace: b
     return feeds.mapInPandas(_zip_feeds(text_root, zip_root), ZIP_RESULT)
 
 
-def read_archives(packages: DataFrame, zip_root: str, member: str) -> DataFrame:
-    """The records of one file in every packaged feed's archive, as text; empty fields read as null.
+def archive_records(packages: DataFrame, zip_root: str, members: list[str]) -> DataFrame:
+    """``feed_id``, ``member`` and the text ``fields`` of every record of these files in every packaged feed's archive.
 
     ``packages`` is the result of :func:`package_feeds`. Archives are streamed, so
     a task holds only a batch of records at a time.
     """
-    columns, zip_root = FILE_COLUMNS[member], qualified(packages.sparkSession, zip_root)
-    names = ["feed_id", *columns]
+    zip_root = qualified(packages.sparkSession, zip_root)
 
     def run(batches):
         filesystem, _ = _filesystem(zip_root)
         for batch in batches:
             for feed, path in zip(batch["feed_id"], batch["path"]):
-                with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as archive, archive.open(member) as file:
-                    records = csv.reader(io.TextIOWrapper(file, "utf-8", newline=""))
-                    next(records)
-                    while rows := list(itertools.islice(records, 10_000)):
-                        yield pd.DataFrame([(feed, *(value or None for value in row)) for row in rows], columns=names, dtype=object)
+                with filesystem.open_input_file(path) as raw, zipfile.ZipFile(raw) as archive:
+                    for member in members:
+                        with archive.open(member) as file:
+                            records = csv.reader(io.TextIOWrapper(file, "utf-8", newline=""))
+                            next(records)
+                            while rows := list(itertools.islice(records, 10_000)):
+                                yield pd.DataFrame({"feed_id": feed, "member": member, "fields": rows})
 
     ship_package(packages.sparkSession)
-    return packages.select("feed_id", "path").mapInPandas(run, StructType([StructField(n, StringType()) for n in names]))
+    return packages.select("feed_id", "path").mapInPandas(run, "feed_id string, member string, fields array<string>")
+
+
+def read_archives(packages: DataFrame, zip_root: str, member: str) -> DataFrame:
+    """The records of one built file in every packaged feed's archive, as text columns; empty fields read as null."""
+    value = lambda k: F.nullif(F.get("fields", F.lit(k)), F.lit(""))
+    return archive_records(packages, zip_root, [member]).select("feed_id", *(value(k).alias(c) for k, c in enumerate(FILE_COLUMNS[member])))

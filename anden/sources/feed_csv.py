@@ -48,9 +48,17 @@ FEED_TABLE_SCHEMAS = {
 CSV_OPTIONS = {
     "header": "true", "enforceSchema": "true", "quote": '"', "escape": '"', "multiLine": "true",
     "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
+    "encoding": "UTF-8", "recursiveFileLookup": "true",
 }
 
+#: Files that the operator keeps by hand and publishes as they are.
+MASTER_TABLES = ("agency", "routes", "calendar", "calendar_dates", "fare_attributes", "fare_rules", "frequencies")
+
+
+def as_text(table: str) -> StructType:
+    """A table's columns, all read as the text that landed."""
+    return StructType([StructField(name, StringType()) for name in FEED_TABLE_SCHEMAS[table].fieldNames()])
+
 
 def feed_table_paths(root: str, table: str) -> str:
     """The files of one table in the default layout ``<root>/<feed_id>/<table>.txt``."""
@@ -62,7 +70,7 @@ DEFAULT_FEED_PATTERN = r"([^/]+)/[^/]+$"
 
 def read_feed_table(spark: SparkSession, paths, table: str, feed_pattern: str = DEFAULT_FEED_PATTERN,
                     schema: StructType | None = None) -> DataFrame:
-    """One table of every feed in ``paths``, with ``feed_id`` (captured by ``feed_pattern``) first."""
+    """One table of every feed in ``paths`` (files, or folders to search), with ``feed_id`` (captured by ``feed_pattern``) first."""
     schema = schema or FEED_TABLE_SCHEMAS[table]
     df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(paths)
     return df.select(path_part(feed_pattern).alias("feed_id"), *schema.fieldNames())
