@@ -1,10 +1,9 @@
 """Checks on a published static feed: keys, references, order, coordinates, trip length.
 
-Each published frame is scanned once: stop-time checks run in one pass over a
-full outer join of stop times with the trip keys (which also finds trips
-with under two stops), and shape checks in one window over shape points
-unioned with the trips' shape references. Findings are one row per
-``(feed_id, table_name, check_name, ref)``.
+Stop-time checks run in one pass over a full outer join of stop times with the
+trip keys, which also finds trips with under two stops. Trips meet only the
+distinct ids of shapes, so a shape that many trips use is no burden. Findings
+are one row per ``(feed_id, table_name, check_name, ref)``.
 """
 
 from __future__ import annotations
@@ -73,25 +72,13 @@ def _stop_time_findings(stops: DataFrame, trips: DataFrame, stop_times: DataFram
 
 
 def _shape_findings(trips: DataFrame, shapes: DataFrame) -> DataFrame:
-    points = shapes.select("feed_id", "shape_id", "shape_pt_sequence", "shape_dist_traveled", "shape_pt_lat", "shape_pt_lon",
-                           F.lit(None).cast("string").alias("_trip_id"))
-    refs = trips.where(F.col("shape_id").isNotNull()).select(
-        "feed_id", "shape_id", F.lit(None).cast("int").alias("shape_pt_sequence"),
-        F.lit(None).cast("int").alias("shape_dist_traveled"), F.lit(None).cast("double").alias("shape_pt_lat"),
-        F.lit(None).cast("double").alias("shape_pt_lon"), F.col("trip_id").alias("_trip_id"))
-    shape = Window.partitionBy("feed_id", "shape_id")
-    rows = (
-        points.unionByName(refs)
-        .withColumn("_has_points", F.count("shape_pt_sequence").over(shape) > 0)
-        .withColumn("_prev", F.lag("shape_dist_traveled").over(shape.orderBy(
-            F.col("shape_pt_sequence").asc_nulls_first(), "shape_dist_traveled", "shape_pt_lat", "shape_pt_lon")))
-    )
-    is_ref = F.col("_trip_id").isNotNull()
-    return _explode_findings(rows, [
-        _finding(is_ref & ~F.col("_has_points"), "trips", "orphan", F.col("_trip_id")),
-        _finding(~is_ref & (F.col("shape_dist_traveled") < F.col("_prev")), "shapes", "distance_order",
-                 _row_ref("shape_id", "shape_pt_sequence")),
-    ])
+    shape = ["feed_id", "shape_id"]
+    orphans = trips.where(F.col("shape_id").isNotNull()).join(shapes.select(*shape).distinct(), shape, "left_anti").select(
+        "feed_id", F.lit("trips").alias("table_name"), F.lit("orphan").alias("check_name"), F.col("trip_id").alias("ref"))
+    order = Window.partitionBy(*shape).orderBy(F.col("shape_pt_sequence").asc_nulls_first(), "shape_dist_traveled", "shape_pt_lat", "shape_pt_lon")
+    points = shapes.withColumn("_prev", F.lag("shape_dist_traveled").over(order))
+    return orphans.unionByName(_explode_findings(points, [
+        _finding(F.col("shape_dist_traveled") < F.col("_prev"), "shapes", "distance_order", _row_ref("shape_id", "shape_pt_sequence"))]))
 
 
 def validate_feed(stops: DataFrame, trips: DataFrame, stop_times: DataFrame, shapes: DataFrame) -> DataFrame:

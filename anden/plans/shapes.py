@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from anden.operators import lines, osm
 from anden.operators import shapes as sh
 from anden.session import work_dir
-from anden.tables import read_partitioned, read_table
+from anden.tables import read_partitioned, read_table, stored
 
 # Feeds whose every shape also gets a return shape (tram lines run both ways on one relation).
 RETURN_SHAPE_FEEDS = ("ria_tram",)
@@ -29,9 +29,11 @@ class ShapeStages:
 
 def shape_stages(route_relations: DataFrame, elements: DataFrame) -> ShapeStages:
     current = osm.dedupe_osm_elements(elements)
-    ways = osm.build_osm_ways(current)
     members = osm.read_relation_members(current)
     relations = sh.distinct_relations(route_relations, members)
+    used = members.join(relations, "relation_id", "left_semi").select(F.lit("way").alias("element_type"), F.col("way_id").alias("element_id"))
+    # Only ways of these relations look up their points.
+    ways = osm.build_osm_ways(current.where("element_type = 'node'").unionByName(current.join(used, ["element_type", "element_id"], "left_semi").select(current.columns)))
     attached = sh.attach_way_geometry(members, relations, ways)
     return ShapeStages(current, ways, members, relations, attached, sh.orient_ways(attached))
 
@@ -144,12 +146,13 @@ def write_shapes(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str
     """Writes shapes per feed ordered by shape and sequence, and the orientation report."""
     route_relations, elements = _inputs(spark, tables_dir)
     stages = shape_stages(route_relations, elements)
+    oriented = stored(stages.oriented, "oriented_ways")
     paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("shapes", "shape_orientation_report")}
-    sh.shape_orientation_report(stages.relations, stages.members, stages.attached, stages.oriented) \
+    sh.shape_orientation_report(stages.relations, stages.members, oriented, oriented) \
         .write.mode("errorifexists").parquet(paths["shape_orientation_report"])
-    assigned = sh.assign_shape_ids(measured_points(stages.oriented), route_relations)
+    assigned = sh.assign_shape_ids(measured_points(oriented), route_relations)
     (
-        sh.reverse_shapes(assigned, return_shape_ids(route_relations))
+        stored(sh.reverse_shapes(assigned, return_shape_ids(route_relations)), "shape_rows")
         .repartitionByRange("feed_id", "shape_id", "shape_pt_sequence")
         .sortWithinPartitions("feed_id", "shape_id", "shape_pt_sequence")
         .write.mode("errorifexists").partitionBy("feed_id").parquet(paths["shapes"])

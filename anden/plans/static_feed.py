@@ -14,7 +14,7 @@ from anden.plans import shapes as shape_plan
 from anden.plans import timetable as timetable_plan
 from anden.session import checkpoint_root, work_dir
 from anden.sinks import feed_files as ff
-from anden.tables import read_table
+from anden.tables import read_table, stored
 
 # Files written for every feed; the travel-time patterns are an input only and never published.
 MEMBERS = ("shapes.txt", "stop_times.txt", "stops.txt", "trips.txt")
@@ -43,6 +43,11 @@ class FeedBuild:
         self.duplicate_seeds = tt.duplicate_seeds(t["first_stop_times"])
         self.extra = {f"{name}.txt": df for name, df in (extra_tables or {}).items()}
 
+    def prepared(self) -> FeedBuild:
+        """The same build with its timetable and shapes computed once and stored, for steps that read them again."""
+        self.stop_times, self.shapes = stored(self.stop_times, "feed_stop_times"), stored(self.shapes, "feed_shapes")
+        return self
+
     def feeds(self) -> DataFrame:
         """Every feed present in stops, trips, first-stop rows or the other feed tables."""
         frames = [*(self.tables[n] for n in ("stops", "trips", "first_stop_times")), *self.extra.values()]
@@ -89,7 +94,7 @@ def build_static_feed(spark: SparkSession, tables: str | dict[str, DataFrame], o
     ``validate``, ``reports/validation``. The manifest counts the written files.
     """
     out = (out_dir or work_dir(spark, "static_feed")).rstrip("/")
-    build = FeedBuild(spark, tables, extra_tables, return_ids)
+    build = FeedBuild(spark, tables, extra_tables, return_ids).prepared()
     build.duplicate_seeds.write.mode("errorifexists").parquet(f"{out}/reports/duplicate_seeds")
     ff.write_lines(build.lines(), f"{out}/text")
     ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("errorifexists").parquet(f"{out}/reports/packages")
@@ -115,13 +120,13 @@ def published_stop_times(spark: SparkSession, out_dir: str) -> DataFrame:
 def package_feeds(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes every feed's files and one zip per feed; returns ``(feed_id, path, members)``."""
     out = (out_dir or work_dir(spark, "feed_packages")).rstrip("/")
-    ff.write_lines(FeedBuild(spark, tables_dir).lines(), f"{out}/text")
+    ff.write_lines(FeedBuild(spark, tables_dir).prepared().lines(), f"{out}/text")
     ff.package_feeds(spark, f"{out}/text", f"{out}/zip").write.mode("errorifexists").parquet(f"{out}/packages")
     return spark.read.parquet(f"{out}/packages")
 
 
 def validate_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeedBuild(spark, tables_dir).findings()
+    return FeedBuild(spark, tables_dir).prepared().findings()
 
 
 # Reference SQL (DuckDB dialect) for these jobs, composed from the timetable and shape SQL.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from anden.operators import rules as rl
 from anden.operators import timetable as tt
 from anden.session import work_dir
-from anden.tables import read_partitioned, read_table
+from anden.tables import read_partitioned, read_table, stored
 
 PUBLISHED_TRIPS_COLUMNS = [
     "feed_id", "route_id", "service_id", "trip_id", "trip_headsign", "direction_id",
@@ -152,7 +152,8 @@ def build_timetable_reference(spark: SparkSession, tables_dir: str) -> DataFrame
 def write_timetable(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Writes the multi-seed report, edited trips and stop times, per feed.
 
-    Stop times are ordered by trip and sequence within each feed's folder.
+    Stop times are ordered by trip and sequence within each feed's folder. They
+    are stored before, since finding the bounds of ordered files reads them twice.
     """
     seeds, patterns, trips, rules = _inputs(
         spark, tables_dir, "first_stop_times", "patterns", "trips", "timetable_rules"
@@ -161,7 +162,7 @@ def write_timetable(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[
     tt.duplicate_seeds(seeds).write.mode("errorifexists").parquet(paths["duplicate_seeds"])
     published_trips(trips, rules).write.mode("errorifexists").partitionBy("feed_id").parquet(paths["trips"])
     (
-        timetable(seeds, patterns, rules)
+        stored(timetable(seeds, patterns, rules), "timetable_rows")
         .repartitionByRange("feed_id", "trip_id", "stop_sequence")
         .sortWithinPartitions("feed_id", "trip_id", "stop_sequence")
         .write.mode("errorifexists").partitionBy("feed_id").parquet(paths["stop_times"])
