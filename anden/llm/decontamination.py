@@ -13,12 +13,16 @@ sequence they only separate.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from anden.llm.batches import annotated, free_name, hashed_words, text_bytes, word_bounds, word_hashes
+from anden.llm.batches import free_name, hashed_words, map_batches, text_bytes, text_column, text_slices, word_bounds, word_hashes, written
 
 #: Words are ASCII letters and digits and everything beyond ASCII.
 IS_WORD = np.zeros(256, bool)
@@ -28,24 +32,27 @@ SAMPLED = 16
 
 
 class Phrases:
-    """The distinct windows of benchmark items over a sorted vocabulary of word hashes; code 0 is no benchmark word."""
+    """The distinct windows of benchmark items over a sorted vocabulary of word hashes; code 0 is no benchmark word.
+
+    The items of window k are ``names[item[first[k]:first[k + 1]]]``.
+    """
 
     def __init__(self, items: list[tuple[str, str | None]], width: int):
-        names = sorted({str(i) for i, _ in items})
-        words, first = hashed_words(*text_bytes(pa.array([t or "" for _, t in items], pa.large_string())), IS_WORD)
+        words, starts = hashed_words(*text_bytes(pa.array([t or "" for _, t in items], pa.large_string())), IS_WORD)
         self.vocabulary, codes = np.unique(words, return_inverse=True)
-        found: dict[tuple, set[int]] = {}
-        place = {name: k for k, name in enumerate(names)}
-        for (name, _), low, high in zip(items, first[:-1], first[1:]):
-            for at in range(low, max(high - width, low) + 1 if high > low else low):
-                found.setdefault(tuple(codes[at : min(at + width, high)] + 1), set()).add(place[str(name)])
-        self.names = names
-        self.lengths = np.array([len(w) for w in found], np.int64)
-        self.windows = np.zeros((len(found), width), np.int64)
-        for k, w in enumerate(found):
-            self.windows[k, : len(w)] = w
-        self.items = [sorted(x) for x in found.values()]
-        self.shortest = int(self.lengths.min()) if len(found) else 0
+        self.names, name = np.unique(np.array([n for n, _ in items], object), return_inverse=True) if items else (np.empty(0, object), np.empty(0, np.int64))
+        size = np.diff(starts)
+        count = np.where(size > 0, np.maximum(size - width, 0) + 1, 0)
+        owner = np.repeat(np.arange(len(items)), count)
+        at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]
+        padded = np.concatenate([codes + 1, np.zeros(width, np.int64)]).astype(np.int32)
+        windows = padded[at[:, None] + np.arange(width)]
+        windows[np.arange(width) >= np.minimum(size[owner], width)[:, None]] = 0
+        self.windows, which = np.unique(windows, axis=0, return_inverse=True)
+        pairs = np.unique(np.column_stack([which.ravel(), name[owner]]), axis=0)
+        self.item, self.first = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(self.windows) + 1))
+        self.lengths = (self.windows > 0).sum(axis=1)
+        self.shortest = int(self.lengths.min(initial=width))
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         if not len(self.vocabulary):
@@ -148,49 +155,72 @@ def occurrences(words: np.ndarray, first: np.ndarray, phrases: Phrases) -> tuple
     return which, at[position]
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, keep: list[str] | None = None,
-                  max_benchmark_bytes: int = 1 << 28) -> DataFrame:
+def marked_texts(texts: pa.Array, phrases: Phrases, known: tuple[pa.Array, pa.Array] | None) -> list[pa.Array]:
+    """Number of words, of hit words, items and spans of every text; ``known`` has the items and spans found before."""
+    data, offsets = text_bytes(texts)
+    starts, ends = word_bounds(data, offsets, IS_WORD)
+    first = np.searchsorted(starts, offsets)
+    which, low = occurrences(word_hashes(data, starts, ends), first, phrases)
+    owner, high = np.searchsorted(first, low, side="right") - 1, low + phrases.lengths[which]
+    items = [set(x) for x in known[0].to_pylist()] if known else [set() for _ in range(len(texts))]
+    for text, window in np.unique(np.column_stack([owner, which]), axis=0):
+        items[text].update(phrases.names[phrases.item[phrases.first[window] : phrases.first[window + 1]]])
+    if known:
+        begin = offsets[np.repeat(np.arange(len(texts)), known[1].value_lengths().to_numpy(zero_copy_only=False))]
+        before = known[1].flatten()
+        low = np.concatenate([low, np.searchsorted(starts, begin + before.field("start").to_numpy())])
+        high = np.concatenate([high, np.searchsorted(ends, begin + before.field("end").to_numpy()) + 1])
+    change = np.bincount(low, minlength=len(starts) + 1) - np.bincount(high, minlength=len(starts) + 1)
+    hit = np.cumsum(change)[:-1] > 0
+    # A span is a run of hit words within one text.
+    edge = np.zeros(len(starts) + 1, bool)
+    edge[first] = True
+    begins = np.flatnonzero(hit & (edge[:-1] | ~np.r_[False, hit[:-1]])) if len(hit) else np.empty(0, np.int64)
+    stops = np.flatnonzero(hit & (edge[1:] | ~np.r_[hit[1:], False])) if len(hit) else np.empty(0, np.int64)
+    text = np.searchsorted(first, begins, side="right") - 1
+    spans = pa.StructArray.from_arrays([pa.array(starts[begins] - offsets[text]), pa.array(ends[stops] - offsets[text])], ["start", "end"])
+    n_hit = np.diff(np.r_[0, np.cumsum(hit)][first])
+    return [pa.array(np.diff(first)), pa.array(n_hit), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
+            pa.ListArray.from_arrays(np.searchsorted(begins, first).astype(np.int32), spans)]
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, keep: list[str] | None = None, part_bytes: int = 1 << 24) -> DataFrame:
     """The documents' columns (or ``keep``) with the benchmark passages each text holds.
 
     Adds ``n_words``, ``n_hit`` (words inside any occurrence of ``width``
     consecutive words of an item, or of a whole shorter item), ``items`` (ids as
-    strings, sorted) and ``spans`` (merged, as start and end in UTF-8 bytes). A
-    name that is taken gets an underscore. Null and empty texts have no words;
-    items without words or id are ignored. The benchmark is sent to every
-    task, so one of more than ``max_benchmark_bytes`` is refused: give it in parts.
+    strings, sorted) and ``spans`` (runs of hit words, as start and end in UTF-8
+    bytes). A name that is taken gets an underscore. Null and empty texts have no
+    words; items without words or id are ignored. Repeated rows are each marked.
+    A benchmark of more than ``part_bytes`` of text is searched for in parts of
+    about that size, each sent to every task; what one part finds is merged with
+    what was found before.
     """
     benchmark = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("item_id is not null")
-    held = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if held > max_benchmark_bytes:
-        raise ValueError(f"the benchmark holds {held} bytes of text; at most {max_benchmark_bytes} are sent to the tasks at once")
-    shared = docs.sparkSession.sparkContext.broadcast(Phrases([tuple(r) for r in benchmark.collect()], width))
-
-    def run(texts: pa.Array) -> list[pa.Array]:
-        phrases = shared.value
-        data, offsets = text_bytes(texts)
-        starts, ends = word_bounds(data, offsets, IS_WORD)
-        first = np.searchsorted(starts, offsets)
-        which, at = occurrences(word_hashes(data, starts, ends), first, phrases)
-        change = np.zeros(len(starts) + 1, np.int64)
-        np.add.at(change, at, 1)
-        np.subtract.at(change, at + phrases.lengths[which], 1)
-        hit = np.concatenate([[0], np.cumsum(np.cumsum(change)[:-1] > 0)])
-        owner = np.searchsorted(first, at, side="right") - 1
-        items = [set() for _ in range(len(texts))]
-        spans = [[] for _ in range(len(texts))]
-        for text, window in np.unique(np.column_stack([owner, which]), axis=0):
-            items[text].update(phrases.names[k] for k in phrases.items[window])
-        for text in np.unique(owner):
-            mine = np.sort(np.unique(np.column_stack([at, at + phrases.lengths[which]])[owner == text], axis=0), axis=0)
-            fresh = np.concatenate([[True], mine[1:, 0] > np.maximum.accumulate(mine[:, 1])[:-1]])
-            low, high = mine[fresh, 0], mine[np.concatenate([fresh[1:], [True]]), 1]
-            spans[text] = [{"start": int(starts[a] - offsets[text]), "end": int(ends[b - 1] - offsets[text])} for a, b in zip(low, high)]
-        return [pa.array(np.diff(first)), pa.array(np.diff(hit[first])), pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))]
-
+    parts = max(1, -(-(benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes))
     names = [free_name(docs, n) if keep is None else n for n in ("n_words", "n_hit", "items", "spans")]
     kinds = ["long", "long", "array<string>", "array<struct<start: long, end: long>>"]
-    return annotated(docs, run, ", ".join(f"`{n}` {k}" for n, k in zip(names, kinds)), keep)
+    kept = docs.columns if keep is None else keep
+    marked = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c in kept or c == "text"))
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    for k in range(parts):
+        items = [tuple(r) for r in benchmark.where(part == k).collect()]
+        marked = _marked(marked, docs.sparkSession.sparkContext.broadcast(Phrases(items, width)), names, kinds, k > 0)
+        if k < parts - 1:
+            marked = written(marked, "marked_documents")
+    return marked.select(*(F.col(f"`{c}`") for c in [*kept, *names]))
+
+
+def _marked(docs: DataFrame, shared: Broadcast, names: list[str], kinds: list[str], again: bool) -> DataFrame:
+    columns = [c for c in docs.columns if c not in names] if again else docs.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches):
+            known = (part.column(names[2]), part.column(names[3])) if again else None
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *marked_texts(text_column(part), shared.value, known)], schema.names)
+
+    schema = StructType([docs.schema[c] for c in columns] + StructType.fromDDL(", ".join(f"`{n}` {k}" for n, k in zip(names, kinds))).fields)
+    return map_batches(docs, run, schema)
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:

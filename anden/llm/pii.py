@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from anden.llm.batches import free_name, written
-from anden.llm.spans import matches, none_found, replaced
+from anden.llm.spans import between, matches, none_found, once, replaced, text_blocks
 
 KINDS = ("email", "ip", "card", "phone")
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -64,15 +64,15 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
 
     ``found`` has ``doc_id``, ``text`` and ``values``, the protected spans of
     documents that hold any. A word supplies log P(value | word) - log P(value)
-    of the -log P(value) bits that single a value out; P counts documents. It
+    of the -log P(value) bits that single a value out; P counts documents, each id once. It
     discloses from a share of ``threshold`` on, if it stood near the value
     between at least ``support`` different pairs of neighbours, so that copies
     of one passage are no evidence.
     """
-    near = found.select("doc_id", "text", F.explode("values").alias("v")).select(
-        "doc_id", F.lower("v.match").alias("value"),
-        F.substring("text", F.greatest(F.col("v.start") - WINDOW, F.lit(1)).cast("int"), F.least(F.col("v.start"), F.lit(WINDOW + 1)).cast("int")).alias("before"),
-        F.substring("text", (F.col("v.end") + 1).cast("int"), F.lit(WINDOW + 1)).alias("after"))
+    around = lambda blocks: F.transform("values", lambda v: F.struct(
+        F.lower(v["match"]).alias("value"), between(blocks, F.greatest(v["start"] - WINDOW - 1, F.lit(0)), v["start"]).alias("before"),
+        between(blocks, v["end"], v["end"] + WINDOW + 1).alias("after")))
+    near = found.select("doc_id", F.explode(once(text_blocks(F.col("text")), around)).alias("v")).select("doc_id", "v.*")
     # Where text goes on past the window, the outermost word may be cut: it is a neighbour only.
     cut_before, cut_after = ((F.length(side) > WINDOW).cast("int") for side in ("before", "after"))
     words = near.withColumn("w", _words(F.concat_ws(" # ", "before", "after"))).select(
@@ -81,8 +81,8 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
             cut_before + 1, F.size("w") - cut_before - cut_after)).alias("x"))
     words = words.where("x.word <> ''").select("doc_id", "value", F.col("x.word").alias("word"), "x.beside")
     mentions = found.select("doc_id", F.explode(F.array_distinct(F.transform("values", lambda v: F.lower(v["match"])))).alias("value"))
-    mentions = mentions.groupBy("value").agg(F.count("*").alias("mentions"))
-    bits = -F.log(F.col("mentions") / F.lit(float(max(docs.count(), 1))))
+    mentions = mentions.groupBy("value").agg(F.count_distinct("doc_id").alias("mentions"))
+    bits = -F.log(F.col("mentions") / F.lit(float(max(docs.select("doc_id").distinct().count(), 1))))
     told = lambda documents: (bits > 0) & ((F.log(F.col("both") / F.col(documents)) + bits) / bits >= threshold)
 
     # A word is in at least the documents where it stands near any value: most common words fail on that already.
@@ -92,7 +92,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.9,
     together = written(together, "words_near_values")
     held = docs.select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(together.select("word").distinct(), "word")
     held = written(held, "documents_with_words")
-    spread = held.groupBy("word").agg(F.count("*").alias("documents"))
+    spread = held.groupBy("word").agg(F.count_distinct("doc_id").alias("documents"))
     disclosing = together.join(spread, "word").where(told("documents")).select("word").distinct()
     return held.join(disclosing, "word").groupBy("doc_id").agg(F.collect_set("word").alias("words"))
 

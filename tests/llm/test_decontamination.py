@@ -40,6 +40,9 @@ def test_equals_comparison_of_all_windows(spark):
         assert (row.n_words, row.n_hit, row.items_) == expected(row.text, named, 4), row.text
         covered = b" ".join((row.text or "").encode()[s.start : s.end] for s in row.spans).decode()
         assert len(words(covered)) == row.n_hit
+    in_parts = contamination(docs, benchmark, width=4, part_bytes=150)
+    assert sorted(map(str, in_parts.collect())) == sorted(map(str, marked.collect()))
+    assert contamination(docs, benchmark, 4, ["doc_id"], 150).columns == ["doc_id", "n_words", "n_hit", "items", "spans"]
     kept = {r.doc_id for r in without_contaminated(docs, benchmark, 4).collect()}
     assert kept == {k for k, t, _ in rows for n, h, _ in [expected(t, named, 4)] if not h or h < 0.05 * n}
     assert contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0

@@ -37,7 +37,7 @@ def mixed_texts(parts, n, seed):
 def test_protected_values(spark):
     parts = ["a.b%c", "@", "x-1.example", ".com", "_", " ", "10.0.0.1", ".", "256", "4041894974608795", "4041 8949-7460 8795", "-", "+1 (386) 555-3733",
              "+", "(", "7", "12345678", "é𝄞", "\n", "user@mail.example.org", "0000000000000000", "000255.1.2.3"]
-    texts = mixed_texts(parts, 1500, 4) + ["9" * 60_000, "a" * 60_000 + "@", "+1" + " " * 20_000, "1 " * 30_000]
+    texts = mixed_texts(parts, 1500, 4) + ["9" * 60_000, "a" * 60_000 + "@", "+1" + " " * 20_000, "1 " * 10_000, "10.0.0.1 a@b.cd é " * 10_000]
     docs = spark.createDataFrame([(k, t, "own") for k, t in enumerate(texts)] + [(None, "a@b.cd", "x")], "doc_id long, text string, spans string")
     marked = personal_data(docs)
     assert marked.columns == ["doc_id", "text", "spans", "spans_"]
@@ -55,6 +55,7 @@ def test_words_that_disclose_a_value_are_masked(spark):
     texts += [copy] * 6 + ["only wolfi here, wolfish not", "no mail"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert {r.doc_id: r.text for r in without_personal_data(docs.unionByName(docs)).collect()} == kept
     assert kept[0] == texts[0].replace("Wolfi", "[TERM]").replace("wolf@mail.example.org", "[EMAIL]")
     assert kept[len(texts) - 2] == "only [TERM] here, wolfish not" and kept[len(texts) - 1] == "no mail"
     assert kept[8] == texts[8].replace("u0@mail.example.org", "[EMAIL]") and "copied" in kept[len(texts) - 3]
@@ -75,6 +76,7 @@ def test_short_and_cut_words_near_a_value(spark):
 def test_secrets_once_per_content(spark):
     parts = ["password", "PassWd", "token", "api_key", "apikey", "'", '"', " ", ":", "=", "abc", "abcdef", "/x", "AKIA", "ABCD1234", "0123456789abcdef", "é", "secret: ", "\n"]
     texts = mixed_texts(parts, 1500, 6)
+    texts.append("0123456789abcdef01234567 secret: abcdef " * 10_000)
     versions = spark.createDataFrame([(f"f{k % 400}", t) for k, t in enumerate(texts)] + [(None, "token=abcdef")], "path string, text string")
     first = versions.where("path < 'f3'")
     _, ledger = scan_versions(first)
@@ -88,3 +90,8 @@ def test_secrets_once_per_content(spark):
     assert findings.where("path is null").first().spans[0].match == "token=abcdef"
     assert scan_versions(versions, ledger, rule_version=2)[1].count() == len(contents)
     assert scan_versions(versions.limit(0))[0].count() == 0
+
+
+def test_a_text_of_many_matches_is_masked(spark):
+    docs = spark.createDataFrame([(1, "é a@b.cd\n10.0.0.1@mail.example.org " * 4_000)], "doc_id long, text string")
+    assert without_personal_data(docs).first().text == "é [EMAIL]\n[IP] " * 4_000
