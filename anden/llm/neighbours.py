@@ -1,112 +1,318 @@
-"""Nearest neighbours by largest inner product, found by comparing every query with every vector.
+"""Nearest neighbours by largest inner product, by greedy search of a neighbour graph built with NN-descent.
 
-Queries and vectors are cut into blocks that fit a task's memory, and each
-pair of blocks is compared by matrix products. No vector is left out, whatever
-the lengths and however tightly vectors cluster; the work is the number of
-queries times the number of distinct vectors. Equal vectors are compared once.
+The first lists of neighbours come from comparisons inside small cells: vectors
+that point along the same random direction. Each descent then compares the
+neighbours of every vector with each other, since neighbours of neighbours are
+likely neighbours, until few lists change. Queries walk the finished graph,
+always on from the best vectors found, and the best ones are scored on the
+original vectors.
+
+Vectors are sorted into bands of similar length, each with a graph of its own,
+so that a few very long vectors don't hide the others. Within a band one more
+component makes all vectors equally long without changing the order of inner
+products with a query. Equal vectors are one node. Queries are numbered below
+zero and are nobody's neighbours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from anden.llm.batches import written
+from anden.llm.batches import keyed_runs, map_batches, written
 from anden.session import ship_package
 
-#: Bytes of a block's components.
-BLOCK_BYTES = 1 << 26
-#: Blocks that the vectors of a small table are cut into, so that several tasks share them.
-LEAST_BLOCKS = 16
+#: Vectors of an average cell, and most of one that are compared with each other at once.
+CELL, LARGEST_CELL = 1000, 4000
+#: Random directions that one level of cells has at most; larger bands get more levels.
+DIRECTIONS = 256
+#: Bytes of the vectors that one task compares, and the fewest tasks that share the work.
+PART_BYTES, LEAST_PARTS = 1 << 27, 8
 #: Inner products held at once.
 PRODUCTS = 1 << 22
+#: A node's neighbours, most similar first: long ids, float similarities and which are new (one byte each), how many
+#: those are, and the similarity that another node must exceed to join the list.
+LISTS = "node long, ids binary, sims binary, fresh binary, new int, least float"
+
+
+def best_of_each(nodes: np.ndarray, ids: np.ndarray, sims: np.ndarray, fresh: np.ndarray, k: int) -> pa.Table:
+    """For every node its k most similar distinct ids other than itself; an id is new only where all its entries are."""
+    order = np.lexsort((fresh, ids, nodes))
+    order = order[nodes[order] != ids[order]]
+    own, other = nodes[order], ids[order]
+    order = order[np.append(True, (own[1:] != own[:-1]) | (other[1:] != other[:-1]))[: len(order)]]
+    order = order[np.lexsort((ids[order], -sims[order], nodes[order]))]
+    nodes, ids, sims, fresh = nodes[order], ids[order], sims[order], fresh[order]
+    own, first, sizes = np.unique(nodes, return_index=True, return_counts=True)
+    ends = first + np.minimum(sizes, k)
+    cut = [pa.array([x[a:b].tobytes() for a, b in zip(first, ends)], pa.binary()) for x in (ids, sims, fresh)]
+    least = np.where(sizes < k, -np.inf, sims[ends - 1]) if len(own) else np.empty(0)
+    new = [int(fresh[a:b].sum()) for a, b in zip(first, ends)]
+    return pa.table([pa.array(own, pa.int64()), *cut, pa.array(new, pa.int32()), pa.array(least.astype(np.float32))],
+                    ["node", "ids", "sims", "fresh", "new", "least"])
+
+
+def sizes_of(table: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.array([len(x) for x in table.column("fresh").to_pylist()], np.int64)
+
+
+def links(table: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbour lists as node, id, similarity and newness of every link."""
+    ids, sims, fresh = (b"".join(table.column(c).to_pylist()) for c in ("ids", "sims", "fresh"))
+    return (np.repeat(table.column("node").to_numpy(), sizes_of(table)), np.frombuffer(ids, np.int64), np.frombuffer(sims, np.float32), np.frombuffer(fresh, bool))
 
 
 def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(len(column), -1)
+
+
+def _per_key(rows: DataFrame, key: str, function: Callable[[pa.Table], pa.Table], limit: int = 20_000) -> DataFrame:
+    """Runs ``function`` on tables that hold all rows of their keys."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in keyed_runs(batches, "one", limit):
+            yield from function(table).to_batches()
+
+    rows = rows.withColumn("key", F.col(key)).withColumn("one", F.lit(1))
+    return map_batches(rows.repartition("key").sortWithinPartitions("key"), run, LISTS)
+
+
+def merged(found: DataFrame, k: int) -> DataFrame:
+    """One list of k neighbours per node out of any number of lists."""
+    return _per_key(found, "node", lambda table: best_of_each(*links(table), k))
+
+
+def both_ways(graph: DataFrame, k: int) -> DataFrame:
+    """The k best links of every node in either direction; each batch keeps k of those to a popular node."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ids, sims, fresh = links(batch)
+            yield from best_of_each(ids, nodes, sims, fresh, k).to_batches()
+
+    return merged(graph.unionByName(map_batches(graph, run, LISTS)), k)
+
+
+def _cells(nodes: DataFrame, sizes: dict[int, int], width: int, rounds: int, seed: int) -> DataFrame:
+    """Every node in one cell of each round; larger cells than can be compared are split, differently in each round."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        drawn: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            vectors, bands = matrix(batch.column("vector")), batch.column("band").to_numpy()
+            for k in range(rounds):
+                cell = bands.astype(np.int64) * rounds + k
+                for band in np.unique(bands):
+                    cells, own = max(1.0, sizes[band] / CELL), bands == band
+                    levels = max(1, int(np.ceil(np.log(cells) / np.log(DIRECTIONS))))
+                    for level in range(levels):
+                        if (k, level) not in drawn:
+                            drawn[k, level] = np.random.default_rng([seed, k, level]).standard_normal((width, DIRECTIONS), np.float32)
+                        directions = drawn[k, level][:, : int(np.ceil(cells ** (1 / levels)))]
+                        cell[own] = cell[own] * DIRECTIONS + np.argmax(vectors[own] @ directions, axis=1)
+                yield pa.record_batch({"band": batch.column("band"), "round": pa.array(np.full(len(cell), k, np.int32)), "cell": pa.array(cell),
+                                       "node": batch.column("node"), "vector": batch.column("vector")})
+
+    placed = map_batches(nodes, run, "band int, round int, cell long, node long, vector binary")
+    split = placed.groupBy("band", "round", "cell").agg(F.ceil(F.count("*") / LARGEST_CELL).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("node", "round"), F.coalesce("parts", F.lit(1)))
+    return placed.join(split, ["band", "round", "cell"], "left").select(F.xxhash64("band", "round", "cell", part).alias("cell"), "node", "vector")
+
+
+def _within_cells(k: int) -> Callable[[pa.Table], pa.Table]:
+    """Lists of the k nearest data vectors within each cell."""
+    def run(table: pa.Table) -> pa.Table:
+        keys, nodes, vectors = table.column("key").to_numpy(), table.column("node").to_numpy(), matrix(table.column("vector"))
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            data = a + np.flatnonzero(nodes[a:b] >= 0)
+            if most := min(k + 1, len(data)):  # one more, as a vector meets itself
+                products = vectors[a:b] @ vectors[data].T
+                best = np.argpartition(-products, most - 1, axis=1)[:, :most]
+                found.append((np.repeat(nodes[a:b], most), nodes[data][best].ravel(), np.take_along_axis(products, best, axis=1).ravel()))
+        near, ids, sims = (np.concatenate(x) for x in zip(*found))
+        return best_of_each(near, ids, sims, np.ones(len(ids), bool), k)
+    return run
+
+
+def _compared(lists: DataFrame, nodes: DataFrame, width: int, function: Callable[..., pa.Table]) -> DataFrame:
+    """Runs ``function`` on parts of ``lists`` together with the vectors of their nodes and ids, each sent to a part once."""
+    ship_package(lists.sparkSession)
+    ids = lists.agg(F.sum(F.length("fresh"))).first()[0] or 0
+    parts = max(LEAST_PARTS, -(-ids * width * 4 // PART_BYTES))
+    dealt = lists.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)).cast("int"))
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, ids, _, _ = links(batch)
+            part = np.repeat(batch.column("part").to_numpy(), sizes_of(batch))
+            pairs = np.unique(np.column_stack([np.append(part, part), np.append(own, ids)]), axis=0)
+            yield pa.record_batch({"part": pa.array(pairs[:, 0].astype(np.int32)), "node": pa.array(pairs[:, 1])})
+
+    vectors = map_batches(dealt, needed, "part int, node long").distinct().join(nodes, "node").select("part", "node", "vector", "least")
 
+    def run(asked: pa.Table, known: pa.Table) -> pa.Table:
+        known = known.sort_by("node")
+        return function(asked, known.column("node").to_numpy(), matrix(known.column("vector")), known.column("least").to_numpy())
 
-def best_products(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query row, id and inner product of each query's k best vectors; of equal products the smaller ids count.
+    return dealt.groupBy("part").cogroup(vectors.groupBy("part")).applyInArrow(run, LISTS)
 
-    Matrix products round differently from place to place. They only choose
-    the candidates, with room for their error; those are summed in order.
+
+def _introduced(k: int, most: int) -> Callable[..., pa.Table]:
+    """Compares the neighbours in each list of up to ``most`` with each other where one of them is new, and keeps what improves a list."""
+    def run(lists: pa.Table, known: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        step = max(1, PRODUCTS // most**2)
+        for start in range(0, lists.num_rows, step):
+            some = lists.slice(start, step)
+            _, ids, _, fresh = links(some)
+            held = np.arange(most) < sizes_of(some)[:, None]
+            places, new = np.zeros(held.shape, np.int64), np.zeros(held.shape, bool)
+            places[held], new[held] = np.searchsorted(known, ids), fresh
+            near = vectors[places]
+            products = near @ near.transpose(0, 2, 1)
+            better = (products > least[places][:, :, None]) & (new[:, :, None] | new[:, None, :]) & held[:, :, None] & held[:, None, :]
+            row, a, b = np.nonzero(better)
+            found.append((known[places[row, a]], known[places[row, b]], products[row, a, b]))
+        nodes, ids, sims = (np.concatenate(x) for x in zip(*found))
+        return best_of_each(nodes, ids, sims, np.ones(len(ids), bool), k)
+    return run
+
+
+def _scored(k: int) -> Callable[..., pa.Table]:
+    """Each node's k nearest of the ids in its lists."""
+    def run(lists: pa.Table, known: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> pa.Table:
+        nodes, ids, _, fresh = links(lists)
+        sims, step = np.empty(len(ids), np.float32), max(1, PRODUCTS // max(1, vectors.shape[-1]))
+        for start in range(0, len(ids), step):
+            own, other = (np.searchsorted(known, x[start : start + step]) for x in (nodes, ids))
+            sims[start : start + step] = np.einsum("ij,ij->i", vectors[own], vectors[other])
+        return best_of_each(nodes, ids, sims, fresh, k)
+    return run
+
+
+def _marked(lists: DataFrame, new: bool) -> DataFrame:
+    """The lists with all links marked as new or as known."""
+    size = F.length("fresh").cast("int")
+    return lists.withColumn("fresh", F.unhex(F.repeat(F.lit("01" if new else "00"), size))).withColumn("new", size if new else F.lit(0))
+
+
+def _settled(lists: DataFrame, share: float) -> bool:
+    new, links_held = lists.agg(F.sum("new"), F.sum(F.length("fresh"))).first()
+    return (new or 0) <= share * (links_held or 0)
+
+
+def neighbour_graph(nodes: DataFrame, graph: DataFrame, width: int, k: int, most: int, descents: int, share: float) -> DataFrame:
+    """Improves a graph of first lists until at most ``share`` of its links are new; up to ``most`` neighbours of a node are compared."""
+    for _ in range(descents):
+        met = written(both_ways(graph, most).where("new > 0"), "introductions")
+        known = nodes.join(graph.select("node", "least"), "node", "left").withColumn("least", F.coalesce("least", F.lit(float("-inf")).cast("float")))
+        graph = written(merged(_marked(graph, False).unionByName(_compared(met, known, width, _introduced(k, most))), k), "neighbours")
+        if _settled(graph, share):
+            break
+    return graph
+
+
+def _walked(found: DataFrame, nodes: DataFrame, roads: DataFrame, width: int, k: int, hops: int, share: float) -> DataFrame:
+    """Each query's k best nodes, walking on from the new ones among them until at most ``share`` are new."""
+    def next_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            query, ids, _, fresh = links(batch)
+            yield pa.record_batch({"query": pa.array(query[fresh]), "node": pa.array(ids[fresh])})
+
+    known = nodes.withColumn("least", F.lit(0.0).cast("float"))
+    for _ in range(hops):
+        met = map_batches(found, next_steps, "query long, node long").join(roads, "node").drop("node").withColumnRenamed("query", "node")
+        better = _compared(written(_marked(met, True), "steps"), known, width, _scored(k))
+        found = written(merged(_marked(found, False).unionByName(better), k), "found")
+        if _settled(found, share):
+            break
+    return found
+
+
+def _packed(rows: DataFrame, width: int, longest: dict[int, float] | None) -> DataFrame:
+    """``node``, ``band`` and ``vector`` of each row; data vectors get their band's missing length as one more component.
+
+    Without ``longest`` lengths the rows are queries, which only their direction matters for.
     """
-    count, width = vectors.shape
-    room = 4 * width * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(vectors, axis=1).max()
-    deep = max(1, count // (32 * k))
-    columns = count // deep
-    step, found = max(1, PRODUCTS // count), []
-    for start in range(0, len(queries), step):
-        asked = queries[start : start + step]
-        products = asked @ vectors.T
-        if columns > k:  # the k-th largest of the columns' maxima is no larger than the k-th largest product
-            tops = products[:, : deep * columns].reshape(len(asked), deep, columns).max(axis=1)
-            least = np.partition(tops, columns - k, axis=1)[:, columns - k] - room[start : start + step]
-            rows, places = np.nonzero(products >= least[:, None])
-        else:
-            rows, places = (x.ravel() for x in np.indices(products.shape))
-        scores = np.zeros(len(rows))
-        for i in range(width):
-            scores += asked[rows, i] * vectors[places, i]
-        order = np.lexsort((ids[places], -scores, rows))
-        rows = rows[order]
-        first = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
-        found.append((rows[first] + start, ids[places[order][first]], scores[order][first]))
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _best_nodes(nodes: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """``node``, ``other`` and ``score`` of the k best of ``nodes`` for each of ``asked``; both have ``node`` and ``embedding``."""
-    ship_package(nodes.sparkSession)
-    count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    rows = max(1, BLOCK_BYTES // (8 * (width or 1)))
-    across, down = max(LEAST_BLOCKS, -(-count // rows)), max(1, -(-asked.count() // rows))
-
-    def dealt(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        own_block = F.pmod(F.xxhash64("node"), F.lit(blocks)).cast("int")  # cogroup matches keys of the same type only
-        return df.withColumn(own, own_block).withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
-
-    def compared(queries: pa.Table, vectors: pa.Table) -> pa.Table:
-        found = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        if queries.num_rows and vectors.num_rows:
-            found = best_products(matrix(queries.column("embedding")), matrix(vectors.column("embedding")), vectors.column("node").to_numpy(), k)
-        return pa.table({"node": queries.column("node").to_numpy()[found[0]], "other": found[1], "score": found[2]})
-
-    pairs = dealt(asked, "down", down, "across", across).groupBy("down", "across").cogroup(
-        dealt(nodes, "across", across, "down", down).groupBy("down", "across"))
-    found = pairs.applyInArrow(compared, "node long, other long, score double")
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-    return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
-
-
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k largest inner products of each query.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands, vectors = batch.column("band").to_numpy(), np.zeros((batch.num_rows, width + 1))
+            for i, x in enumerate(batch.column("embedding").to_numpy(zero_copy_only=False)):
+                vectors[i, : len(x)] = x / np.abs(x).max()
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), np.finfo(float).tiny)
+            if longest is not None:
+                share = np.exp2(batch.column("length").to_numpy() - np.array([longest[b] for b in bands]))
+                vectors *= share[:, None]
+                vectors[:, width] = np.sqrt(np.maximum(0, 1 - share**2))
+            yield pa.record_batch({"node": batch.column("node"), "band": batch.column("band"),
+                                   "vector": pa.array([x.tobytes() for x in vectors.astype(np.float32)], pa.binary())})
+
+    return map_batches(rows, run, "node long, band int, vector binary")
+
+
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, graph_size: int = 30, rounds: int = 8, descents: int = 12,
+                    hops: int = 8, ahead: int = 100, seed: int = 1) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the k largest inner products found for each query.
 
     ``vectors`` has ``vec_id`` and ``embedding``; ``queries`` holds the ``vec_id`` of
-    the rows to search for, each against all others. Scores are in double
+    the rows to search for, each against all others. Scores are exact, in double
     precision; equal ones are ranked by the smaller ``vec_id``. The search is
-    exact. Vectors that are null, zero, or hold null or non-finite components
-    take no part, nor do rows without ``vec_id``; a repeated ``vec_id`` counts
-    once. All vectors have the same number of components.
+    approximate. Vectors that are null, empty, zero, or hold null or non-finite
+    components take no part, nor do rows without ``vec_id``; a repeated ``vec_id``
+    counts once. A vector with fewer components than others counts as if zeros
+    followed. Empty tables give an empty result.
+
+    ``graph_size`` is the number of neighbours a vector keeps, ``rounds`` the
+    number of cells it starts in, and ``ahead`` the number of best nodes a query
+    walks on from. ``descents`` and ``hops`` end sooner once little changes.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)).dropDuplicates(["vec_id"])
     usable = written(usable, "vectors")
-    # A node is a distinct vector, named by its smallest vec_id: the k + 1 best nodes then hold the k + 1 best rows.
-    groups = written(usable.groupBy("embedding").agg(F.min("vec_id").alias("node")), "distinct_vectors")
+    # A node is a distinct vector, numbered freely; lengths are binary logarithms, which no component overflows.
+    top = F.array_max(F.transform("embedding", F.abs))
+    length = F.log2("top") + F.log2(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + (x / F.col("top")) * (x / F.col("top")))) / 2
+    groups = usable.select("embedding").distinct().withColumn("top", top).withColumn("length", length).drop("top")
+    groups = written(groups.withColumn("band", F.round("length").cast("int")).withColumn("node", F.monotonically_increasing_id()), "distinct_vectors")
     members = written(usable.join(groups, "embedding").select("vec_id", "node"), "members")
     salted = Window.partitionBy("node", F.pmod(F.xxhash64("vec_id"), F.lit(64))).orderBy("vec_id")
     firsts = members.withColumn("place", F.row_number().over(salted)).where(F.col("place") <= k + 1)
     firsts = firsts.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))).where(F.col("place") <= k + 1)
-
     wanted = written(members.join(queries.select(F.col("vec_id").cast("long")).distinct(), "vec_id", "left_semi"), "queries")
-    asked = written(groups.join(wanted.select("node").distinct(), "node", "left_semi").select("embedding", "node"), "asked")
-    best = _best_nodes(groups, asked, k + 1).join(firsts.select(F.col("node").alias("other"), "vec_id"), "other")
+    asked = groups.join(wanted.select("node").distinct(), "node", "left_semi")
+
+    # Doubles have at most some 2,100 bands.
+    bands = groups.groupBy("band").agg(F.count("*").alias("size"), F.max("length").alias("longest"), F.max(F.size("embedding")).alias("width")).collect()
+    width = max((b.width for b in bands), default=0)
+    each_band = F.explode(F.array(*(F.lit(b.band) for b in bands)).cast("array<int>"))
+    entries = written(asked.select("node", "embedding", each_band.alias("band")).withColumn("entry", -1 - F.monotonically_increasing_id()), "entries")
+    nodes = written(_packed(groups, width, {b.band: b.longest for b in bands}).unionByName(
+        _packed(entries.select(F.col("entry").alias("node"), "embedding", "band"), width, None)), "nodes")
+    cells = _cells(nodes, {b.band: b.size for b in bands}, width + 1, rounds, seed)
+    first = written(merged(_per_key(cells, "cell", _within_cells(graph_size)), graph_size), "first_neighbours")
+
+    most = graph_size + graph_size // 2
+    graph = neighbour_graph(nodes, first.where("node >= 0"), width + 1, graph_size, most, descents, 0.05)
+    found = _walked(first.where("node < 0"), nodes, written(both_ways(graph, most), "roads"), width + 1, max(2 * k, ahead), hops, 0.05)
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids").to_pylist()
+            yield pa.record_batch({"entry": pa.array(np.repeat(batch.column("node").to_numpy(), [len(x) // 8 for x in ids]), pa.int64()),
+                                   "other": pa.array(np.frombuffer(b"".join(ids), np.int64))})
+
+    best_ids = F.substring("ids", 1, 8 * 2 * k)  # room for rounding: similarities are in single precision
+    pairs = map_batches(found.select("node", best_ids.alias("ids")), ends, "entry long, other long").join(entries.select("entry", "node"), "entry").select("node", "other")
+    pairs = pairs.unionByName(asked.select("node", F.col("node").alias("other"))).distinct()
+    product = F.aggregate(F.zip_with("embedding", "asked", lambda a, b: F.coalesce(a * b, F.lit(0.0))), F.lit(0.0), lambda s, x: s + x)
+    scored = (pairs.join(groups.select(F.col("node").alias("other"), "embedding"), "other")
+              .join(asked.select("node", F.col("embedding").alias("asked")), "node").select("node", "other", product.alias("score")))
+    best = scored.join(firsts.select(F.col("node").alias("other"), "vec_id"), "other")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "vec_id"))
     best = best.withColumn("place", place).where(F.col("place") <= k + 1).select("node", "vec_id", "score")
     results = wanted.withColumnRenamed("vec_id", "query_id").join(best, "node").where("vec_id <> query_id")

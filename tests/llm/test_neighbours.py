@@ -47,16 +47,26 @@ def test_few_and_no_vectors(spark):
     assert nearest_vectors(table.limit(1), table, 20).count() == 0
 
 
-def assert_exact(spark, made, queries):
-    """Each query gets the 20 best of all other vectors."""
+def test_shorter_vectors_count_as_if_zeros_followed(spark):
+    rows = [(0, [1.0, 2.0, 3.0]), (1, [1.0]), (2, [0.0, 1.0]), (3, []), (4, [0.0, 0.0, 1e200])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.where("vec_id = 0"), 20).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(4, 3e200), (2, 2.0), (1, 1.0)]
+
+
+def recall(spark, made, queries):
+    """Share of each query's 20 best of all other vectors that the search finds."""
     made = made.astype(np.float32).astype(float)
     table = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(made)), "embedding": made.tolist()}), "vec_id long, embedding array<double>")
     rows = nearest_vectors(table, table.where(F.col("vec_id").isin(queries)), 20).toPandas().sort_values(["query_id", "rank"])
     assert rows.groupby("query_id").size().to_dict() == dict.fromkeys(queries, 20)
+    hits = []
     for query, found in rows.groupby("query_id"):
         scores = made @ made[query]
+        np.testing.assert_allclose(found["score"], scores[found["vec_id"]], rtol=0, atol=1e-9)
         scores[query] = -np.inf
-        np.testing.assert_allclose(found["score"], np.sort(scores)[:-21:-1], rtol=0, atol=1e-9)
+        hits.append((found["score"] >= np.sort(scores)[-20] - 1e-9).mean())
+    return np.mean(hits)
 
 
 def test_neighbours_within_one_tight_cluster(spark):
@@ -64,16 +74,17 @@ def test_neighbours_within_one_tight_cluster(spark):
     made = rng.standard_normal((15000, 32))
     made[:9000] = made[0] + 0.01 * made[:9000]
     made /= np.linalg.norm(made, axis=1, keepdims=True)
-    assert_exact(spark, made, list(range(0, 9000, 90)))
+    assert recall(spark, made, list(range(0, 9000, 90))) >= 0.9
 
 
-def test_neighbours_among_many_evenly_spread_vectors(spark):
-    made = np.random.default_rng(4).standard_normal((20000, 64))
-    assert_exact(spark, made / np.linalg.norm(made, axis=1, keepdims=True), list(range(0, 20000, 200)))
+@pytest.mark.parametrize("count", [5000, 20000])
+def test_neighbours_among_evenly_spread_vectors(spark, count):
+    made = np.random.default_rng(4).standard_normal((count, 64))
+    assert recall(spark, made / np.linalg.norm(made, axis=1, keepdims=True), list(range(0, count, count // 100))) >= 0.9
 
 
 def test_one_vector_much_longer_than_the_others(spark):
     made = np.random.default_rng(5).standard_normal((3000, 24))
     made /= np.linalg.norm(made, axis=1, keepdims=True)
     made[7] *= 100
-    assert_exact(spark, made, list(range(0, 3000, 20)))
+    assert recall(spark, made, list(range(0, 3000, 20))) >= 0.9
