@@ -3,8 +3,8 @@
 Rules come in one table with a ``rule_kind`` (``drop``, ``drop_like``,
 ``truncate``, ``skip``, ``renumber``, ``headsign``) and act only within their
 feed. Exact-id rules are equi-joins on ``(feed_id, trip_id)``. LIKE rules have
-no full key, so they are matched against the distinct trip ids that share
-their first character.
+no full key, so they are joined to the distinct trip ids on the fixed
+characters of their longest part.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from anden.functions.text import like_ascii_ci
+from anden.functions.text import ascii_lower, like_ascii_ci
 
 TRIP_KEY = ["feed_id", "trip_id"]
 PARAMETER_COLUMNS = ["last_sequence", "from_sequence", "to_sequence", "old_sequence", "new_sequence", "headsign"]
@@ -22,21 +22,44 @@ def rules_of_kind(rules: DataFrame, *kinds: str) -> DataFrame:
     return rules.where(F.col("rule_kind").isin(*kinds))
 
 
+def _longest_part(pattern: F.Column) -> F.Column:
+    """The stretch between two ``%`` with the most fixed characters: its text, whether it opens or ends the pattern."""
+    parts = F.split(pattern, "%")
+    return F.array_max(F.transform(parts, lambda part, i: F.struct(
+        F.length(F.replace(part, F.lit("_"), F.lit(""))).alias("n_fixed"), (i == 0).alias("opens"),
+        (i == F.size(parts) - 1).alias("ends"), part.alias("text"))))
+
+
 def like_matches(trip_keys: DataFrame, patterns: DataFrame) -> DataFrame:
     """``(feed_id, trip_id, trip_ref)`` for every trip id matching a pattern of its feed.
 
-    ``patterns`` has ``feed_id`` and ``trip_ref``. A pattern meets only trip ids
-    with its first character; the few that start with a wildcard meet all of their feed.
+    ``patterns`` has ``feed_id`` and ``trip_ref``. A pattern meets only the trip ids that hold the fixed
+    characters of its longest part in the right places. Many patterns share those places (their layout),
+    so each trip id is read once per layout, and the characters found there are looked up.
     """
-    pats = patterns.select("feed_id", F.col("trip_ref").alias("_pattern")).where("_pattern is not null").distinct()
-    pats = pats.withColumn("_first", F.lower(F.substring("_pattern", 1, 1)))
-    trips = trip_keys.select(*TRIP_KEY).distinct().withColumn("_first", F.lower(F.substring("trip_id", 1, 1)))
-    open_start = F.col("_first").isin("%", "_", "\\", "")
-    fits = like_ascii_ci(F.col("trip_id"), F.col("_pattern"))
-    led = trips.join(pats.where(~open_start), ["feed_id", "_first"]).where(fits)
-    loose = trips.drop("_first").join(pats.where(open_start), "feed_id").where(fits)
-    columns = [*TRIP_KEY, F.col("_pattern").alias("trip_ref")]
-    return led.select(*columns).unionByName(loose.select(*columns))
+    layout = ["_opens", "_ends", "_length", "_places"]
+    part = F.col("_part.text")
+    pats = (
+        patterns.select("feed_id", F.col("trip_ref").alias("_pattern")).where("_pattern is not null").distinct()
+        .withColumn("_part", _longest_part(ascii_lower("_pattern")))
+        .select("feed_id", "_pattern", F.col("_part.opens").alias("_opens"), F.col("_part.ends").alias("_ends"),
+                F.length(part).alias("_length"), F.regexp_replace(part, "(?s)[^_]", "x").alias("_places"),
+                F.replace(part, F.lit("_"), F.lit("")).alias("_fixed"))
+    )
+    layouts = pats.select("feed_id", *layout).distinct().withColumn("_at", F.filter(
+        F.sequence(F.lit(0), F.col("_length")), lambda i: F.substring("_places", i + 1, F.lit(1)) == "x"))
+    last = F.length("trip_id") - F.col("_length")
+    starts = F.sequence(F.when(F.col("_ends") & ~F.col("_opens"), last).otherwise(0), F.when(F.col("_opens"), 0).otherwise(last))
+    found = F.transform(starts, lambda start: F.array_join(
+        F.transform("_at", lambda i: F.substring("trip_id", start + i + 1, F.lit(1))), ""))
+    return (
+        trip_keys.select(*TRIP_KEY).distinct()
+        .join(F.broadcast(layouts), "feed_id").where(last >= 0)
+        .select(*TRIP_KEY, *layout, F.explode(F.array_distinct(F.transform(found, ascii_lower))).alias("_fixed"))
+        .join(pats, ["feed_id", *layout, "_fixed"])
+        .where(like_ascii_ci(F.col("trip_id"), F.col("_pattern")))
+        .select(*TRIP_KEY, F.col("_pattern").alias("trip_ref"))
+    )
 
 
 def dropped_trip_keys(trip_keys: DataFrame, rules: DataFrame) -> DataFrame:

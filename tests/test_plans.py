@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from anden.operators.rules import like_matches
 from anden.plans import realtime, shapes, timetable
+from tests import helpers as h
 
 
 @pytest.fixture()
@@ -38,3 +40,11 @@ def test_shape_points_need_no_shuffle_after_the_fold(static_planning, small_dir)
     plan = shapes.cumulative_distance(static_planning, small_dir)._jdf.queryExecution().executedPlan().toString()
     above_fold = plan.split("collect_list", 1)[0]
     assert "Exchange" not in above_fold
+
+
+def test_trip_patterns_are_compared_only_where_their_fixed_characters_stand(static_planning):
+    trips = h.trips(static_planning, [("f", "3-LAB-0837-10", None)])
+    patterns = static_planning.createDataFrame([("f", "%-lab-08__-1_")], "feed_id string, trip_ref string")
+    plan = like_matches(trips, patterns)._jdf.queryExecution().executedPlan().toString()
+    comparing = [line for line in plan.splitlines() if "Join" in line and " LIKE " in line]
+    assert comparing and all("_fixed" in line.split(" LIKE ")[0] for line in comparing)

@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from anden.functions.text import like_ascii_ci
 from anden.operators import rules as rl
 from anden.operators import timetable as tt
 from anden.plans.timetable import expanded_rows, published_trips, timetable, timetable_reference
@@ -137,3 +138,14 @@ def test_reference_timetable_keeps_multi_seed_trips(spark):
     out = timetable_reference(seeds, pats, h.rules(spark, [])).collect()
     assert sorted((r.stop_sequence, r.arrival_time) for r in out) == [
         (1, "23:50:00"), (1, "23:55:00"), (2, "24:10:00"), (2, "24:15:00")]
+
+
+def test_trip_patterns_match_as_like_wherever_their_wildcards_stand(spark):
+    ids = ["3-LAB-0837-10", "3-lab-0837-1", "13-LAB-0837-10", "", "a", "aa", "aXa", "Ñb", "ñb", "x_y%z\\"]
+    refs = ["%-lab-08__-1_", "3%10", "3-LAB-0837-10", "%", "", "_", "__", "a%a", "a_a", "%a%", "ñ%", "%_b", "%\\", "%y%%z_", "%_3_%-%"]
+    trips = h.trips(spark, [("f", t, None) for t in ids] + [("g", "a", None)])
+    patterns = spark.createDataFrame([("f", p) for p in refs], "feed_id string, trip_ref string")
+    plain = trips.join(patterns, "feed_id").where(like_ascii_ci(F.col("trip_id"), F.col("trip_ref")))
+    matches = sorted(tuple(r) for r in rl.like_matches(trips, patterns).collect())
+    assert matches == sorted(tuple(r) for r in plain.select("feed_id", "trip_id", "trip_ref").collect())
+    assert ("f", "3-LAB-0837-10", "%-lab-08__-1_") in matches and ("f", "3-lab-0837-1", "%-lab-08__-1_") not in matches
