@@ -6,6 +6,7 @@ import pytest
 
 from anden.operators.rules import like_matches
 from anden.plans import realtime, shapes, timetable
+from anden.sinks import gtfs_realtime as pb
 from tests import helpers as h
 
 
@@ -48,3 +49,12 @@ def test_trip_patterns_are_compared_only_where_their_fixed_characters_stand(stat
     plan = like_matches(trips, patterns)._jdf.queryExecution().executedPlan().toString()
     comparing = [line for line in plan.splitlines() if "Join" in line and " LIKE " in line]
     assert comparing and all("_fixed" in line.split(" LIKE ")[0] for line in comparing)
+
+
+def test_python_never_takes_thousands_of_whole_messages_at_once(static_planning, small_dir):
+    encoded = realtime.encode_realtime_feed(static_planning, small_dir)
+    above_join = encoded._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+    assert "ArrowEvalPython" not in above_join
+    for read in (pb.render_feed_text, pb.message_trips):
+        above_join = read(encoded)._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+        assert "BatchEvalPython" in above_join and "ArrowEvalPython" not in above_join
