@@ -27,9 +27,10 @@ def parse_service_time(text) -> Column:
     Surrounding white space is ignored; ``7:30`` or ``N/D`` give null.
     """
     t = F.btrim(_col(text), F.lit(WHITE_SPACE))
-    hours = F.regexp_extract(t, SERVICE_TIME_PATTERN, 1).try_cast("bigint")
-    minutes = F.regexp_extract(t, SERVICE_TIME_PATTERN, 2).cast("bigint")
-    seconds = F.regexp_extract(t, SERVICE_TIME_PATTERN, 3).cast("bigint")
+    colon = F.instr(t, ":")
+    hours = F.substring(t, F.lit(1), colon - 1).try_cast("bigint")
+    minutes = F.substring(t, colon + 1, F.lit(2)).try_cast("bigint")
+    seconds = F.substring(t, colon + 4, F.lit(2)).try_cast("bigint")
     total = F.try_add(F.try_multiply(hours, F.lit(3600)), minutes * 60 + seconds)
     return F.when(t.rlike(SERVICE_TIME_PATTERN), total.try_cast("int"))
 
@@ -37,10 +38,9 @@ def parse_service_time(text) -> Column:
 def format_service_time(seconds) -> Column:
     """``HH:MM:SS`` with at least two hour digits (``24:10:00``); null stays null."""
     s = _col(seconds).cast("bigint")
-    text = F.format_string(
-        "%02d:%02d:%02d", F.floor(s / 3600), F.pmod(F.floor(s / 60), F.lit(60)), F.pmod(s, F.lit(60))
-    )
-    return F.when(s.isNotNull(), text)
+    hours, minutes, rest = F.floor(s / 3600), F.pmod(F.floor(s / 60), F.lit(60)), F.pmod(s, F.lit(60))
+    two_digits = lambda n: F.concat(F.when(n.between(0, 9), "0").otherwise(""), n.cast("string"))
+    return F.concat(two_digits(hours), F.lit(":"), two_digits(minutes), F.lit(":"), two_digits(rest))
 
 
 def add_service_time(seconds, offset, wrap: bool = False) -> Column:

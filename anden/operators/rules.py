@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from anden.functions.text import ascii_lower, like_ascii_ci
+from anden.operators.timetable import TRIP_KEY, with_trip_number, within_trip
 
-TRIP_KEY = ["feed_id", "trip_id"]
 PARAMETER_COLUMNS = ["last_sequence", "from_sequence", "to_sequence", "old_sequence", "new_sequence", "headsign"]
 
 
@@ -78,7 +78,8 @@ def drop_trip_stop_times(rows: DataFrame, rules: DataFrame, trip_keys: DataFrame
     """Stop times of trips not named by a drop rule of their feed.
 
     ``trip_keys`` (for example the seeds the rows were expanded from) lets the
-    LIKE rules be matched against far fewer rows than the stop times.
+    LIKE rules be matched against far fewer rows than the stop times. Seeds may
+    also stand for the stop times themselves, before these are made.
     """
     keys = dropped_trip_keys(trip_keys if trip_keys is not None else rows, rules)
     return rows.join(keys, TRIP_KEY, "left_anti").select(*rows.columns)
@@ -130,11 +131,11 @@ def renumber_stops(rows: DataFrame, rules: DataFrame | None = None) -> DataFrame
         )
         rows = rows.join(maps, [*TRIP_KEY, "stop_sequence"], "left")
         mapped = F.coalesce(F.col("_new"), F.col("stop_sequence"))
-    rows = rows.withColumn("_mapped", mapped)
+    rows = with_trip_number(rows.withColumn("_mapped", mapped))
     tiebreak = [c for c in ("arrival_s", "departure_s", "is_seed", "stop_headsign", "pickup_type",
                             "drop_off_type", "pattern_id") if c in rows.columns]
-    order = Window.partitionBy(*TRIP_KEY).orderBy("_mapped", "stop_sequence", "stop_id", *tiebreak)
-    return rows.withColumn("stop_sequence", F.row_number().over(order).cast("int")).drop("_mapped", "_new")
+    order = within_trip().orderBy("_mapped", "stop_sequence", "stop_id", *tiebreak)
+    return rows.withColumn("stop_sequence", F.row_number().over(order).cast("int")).drop("_trip", "_mapped", "_new")
 
 
 def override_headsigns(trips: DataFrame, rules: DataFrame) -> DataFrame:

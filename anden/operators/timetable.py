@@ -8,13 +8,28 @@ hash partitioning by ``(feed_id, trip_id)`` so they add no further shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from anden.functions.times import SECONDS_PER_DAY, add_service_time, format_service_time, parse_service_time
 
 TRIP_KEY = ["feed_id", "trip_id"]
 
+
+def with_trip_number(rows: DataFrame) -> DataFrame:
+    """Adds ``_trip``, a number made from the trip, for :func:`within_trip`."""
+    return rows.withColumn("_trip", F.xxhash64(*TRIP_KEY))
+
+
+def within_trip(*columns: str) -> WindowSpec:
+    """Rows of one trip, and of equal ``columns`` if given.
+
+    The trip's number stands before its ids: sorting then compares long texts,
+    which often begin alike, only between rows of one trip.
+    """
+    return Window.partitionBy("_trip", *TRIP_KEY, *columns)
+
+
 EXPANDED_COLUMNS = [
     "feed_id", "trip_id", "stop_sequence", "stop_id", "arrival_s", "departure_s",
     "stop_headsign", "pickup_type", "drop_off_type", "pattern_id", "is_seed",
@@ -56,40 +71,67 @@ def parsed_seeds(seeds: DataFrame) -> DataFrame:
     )
 
 
-def expand_stop_times(seeds: DataFrame, offsets: DataFrame) -> DataFrame:
-    """Every seed plus one generated row per stop of its pattern.
-
-    ``offsets`` is :func:`zero_first_offset` output. Generated times are the seed's
-    times plus the stop's offset and never wrap at 24 h. A generated row equal to
-    a seed of its trip on (arrival, departure, stop, sequence) is dropped, so the
-    seed wins; nulls compare equal there. The result has one row per distinct
-    output row and is hash-partitioned by trip.
-    """
-    seed_rows = parsed_seeds(seeds)
+def _generated(seed_rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """One row per seed and stop of its pattern; ``_is_its_seed`` where it equals the seed it came from."""
     stops = (
         offsets.where(F.col("offset_s").isNotNull())
         .select("feed_id", "pattern_id",
                 F.col("stop_sequence").alias("_p_sequence"), F.col("stop_id").alias("_p_stop"), "offset_s")
         .distinct()
     )
-    generated = seed_rows.join(stops, ["feed_id", "pattern_id"]).select(
+    arrival, departure = add_service_time("arrival_s", "offset_s"), add_service_time("departure_s", "offset_s")
+    return seed_rows.join(stops, ["feed_id", "pattern_id"]).select(
         "feed_id", "trip_id",
         F.col("_p_sequence").alias("stop_sequence"), F.col("_p_stop").alias("stop_id"),
-        add_service_time("arrival_s", "offset_s").alias("arrival_s"),
-        add_service_time("departure_s", "offset_s").alias("departure_s"),
+        arrival.alias("arrival_s"), departure.alias("departure_s"),
         F.lit(None).cast("string").alias("stop_headsign"),
         F.lit(None).cast("string").alias("pickup_type"),
         F.lit(None).cast("string").alias("drop_off_type"),
         "pattern_id", F.lit(False).alias("is_seed"),
+        F.struct("_p_sequence", "_p_stop", arrival, departure).eqNullSafe(
+            F.struct("stop_sequence", "stop_id", "arrival_s", "departure_s")).alias("_is_its_seed"),
     )
-    rows = seed_rows.unionByName(generated).repartition(*TRIP_KEY)
-    same_stop_time = Window.partitionBy(*TRIP_KEY, "arrival_s", "departure_s", "stop_id", "stop_sequence")
-    has_seed = F.max("is_seed").over(same_stop_time)
+
+
+def expand_stop_times(seeds: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Every seed plus one generated row per stop of its pattern.
+
+    ``offsets`` is :func:`zero_first_offset` output. Generated times are the seed's
+    times plus the stop's offset and never wrap at 24 h. A generated row equal to
+    a seed of its trip on (arrival, departure, stop, sequence) is dropped, so the
+    seed wins; nulls compare equal there. The result has one row per distinct
+    output row and is hash-partitioned by trip.
+    """
+    return _expanded(parsed_seeds(seeds), offsets).repartition(*TRIP_KEY).transform(_seed_wins)
+
+
+def expand_single_seeds(seeds: DataFrame, offsets: DataFrame) -> DataFrame:
+    """:func:`expand_stop_times` for trips with one seed row each.
+
+    Their generated rows can only repeat that one seed, which shows before the
+    rows of a trip meet. Only seeds without a trip or a time need the comparison
+    of all rows.
+    """
+    seed_rows = parsed_seeds(seeds)
+    whole = F.concat("feed_id", "trip_id").isNotNull() & (F.col("arrival_s") + F.col("departure_s").cast("long")).isNotNull()
+    rest = _expanded(seed_rows.where(~whole), offsets).repartition(*TRIP_KEY).transform(_seed_wins)
+    return _expanded(seed_rows.where(whole), offsets).unionByName(rest).repartition(*TRIP_KEY)
+
+
+def _expanded(seed_rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    generated = _generated(seed_rows, offsets).where(~F.col("_is_its_seed")).drop("_is_its_seed")
+    return seed_rows.unionByName(generated).select(*EXPANDED_COLUMNS)
+
+
+def _seed_wins(rows: DataFrame) -> DataFrame:
+    """Distinct rows without generated ones that equal a seed of their trip."""
+    rest = ["is_seed", "stop_headsign", "pickup_type", "drop_off_type", "pattern_id"]
+    same_stop_time = within_trip("arrival_s", "departure_s", "stop_id", "stop_sequence").orderBy(*rest)
+    has_seed = F.max("is_seed").over(same_stop_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return (
-        rows.withColumn("_has_seed", has_seed)
-        .where(F.col("is_seed") | ~F.col("_has_seed"))
+        with_trip_number(rows).withColumn("_has_seed", has_seed).withColumn("_before", F.lag(F.struct(*rest)).over(same_stop_time))
+        .where((F.col("is_seed") | ~F.col("_has_seed")) & ~F.col("_before").eqNullSafe(F.struct(*rest)))
         .select(*EXPANDED_COLUMNS)
-        .distinct()
     )
 
 
@@ -121,9 +163,8 @@ def spread_tied_times(rows: DataFrame, mode: str = "progressive") -> DataFrame:
     """
     if mode not in ("progressive", "flat"):
         raise ValueError(f"unknown mode {mode!r}")
-    group = Window.partitionBy(*TRIP_KEY, "arrival_s")
-    ordered = group.orderBy(*[c for c in _ROW_ORDER if c in rows.columns])
-    n = F.count(F.lit(1)).over(group)
+    ordered = within_trip("arrival_s").orderBy(*[c for c in _ROW_ORDER if c in rows.columns])
+    n = F.count(F.lit(1)).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     k = F.row_number().over(ordered) - 1
     tied = F.col("arrival_s").isNotNull() & (F.col("_n") >= 2)
     step = F.floor(F.lit(59) / F.col("_n")).cast("int")
@@ -134,11 +175,11 @@ def spread_tied_times(rows: DataFrame, mode: str = "progressive") -> DataFrame:
         new_arrival = F.col("arrival_s") + F.when(F.col("_k") > 0, step).otherwise(0)
         new_departure = F.when(F.col("_k") > 0, new_arrival).otherwise(F.col("departure_s"))
     return (
-        rows.withColumn("_n", n).withColumn("_k", k)
+        with_trip_number(rows).withColumn("_n", n).withColumn("_k", k)
         .withColumn("departure_s", F.when(tied, new_departure).otherwise(F.col("departure_s")))
         .withColumn("arrival_s", F.when(tied, new_arrival).otherwise(F.col("arrival_s")))
         .withColumn("shifted", F.coalesce(tied & (F.col("_k") > 0), F.lit(False)))
-        .drop("_n", "_k")
+        .drop("_trip", "_n", "_k")
     )
 
 
@@ -157,7 +198,7 @@ def roll_past_midnight(rows: DataFrame, cutoff_s: int = 6 * 3600) -> DataFrame:
     gains 24 h at most once: with its arrival, or when it is before its row's
     original arrival. Adds ``rolled``.
     """
-    trip = Window.partitionBy(*TRIP_KEY)
+    trip = within_trip()
     night_first = F.coalesce((F.col("stop_sequence") == 1) & (F.col("arrival_s") < cutoff_s), F.lit(False))
     starts_at_night = F.max(night_first).over(trip)
     shift_arrival = F.coalesce(
@@ -168,13 +209,13 @@ def roll_past_midnight(rows: DataFrame, cutoff_s: int = 6 * 3600) -> DataFrame:
         F.lit(False),
     )
     return (
-        rows.withColumn("_night", starts_at_night)
+        with_trip_number(rows).withColumn("_night", starts_at_night)
         .withColumn("_sa", shift_arrival)
         .withColumn("_sd", shift_departure)
         .withColumn("arrival_s", F.when(F.col("_sa"), F.col("arrival_s") + SECONDS_PER_DAY).otherwise(F.col("arrival_s")))
         .withColumn("departure_s", F.when(F.col("_sd"), F.col("departure_s") + SECONDS_PER_DAY).otherwise(F.col("departure_s")))
         .withColumn("rolled", F.col("_sa") | F.col("_sd"))
-        .drop("_night", "_sa", "_sd")
+        .drop("_trip", "_night", "_sa", "_sd")
     )
 
 

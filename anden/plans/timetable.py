@@ -22,20 +22,21 @@ def expanded_rows(seeds: DataFrame, patterns: DataFrame) -> DataFrame:
     return tt.expand_stop_times(seeds, tt.zero_first_offset(patterns))
 
 
-def edited_rows(rows: DataFrame, rules: DataFrame, trip_keys: DataFrame | None = None) -> DataFrame:
-    """Drop, truncate, skip and renumber rules, in that order."""
-    rows = rl.drop_trip_stop_times(rows, rules, trip_keys)
+def edited_rows(rows: DataFrame, rules: DataFrame) -> DataFrame:
+    """Truncate, skip and renumber rules, in that order."""
     rows = rl.truncate_trips(rows, rules)
     rows = rl.skip_stops(rows, rules)
     return rl.renumber_stops(rows, rules)
 
 
 def timetable(seeds: DataFrame, patterns: DataFrame, rules: DataFrame) -> DataFrame:
-    """Published stop times: expansion without multi-seed trips, rules, tie spreading."""
-    rows = expanded_rows(seeds, patterns)
-    rows = rows.join(tt.duplicate_seeds(seeds).select(*tt.TRIP_KEY), tt.TRIP_KEY, "left_anti")
-    rows = tt.spread_tied_times(edited_rows(rows, rules, seeds))
-    return tt.publish_stop_times(rows)
+    """Published stop times: expansion without multi-seed trips, rules, tie spreading.
+
+    Trips that are left out go before their stops are made.
+    """
+    single = seeds.join(tt.duplicate_seeds(seeds).select(*tt.TRIP_KEY), tt.TRIP_KEY, "left_anti")
+    rows = tt.expand_single_seeds(rl.drop_trip_stop_times(single, rules, seeds), tt.zero_first_offset(patterns))
+    return tt.publish_stop_times(tt.spread_tied_times(edited_rows(rows, rules)))
 
 
 def published_trips(trips: DataFrame, rules: DataFrame) -> DataFrame:
@@ -49,8 +50,7 @@ def timetable_reference(seeds: DataFrame, patterns: DataFrame, rules: DataFrame)
     Only trip drops act; multi-seed trips are kept; times are folded to clock
     time and rolled past midnight; ties are spread flat.
     """
-    rows = expanded_rows(seeds, patterns)
-    rows = rl.drop_trip_stop_times(rows, rules, seeds)
+    rows = expanded_rows(rl.drop_trip_stop_times(seeds, rules), patterns)
     rows = tt.roll_past_midnight(tt.to_clock_time(rows))
     rows = tt.spread_tied_times(rows, mode="flat")
     return tt.publish_stop_times(rows)

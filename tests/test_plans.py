@@ -7,6 +7,7 @@ import pytest
 from anden.operators.rules import like_matches
 from anden.plans import realtime, shapes, timetable
 from anden.sinks import gtfs_realtime as pb
+from anden.tables import read_table
 from tests import helpers as h
 
 
@@ -30,6 +31,14 @@ def test_timetable_shuffles_stop_times_once(static_planning, small_dir):
     assert all(k.startswith("feed_id, trip_id,") or "pattern_id" in k for k in keys)
 
 
+def test_published_stop_times_are_sorted_only_to_number_and_to_spread_them(static_planning, small_dir):
+    inputs = (read_table(static_planning, small_dir, n) for n in ("first_stop_times", "patterns", "timetable_rules"))
+    plan = timetable.timetable(*inputs)._jdf.queryExecution().executedPlan().toString()
+    stop_times = plan.split("Union", 1)[0]  # above the union of seeds and generated rows
+    assert re.findall(r" Sort \[([a-z_]+)", stop_times) == ["_trip", "_trip"]
+    assert "Aggregate(keys=[feed_id" not in stop_times
+
+
 def test_position_matching_shuffles_positions_once(static_planning, small_dir):
     keys = _shuffle_keys(realtime.vehicle_trips(static_planning, small_dir))
     position_shuffles = [k for k in keys if "vehicle_id" in k or "snapshot_id" in k]

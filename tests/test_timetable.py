@@ -38,6 +38,19 @@ def test_expansion_and_progressive_ties(spark):
     assert [r[0] for r in heads] == ["Centro", None, None, None, None]
 
 
+def test_single_seeds_expand_like_any_others(spark):
+    seeds = h.seeds(spark, [("f", "T08", "08:00:00", "08:00:00", "S1", 1, "Centro", "P"),
+                            ("f", "T09", "09:00:00", "09:00:00", "S3", 3, None, "P"),
+                            ("f", "T10", "8:5", None, "S2", 2, None, "P"),
+                            ("f", "T11", "08:00:00", None, "S1", 1, None, "P"),
+                            ("f", None, "08:00:00", "08:00:00", "S1", 1, None, "P"),
+                            ("f", None, "08:00:00", "08:00:00", "S1", 1, None, "P")])
+    again = h.patterns(spark, [("f", "P", 2, "S2", "00:09:00")])  # a stop with two offsets
+    offsets = tt.zero_first_offset(_pattern(spark).unionByName(again))
+    single, all_rows = (sorted(map(repr, f(seeds, offsets).collect())) for f in (tt.expand_single_seeds, tt.expand_stop_times))
+    assert single == all_rows and len(single) == len(set(single))
+
+
 def test_flat_ties(spark):
     seeds = h.seeds(spark, [("f", "T08", "08:00:00", "08:00:00", "S1", 1, None, "P")])
     board = tt.publish_stop_times(tt.spread_tied_times(expanded_rows(seeds, _pattern(spark)), mode="flat"))
