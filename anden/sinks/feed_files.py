@@ -53,9 +53,12 @@ def csv_field(col, data_type: str = "string") -> F.Column:
     """One CSV field: null prints empty; a field holding a comma, quote, CR or LF is
     quoted with inner quotes doubled. Doubles print as the shortest plain decimal that reads back."""
     c = F.col(col) if isinstance(col, str) else col
+    if data_type in ("int", "bigint"):
+        return F.coalesce(c.cast("string"), F.lit(""))
     text = plain_decimal(c) if data_type in ("double", "float") else c.cast("string")
+    special = text.contains(",") | text.contains('"') | text.contains("\r") | text.contains("\n")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.isNull(), F.lit("")).when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.when(text.isNull(), F.lit("")).when(special, quoted).otherwise(text)
 
 
 def csv_lines(df: DataFrame, file_name: str, feeds: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from anden.operators.rules import like_matches
 from anden.plans import realtime, shapes, timetable
-from anden.sinks import gtfs_realtime as pb
+from anden.sinks import feed_files, gtfs_realtime as pb
 from anden.tables import read_table
 from tests import helpers as h
 
@@ -39,6 +39,13 @@ def test_published_stop_times_are_sorted_only_to_number_and_to_spread_them(stati
     assert "Aggregate(keys=[feed_id" not in stop_times
 
 
+def test_lines_are_quoted_without_regular_expressions(static_planning):
+    rows = static_planning.createDataFrame([("f", "a,b", 1)], "feed_id string, shape_id string, n int")
+    lines = feed_files.csv_lines(rows, "other.txt", rows.select("feed_id"), ["shape_id", "n"])
+    assert sorted(r.line for r in lines.collect()) == ['"a,b",1', "shape_id,n"]
+    assert "RLIKE" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_position_matching_shuffles_positions_once(static_planning, small_dir):
     keys = _shuffle_keys(realtime.vehicle_trips(static_planning, small_dir))
     position_shuffles = [k for k in keys if "vehicle_id" in k or "snapshot_id" in k]
