@@ -9,6 +9,7 @@ from anden.functions.geo import EARTH_RADIUS_M, haversine_m
 from anden.functions.instants import SECONDS_PER_DAY, parse_instant, service_date, utc_date
 from anden.functions.times import WHITE_SPACE, format_service_time, parse_service_time
 from anden.operators.fleet import TRIP_START_CODES
+from anden.tables import stored
 
 
 def service_frequency(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
@@ -117,7 +118,8 @@ def daily_service(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame,
 
     A trip with usable ``frequencies`` starts at these intervals instead of at its
     timetabled time. Starts are added up per route and set of services first, so
-    that dates multiply these sums and not the trips.
+    that dates multiply these sums and not the trips. The sums are stored, since
+    they are read twice and the whole timetable stands behind them.
     """
     trip, route = ["feed_id", "trip_id"], ["feed_id", "route_id"]
     timetabled = stop_times.groupBy(*trip).agg(F.min(F.struct("stop_sequence", "departure_time"))["departure_time"].alias("departure"))
@@ -130,7 +132,8 @@ def daily_service(stop_times: DataFrame, trips: DataFrame, calendar: DataFrame,
         *trip, F.when(F.col("repeats"), F.col("start_s")).otherwise(parse_service_time("departure")).alias("start_s")).where("start_s is not null")
     runs = starts.groupBy(*trip).agg(F.count("*").alias("n"), F.min("start_s").alias("first_s"), F.max("start_s").alias("last_s"))
     services = trips.groupBy(*trip, "route_id").agg(F.sort_array(F.collect_set("service_id")).alias("services"))
-    sums = runs.join(services, trip).groupBy(*route, "services").agg(F.sum("n").alias("n"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s"))
+    sums = stored(runs.join(services, trip).groupBy(*route, "services").agg(
+        F.sum("n").alias("n"), F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")), "route_starts")
     dates = (sums.select("feed_id", "services").distinct().select("feed_id", "services", F.explode("services").alias("service_id"))
              .join(service_dates(calendar, calendar_dates), ["feed_id", "service_id"]).select("feed_id", "services", "service_date").distinct())
     return sums.join(dates, ["feed_id", "services"]).groupBy("feed_id", "service_date", "route_id").agg(

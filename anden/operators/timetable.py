@@ -110,12 +110,15 @@ def expand_single_seeds(seeds: DataFrame, offsets: DataFrame) -> DataFrame:
 
     Their generated rows can only repeat that one seed, which shows before the
     rows of a trip meet. Only seeds without a trip or a time need the comparison
-    of all rows.
+    of all rows. The ids stand in another order than in the joins below, so that
+    Spark always deals the made rows anew: it may otherwise take the union for
+    dealt by trip while the sides of a later join have unequal numbers of partitions.
     """
     seed_rows = parsed_seeds(seeds)
     whole = F.concat("feed_id", "trip_id").isNotNull() & (F.col("arrival_s") + F.col("departure_s").cast("long")).isNotNull()
     rest = _expanded(seed_rows.where(~whole), offsets).repartition(*TRIP_KEY).transform(_seed_wins)
-    return _expanded(seed_rows.where(whole), offsets).unionByName(rest).repartition(*TRIP_KEY)
+    n_partitions = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # not merged: few input rows make many
+    return _expanded(seed_rows.where(whole), offsets).unionByName(rest).repartition(n_partitions, *reversed(TRIP_KEY))
 
 
 def _expanded(seed_rows: DataFrame, offsets: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from anden.operators.rules import like_matches
-from anden.plans import realtime, shapes, timetable
+from anden.plans import realtime, service, shapes, timetable
 from anden.sinks import feed_files, gtfs_realtime as pb
 from anden.tables import read_table
 from tests import helpers as h
@@ -39,6 +39,21 @@ def test_published_stop_times_are_sorted_only_to_number_and_to_spread_them(stati
     assert "Aggregate(keys=[feed_id" not in stop_times
 
 
+def test_made_stop_times_are_dealt_anew_by_trip(static_planning, small_dir):
+    static_planning.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")  # patterns are broadcast, seeds are not
+    try:
+        inputs = (read_table(static_planning, small_dir, n) for n in ("first_stop_times", "patterns", "timetable_rules"))
+        plan = timetable.timetable(*inputs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        static_planning.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert re.search(r"Exchange hashpartitioning\(trip_id#\d+, feed_id#\d+", plan.split("Union", 1)[0])
+
+
+def test_daily_service_makes_the_timetable_once(static_planning, small_dir):
+    departures = service.daily_service(static_planning, small_dir)
+    assert not any("first_stop_times" in file for file in departures.inputFiles())
+
+
 def test_lines_are_quoted_without_regular_expressions(static_planning):
     rows = static_planning.createDataFrame([("f", "a,b", 1)], "feed_id string, shape_id string, n int")
     lines = feed_files.csv_lines(rows, "other.txt", rows.select("feed_id"), ["shape_id", "n"])
