@@ -12,7 +12,7 @@ from anden.operators import timetable as tt
 from anden.operators.validate import validate_feed as _validate
 from anden.plans import shapes as shape_plan
 from anden.plans import timetable as timetable_plan
-from anden.session import checkpoint_root, work_dir
+from anden.session import work_dir
 from anden.sinks import feed_files as ff
 from anden.tables import read_table, stored
 
@@ -73,12 +73,11 @@ def write_feed_tables(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     One folder per feed; shapes ordered by shape and sequence, stop times by
     trip and sequence, each file starting with its header. The lines are
-    checkpointed to the shared checkpoint folder first, so writing them and
+    stored in the shared checkpoint folder first, so writing them and
     returning them do not build the feed twice.
     """
     out = (out_dir or work_dir(spark, "feed_tables")).rstrip("/")
-    checkpoint_root(spark)
-    lines = FeedBuild(spark, tables_dir).lines(("shapes.txt", "stop_times.txt", "trips.txt")).checkpoint()
+    lines = stored(FeedBuild(spark, tables_dir).lines(("shapes.txt", "stop_times.txt", "trips.txt")), "feed_lines")
     ff.write_lines(lines, out)
     return lines.select("feed_id", "file_name", "line")
 

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from anden.operators.rules import like_matches
-from anden.plans import realtime, service, shapes, timetable
+from anden.plans import realtime, service, shapes, static_feed, timetable
 from anden.sinks import feed_files, gtfs_realtime as pb
 from anden.tables import read_table
 from tests import helpers as h
@@ -54,6 +54,11 @@ def test_daily_service_makes_the_timetable_once(static_planning, small_dir):
     assert not any("first_stop_times" in file for file in departures.inputFiles())
 
 
+def test_written_feed_lines_are_read_back_as_stored(static_planning, small_dir):
+    lines = static_feed.write_feed_tables(static_planning, small_dir)
+    assert lines.inputFiles() and all("feed_lines" in file for file in lines.inputFiles())
+
+
 def test_lines_are_quoted_without_regular_expressions(static_planning):
     rows = static_planning.createDataFrame([("f", "a,b", 1)], "feed_id string, shape_id string, n int")
     lines = feed_files.csv_lines(rows, "other.txt", rows.select("feed_id"), ["shape_id", "n"])
