@@ -26,19 +26,23 @@ def earliest_arrivals(stop_times: DataFrame, trips: DataFrame, start_s: int = 8
     rows, ties to the smallest id. Changes take no time and happen at one stop
     id. Every pass adds one more ride to the journeys that the pass before
     improved, and the search ends when none improves. So a pass only touches the
-    trips that call at improved stops, and no network is held in one place.
+    trips that call at improved stops, and no network is held in one place. The
+    stops stay dealt and sorted by trip between passes, which would otherwise
+    each send the whole timetable over the network.
     """
-    calls = stored(_calls(stop_times, trips), "calls")
+    n_partitions = int(stop_times.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # not merged, so that Spark knows how they are dealt
+    calls = _calls(stop_times, trips).repartition(n_partitions, *TRIP).sortWithinPartitions(*TRIP).persist()
     stop = [*NETWORK, "stop_id"]
     busiest = calls.where("stop_id is not null").groupBy(*stop).count().groupBy(*NETWORK).agg(F.min(F.struct(-F.col("count"), "stop_id"))["stop_id"].alias("stop_id"))
     best = stored(busiest.select(*stop, F.lit(start_s).alias("arrival_s"), F.lit(0).alias("n_rides")), "arrivals")
     rides = 0
     while True:
-        improved = best.where(F.col("n_rides") == rides)
+        improved = stored(best.where(F.col("n_rides") == rides).select(*stop, "arrival_s"), "improved")
         if improved.isEmpty():
+            calls.unpersist()
             return best.select(*stop, format_service_time("arrival_s").alias("arrival_time"), "n_rides")
         rides += 1
-        boarded = calls.drop("arrival_s").join(improved.select(*stop, "arrival_s"), stop).where("departure_s >= arrival_s")
+        boarded = calls.drop("arrival_s").join(improved, stop).where("departure_s >= arrival_s")
         # Boarding later is only of use where the trip leaves earlier, which happens in faulty timetables.
         earlier = Window.partitionBy(*TRIP).orderBy("stop_sequence").rangeBetween(Window.unboundedPreceding, -1)
         boarded = (boarded.groupBy(*TRIP, "stop_sequence").agg(F.min("departure_s").alias("left_s")).withColumn("before", F.min("left_s").over(earlier))

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from anden.operators import network
 from anden.operators.rules import like_matches
 from anden.plans import realtime, service, shapes, static_feed, timetable
 from anden.sinks import feed_files, gtfs_realtime as pb
@@ -54,6 +55,29 @@ def test_daily_service_makes_the_timetable_once(static_planning, small_dir):
     assert not any("first_stop_times" in file for file in departures.inputFiles())
 
 
+def test_journeys_keep_the_timetable_dealt_by_trip_between_rides(static_planning, monkeypatch):
+    plans, stored = [], network.stored
+
+    def watched(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    monkeypatch.setattr(network, "stored", watched)
+    static_planning.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")  # reached stops are broadcast, the timetable is not
+    try:
+        stop_times = static_planning.createDataFrame(
+            [("f", f"trip {n}", k, stop, time, time) for n in range(2000) for k, (stop, time) in enumerate([("a", "08:10:00"), ("b", "08:20:00")])],
+            "feed_id string, trip_id string, stop_sequence int, stop_id string, arrival_time string, departure_time string")
+        trips = static_planning.createDataFrame([("f", f"trip {n}", "s") for n in range(2000)], "feed_id string, trip_id string, service_id string")
+        found = network.earliest_arrivals(stop_times, trips)
+        assert {(r.stop_id, r.arrival_time, r.n_rides) for r in found.collect()} == {("a", "08:00:00", 0), ("b", "08:20:00", 1)}
+    finally:
+        static_planning.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rides = [plan for plan in plans if "boarded_at" in plan]
+    dealt_anew = r"hashpartitioning\(feed_id#\d+, service_id#\d+, trip_id#\d+, \d+\), ENSURE_REQUIREMENTS"
+    assert rides and not any(re.search(dealt_anew, plan) for plan in rides)
+
+
 def test_written_feed_lines_are_read_back_as_stored(static_planning, small_dir):
     lines = static_feed.write_feed_tables(static_planning, small_dir)
     assert lines.inputFiles() and all("feed_lines" in file for file in lines.inputFiles())
